@@ -107,15 +107,15 @@ def json_text(v: Column) -> Column:
 
 
 def path_integer(v: Column, path: str) -> Column:
-    return json_integer(F.try_variant_get(v, F.lit(path)))
+    return json_integer(F.try_variant_get(v, path, "variant"))
 
 
 def path_string(v: Column, path: str) -> Column:
-    return json_string(F.try_variant_get(v, F.lit(path)))
+    return json_string(F.try_variant_get(v, path, "variant"))
 
 
 def path_variant(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, F.lit(path))
+    return F.try_variant_get(v, path, "variant")
 
 
 def parse_post_time(s: Column) -> Column:

@@ -11,9 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonality.operators import bus_reports as BR
+from tonality.operators import ingest as I
+from tonality.operators import labels as L
+from tonality.operators import lexicon_checks as LC
 from tonality.operators import parse as P
+from tonality.operators import reports as R
 from tonality.operators import scoring as S
+from tonality.operators import store as ST
 from tonality.plans import analyzer as A
+from tonality.plans import collector as C
+from tonality.operators.latest import latest_per_key
 from tonality.plans.keyed_table import KeyedTable
 from tonality.session import new_work_dir
 from tonality.sources import bus as B
@@ -43,8 +51,6 @@ def _scored(spark, tables_dir, detail=False) -> DataFrame:
 def keyed_rows(spark: SparkSession, tables_dir: str, detail: bool = False) -> DataFrame:
     """One row per accepted id: the scored result of its latest message,
     plus (with ``detail``) the parsed fields of that message."""
-    from tonality.operators.latest import latest_per_key
-
     return latest_per_key(_scored(spark, tables_dir, detail), "id")
 
 
@@ -160,3 +166,254 @@ def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sink_rows(_scored(spark, tables_dir), print_results=True, persist=True)
 
+
+# ----------------------------------------------------------- collector
+
+
+def _feed(spark, tables_dir) -> DataFrame:
+    return with_min_partitions(read_table(spark, tables_dir, "feed_lines"))
+
+
+def _terms_df(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "track_terms")
+
+
+def tracked_terms(spark: SparkSession, tables_dir: str):
+    return I.load_terms(_terms_df(spark, tables_dir))
+
+
+def _statuses(spark, tables_dir) -> DataFrame:
+    return I.status_filter(I.parse_feed(I.feed_source(_feed(spark, tables_dir))))
+
+
+def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.feed_source(_feed(spark, tables_dir))
+
+
+def status_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _statuses(spark, tables_dir).select("file_name", "line_no", "value")
+
+
+def keyword_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    return I.keyword_track(_statuses(spark, tables_dir), terms)
+
+
+def term_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    return I.term_match_counts(_statuses(spark, tables_dir), _terms_df(spark, tables_dir), terms)
+
+
+def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collector run: publish passing lines to an offline bus folder and
+    return the published rows."""
+    terms = tracked_terms(spark, tables_dir)
+    folder = new_work_dir(spark, "bus")
+    C.run_ingest(_feed(spark, tables_dir), terms, folder=folder, preview=False)
+    return (
+        spark.read.parquet(folder)
+        .select("topic", F.decode(F.col("value"), "UTF-8").alias("value"), "file_name", "line_no")
+    )
+
+
+def raw_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    folder = new_work_dir(spark, "bus")
+    C.raw_publish(I.passing_lines(_feed(spark, tables_dir), terms), folder=folder)
+    return spark.read.parquet(folder).select("topic", "key", "value", "file_name", "line_no")
+
+
+def feed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    return I.feed_preview(I.passing_lines(_feed(spark, tables_dir), terms))
+
+
+# --------------------------------------------------------------- store
+
+
+def _cells(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "result_cells")
+
+
+def store_read_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.store_read_latest(_cells(spark, tables_dir))
+
+
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the compacted cell set as the new store version and return it."""
+    out = new_work_dir(spark, "store")
+    ST.store_compaction(_cells(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def cell_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.cell_export(keyed_rows(spark, tables_dir))
+
+
+def result_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge keyed results into the store: new cell versions are written
+    next to the untouched stored cells, and the merged view is returned."""
+    results = keyed_rows(spark, tables_dir)
+    cells = _cells(spark, tables_dir)
+    out = new_work_dir(spark, "store-merge")
+    (
+        ST.cell_export(results)
+        .withColumn("ts", F.current_timestamp())
+        .write.parquet(out)
+    )
+    stored = ST.store_read_latest(cells)
+    return ST.result_store_merge(stored, spark.read.parquet(out).transform(_cells_to_results))
+
+
+def _cells_to_results(cells: DataFrame) -> DataFrame:
+    latest = ST.store_read_latest(cells)
+    return latest.select("id", "text", "keywords", "positive_score", "negative_score", "sentiment")
+
+
+def rescore_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lex = lexicons(spark, tables_dir)
+    changed = ST.rescore_backfill(ST.store_read_latest(_cells(spark, tables_dir)), lex)
+    out = new_work_dir(spark, "rescored")
+    changed.write.parquet(out)
+    written = spark.read.parquet(out)
+    ST.rescore_cells(written).withColumn("ts", F.current_timestamp()).write.parquet(out + "-cells")
+    return written
+
+
+def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove posts named by deletion notices (any topic) from the keyed table."""
+    lex = lexicons(spark, tables_dir)
+    records = bus_records(spark, tables_dir)
+    table = KeyedTable(spark, f"{new_work_dir(spark, 'keyed')}/table")
+    A.write_batch(records, 0, table, print_results=False, lex=lex)
+    notices = P.parse_messages(records, detail=True).where(F.col("deleted_id").isNotNull())
+    table.delete_ids(notices.select("deleted_id"), 0)
+    return table.read_latest()
+
+
+# ------------------------------------------------------------- reports
+
+
+def _accepted_detail(spark, tables_dir) -> DataFrame:
+    return P.accepted(_parsed(spark, tables_dir, detail=True))
+
+
+def _all_parsed_detail(spark, tables_dir) -> DataFrame:
+    return P.parse_messages(bus_records(spark, tables_dir), detail=True)
+
+
+def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.sentiment_by_hour(keyed_rows(spark, tables_dir, detail=True))
+
+
+def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.sentiment_by_topic(_scored(spark, tables_dir))
+
+
+def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.author_sentiment(keyed_rows(spark, tables_dir, detail=True))
+
+
+def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    return R.term_sentiment(keyed_rows(spark, tables_dir, detail=True), _terms_df(spark, tables_dir), terms)
+
+
+def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = tracked_terms(spark, tables_dir)
+    return R.sentiment_drift(keyed_rows(spark, tables_dir, detail=True), terms)
+
+
+def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lex = lexicons(spark, tables_dir)
+    return R.lexicon_word_hits(keyed_rows(spark, tables_dir), lex)
+
+
+def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_keywords(keyed_rows(spark, tables_dir))
+
+
+def heavy_keywords_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.heavy_keywords(keyed_rows(spark, tables_dir))
+
+
+def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.hashtag_sentiment(keyed_rows(spark, tables_dir, detail=True))
+
+
+def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.mention_sentiment(keyed_rows(spark, tables_dir, detail=True))
+
+
+def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.repost_amplification(keyed_rows(spark, tables_dir, detail=True))
+
+
+def latest_status_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.latest_status_per_id(_accepted_detail(spark, tables_dir))
+
+
+def id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.id_conflicts(P.accepted(_parsed(spark, tables_dir)))
+
+
+def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.delivery_duplicates(read_table(spark, tables_dir, "bus_messages"))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.late_arrivals(_all_parsed_detail(spark, tables_dir))
+
+
+def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.arrival_lag_quantiles(_all_parsed_detail(spark, tables_dir))
+
+
+def notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.notice_counts(P.parse_messages(bus_records(spark, tables_dir)))
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.language_mix(P.parse_messages(bus_records(spark, tables_dir)))
+
+
+def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.partition_offsets(read_table(spark, tables_dir, "bus_messages"))
+
+
+def author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.author_profiles(_all_parsed_detail(spark, tables_dir))
+
+
+def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BR.distinct_authors_approx(_accepted_detail(spark, tables_dir))
+
+
+# --------------------------------------------------------- annotations
+
+
+def _annotations(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "post_labels")
+
+
+def label_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.label_consolidation(_annotations(spark, tables_dir))
+
+
+def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.annotator_agreement(_annotations(spark, tables_dir))
+
+
+def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lexicon_vs_labels(keyed_rows(spark, tables_dir), L.label_consolidation(_annotations(spark, tables_dir)))
+
+
+# ------------------------------------------------------------- lexicon
+
+
+def lexicon_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LC.lexicon_audit(read_table(spark, tables_dir, "lexicon_lines"))
+
+
+def lexicon_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LC.lexicon_overlap(read_table(spark, tables_dir, "lexicon_lines"))

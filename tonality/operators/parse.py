@@ -68,8 +68,8 @@ def parse_messages(records: DataFrame, detail: bool = False) -> DataFrame:
     if detail:
         user = j["user"]
         entities = j["entities"]
-        hashtags = F.try_variant_get(entities, F.lit("$.hashtags"), "array<variant>")
-        mentions = F.try_variant_get(entities, F.lit("$.user_mentions"), "array<variant>")
+        hashtags = F.try_variant_get(entities, "$.hashtags", "array<variant>")
+        mentions = F.try_variant_get(entities, "$.user_mentions", "array<variant>")
         out += [
             when_ok(J.parse_post_time(J.json_string(j["created_at"]))).alias("created_at"),
             when_ok(J.path_string(user, "$.screen_name")).alias("screen_name"),
