@@ -58,3 +58,17 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(
         s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
     )
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: a folder as is, a single file as a
+    one-name glob in its folder (the file source lists folders or globs)."""
+    if is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path

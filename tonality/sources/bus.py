@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonality.functions.json import decode_utf8
+from tonality.session import stream_path
 
 DEFAULT_TOPICS = "stream.posts,stream.posts.replay"
 
@@ -77,4 +78,4 @@ def read_bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(BUS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
