@@ -31,26 +31,51 @@ def normalize(text: Column) -> Column:
     return F.lower(F.btrim(kept, F.lit(ASCII_WHITESPACE)))
 
 
-def _in_set(x: Column, words: Collection[str]) -> Column:
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal for ``s``, exact for any character."""
+    out = []
+    for ch in s:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif ord(ch) < 0x20 or ord(ch) == 0x7F:
+            out.append("\\u%04x" % ord(ch))
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def _set_sql(words: Collection[str]) -> str:
+    return ", ".join(sql_string(w) for w in sorted(set(words)))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_set(name: str, words: Collection[str]) -> Column:
+    """Column ``name`` is one of ``words`` (a hash lookup); false when empty."""
     if not words:
         return F.lit(False)
-    return x.isin(*sorted(set(words)))
+    return F.expr(f"{_quoted(name)} IN ({_set_sql(words)})")
 
 
-def remove_stop_words(clean_text: Column, stop: Collection[str]) -> Column:
-    """Replace each maximal letter run equal to a stop entry by ''.
+def remove_stop_words(clean_text: str, stop: Collection[str]) -> Column:
+    """Replace each maximal letter run of column ``clean_text`` that equals a
+    stop entry by ''.
 
     Splitting on word boundaries gives letter runs and whitespace runs; only
     letter runs can equal an entry that is made of lowercase letters, and the
-    whitespace around a removed word stays where it was.
+    whitespace around a removed word stays where it was.  The list becomes
+    one ``IN`` set, which Spark evaluates as a hash lookup.
     """
     # Only entries made of lowercase letters can equal a letter run.
     stop = [w for w in set(stop) if _LOWER_WORD.fullmatch(w)]
     if not stop:
-        return clean_text
-    pieces = F.split(clean_text, r"\b", -1)
-    kept = F.transform(pieces, lambda w: F.when(_in_set(w, stop), F.lit("")).otherwise(w))
-    return F.array_join(kept, "")
+        return F.col(clean_text)
+    return F.expr(
+        f"array_join(transform(split({_quoted(clean_text)}, '\\\\b', -1), "
+        f"w -> CASE WHEN w IN ({_set_sql(stop)}) THEN '' ELSE w END), '')"
+    )
 
 
 def tokens(keywords: Column) -> Column:
@@ -63,12 +88,13 @@ def tokens(keywords: Column) -> Column:
     )
 
 
-def hits(toks: Column, words: Collection[str]) -> Column:
-    """Number of tokens equal to some entry; each occurrence counts."""
+def hits(toks: str, words: Collection[str]) -> Column:
+    """Number of elements of array column ``toks`` equal to some entry; each
+    occurrence counts."""
     words = set(words)
     if not words:
         return F.lit(0)
-    return F.size(F.filter(toks, lambda t: _in_set(t, words)))
+    return F.expr(f"size(filter({_quoted(toks)}, t -> t IN ({_set_sql(words)})))")
 
 
 def share(hit_count: Column, token_count: Column) -> Column:

@@ -31,13 +31,13 @@ def score(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
         df.select(*keep, X.normalize(F.col(text_col)).alias("clean_text")),
         *keep,
         F.col("clean_text"),
-        X.remove_stop_words(F.col("clean_text"), lex.stop).alias("keywords"),
+        X.remove_stop_words("clean_text", lex.stop).alias("keywords"),
     )
     keep = [F.col(c) for c in s1.columns]
     s2 = barrier(s1, *keep, X.tokens(F.col("keywords")).alias("tokens"))
     n = F.size("tokens")
-    pos = X.hits(F.col("tokens"), lex.positive)
-    neg = X.hits(F.col("tokens"), lex.negative)
+    pos = X.hits("tokens", lex.positive)
+    neg = X.hits("tokens", lex.negative)
     s3 = s2.select(
         *[F.col(c) for c in s2.columns],
         n.alias("token_count"),

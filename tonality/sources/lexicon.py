@@ -6,9 +6,9 @@ not matter to scoring.
 
 Lists are read from a table of lines (``list_name, line_no, entry``) or from
 text files with one entry per line.  Scoring inlines the entries as literal
-sets, which Catalyst turns into hash lookups inside the generated code; the
-entry count is checked against ``max_entries`` before anything is collected,
-so a list can never pull unbounded data to the driver.
+sets, which Spark evaluates as hash lookups; at most ``max_entries`` per
+list are ever collected, so a list can never pull unbounded data to the
+driver.
 """
 
 from __future__ import annotations
@@ -66,26 +66,24 @@ class Lexicons:
     ) -> "Lexicons":
         """Read the three lists from a lines table.
 
-        Every list must have at least one line; the distinct entry count of
-        each is checked before the entries are collected.
+        Every list must have at least one line.  The distinct entries are
+        collected in one pass capped at the size bound, so an oversized list
+        fails without ever being pulled in full.
         """
         pos, neg, stop = names
-        wanted = lines.where(F.col("list_name").isin(*names)).select("list_name", "entry")
-        sizes = {
-            r["list_name"]: r["n"]
-            for r in wanted.groupBy("list_name")
-            .agg(F.count_distinct("entry").alias("n"))
-            .collect()
-        }
-        missing = [n for n in names if n not in sizes]
-        if missing:
-            raise LexiconError(f"word list(s) missing: {', '.join(missing)}")
-        too_big = {n: c for n, c in sizes.items() if c > max_entries}
-        if too_big:
-            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big}")
+        wanted = lines.where(F.col("list_name").isin(*names)).select("list_name", "entry").distinct()
+        # One bounded pass: never more than every list's limit plus one row.
+        cap = max_entries * len(names) + 1
+        rows = wanted.limit(cap).collect()
         entries: dict[str, set] = {n: set() for n in names}
-        for r in wanted.distinct().collect():
+        for r in rows:
             entries[r["list_name"]].add(r["entry"])
+        too_big = {n: len(v) for n, v in entries.items() if len(v) > max_entries}
+        if too_big or len(rows) >= cap:
+            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big or 'several'}")
+        missing = [n for n in names if not entries[n]]
+        if missing:
+            raise LexiconError(f"word list(s) missing: {', '.join(missing)}")
         return cls(frozenset(entries[pos]), frozenset(entries[neg]), frozenset(entries[stop]))
 
     @classmethod
@@ -105,15 +103,13 @@ class Lexicons:
                 spark.read.text(path, wholetext=False)
                 .select(F.lit(name).alias("list_name"), F.col("value").alias("entry"))
             )
-        union = frames[0].unionByName(frames[1]).unionByName(frames[2])
-        sizes = {
-            r["list_name"]: r["n"]
-            for r in union.groupBy("list_name").agg(F.count_distinct("entry").alias("n")).collect()
-        }
-        too_big = {n: c for n, c in sizes.items() if c > max_entries}
-        if too_big:
-            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big}")
+        union = frames[0].unionByName(frames[1]).unionByName(frames[2]).distinct()
+        cap = max_entries * len(LIST_NAMES) + 1
+        rows = union.limit(cap).collect()
         entries: dict[str, set] = {n: set() for n in LIST_NAMES}
-        for r in union.distinct().collect():
+        for r in rows:
             entries[r["list_name"]].add(r["entry"])
+        too_big = {n: len(v) for n, v in entries.items() if len(v) > max_entries}
+        if too_big or len(rows) >= cap:
+            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big or 'several'}")
         return cls.of(entries["positive"], entries["negative"], entries["stop"])
