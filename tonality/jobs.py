@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from tonality.operators import bus_reports as BR
 from tonality.operators import ingest as I
 from tonality.operators import labels as L
+from tonality.operators import learning as LR
 from tonality.operators import lexicon_checks as LC
 from tonality.operators import parse as P
 from tonality.operators import reports as R
 from tonality.operators import scoring as S
+from tonality.operators import similarity as SIM
 from tonality.operators import store as ST
 from tonality.plans import analyzer as A
 from tonality.plans import collector as C
 from tonality.operators.latest import latest_per_key
 from tonality.plans.keyed_table import KeyedTable
-from tonality.session import new_work_dir
+from tonality.session import ensure_checkpoint_dir, new_work_dir
 from tonality.sources import bus as B
 from tonality.sources.lexicon import Lexicons, lexicon_load as _lexicon_load
 from tonality.sources.tables import read_table, with_min_partitions
@@ -51,6 +53,7 @@ def _scored(spark, tables_dir, detail=False) -> DataFrame:
 def keyed_rows(spark: SparkSession, tables_dir: str, detail: bool = False) -> DataFrame:
     """One row per accepted id: the scored result of its latest message,
     plus (with ``detail``) the parsed fields of that message."""
+    ensure_checkpoint_dir(spark)
     return latest_per_key(_scored(spark, tables_dir, detail), "id")
 
 
@@ -417,3 +420,32 @@ def lexicon_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LC.lexicon_overlap(read_table(spark, tables_dir, "lexicon_lines"))
+
+
+# ------------------------------------------------------------ learning
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned three-class label for every scored post."""
+    keyed = keyed_rows(spark, tables_dir).checkpoint()
+    consensus = L.label_consolidation(_annotations(spark, tables_dir))
+    return LR.sentiment_classifier(keyed, consensus)
+
+
+def word_polarity_learn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polarity weights per word from consensus labels, with proposals."""
+    lex = lexicons(spark, tables_dir)
+    keyed = keyed_rows(spark, tables_dir).checkpoint()
+    consensus = L.label_consolidation(_annotations(spark, tables_dir))
+    return LR.word_polarity(keyed, consensus, lex)
+
+
+def lexicon_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polarity spread from the word lists over word co-occurrence."""
+    lex = lexicons(spark, tables_dir)
+    return LR.lexicon_expansion(keyed_rows(spark, tables_dir).checkpoint(), lex)
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of near-identical English posts."""
+    return SIM.near_duplicates(keyed_rows(spark, tables_dir).checkpoint())

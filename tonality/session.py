@@ -34,6 +34,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = work_root(spark)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the work root (not created yet)."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
