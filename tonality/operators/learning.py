@@ -1,9 +1,9 @@
 """Learning from human labels and from the posts themselves.
 
-* ``sentiment_classifier``: a multinomial logistic regression over hashed
-  TF-IDF word features plus the lexicon scores, trained on consensus labels
+* ``sentiment_classifier``: multinomial naive Bayes over hashed word and
+  symbol counts plus the lexicon comparison, trained on consensus labels
   (posts whose id is divisible by 5 are held out for evaluation) and applied
-  to every post.  Spark ML trains it distributed.
+  to every post.  Spark ML trains it in one distributed pass.
 * ``word_polarity``: a polarity weight per word from consensus labels, the
   log-odds ratio with an informative Dirichlet prior (Monroe, Colaresi and
   Quinn, 2008), with a proposed list for strong words not yet listed.
@@ -16,8 +16,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,18 +41,37 @@ def held_out(id_col="id"):
 
 
 def _features(df: DataFrame) -> DataFrame:
+    """Text-derived features: the raw lowercased text (for the hashed word
+    and symbol counts) and the lexicon comparison as indicators and counts."""
+    p, n = F.col("positive_hits"), F.col("negative_hits")
     return df.select(
         "*",
-        F.coalesce(F.col("positive_score"), F.lit(0.0)).cast("double").alias("f_pos"),
-        F.coalesce(F.col("negative_score"), F.lit(0.0)).cast("double").alias("f_neg"),
-        F.log1p(F.col("token_count").cast("double")).alias("f_len"),
+        F.lower(F.col("text")).alias("f_text"),
+        (p > n).cast("double").alias("f_more_pos"),
+        (p < n).cast("double").alias("f_more_neg"),
+        ((p == n) & (p > 0)).cast("double").alias("f_tie"),
+        ((p == 0) & (n == 0)).cast("double").alias("f_no_hits"),
+        p.cast("double").alias("f_pos_hits"),
+        n.cast("double").alias("f_neg_hits"),
+        F.log1p(F.col("token_count").cast("double")).alias("f_length"),
     )
 
 
+FEATURE_COLUMNS = (
+    "tf", "f_more_pos", "f_more_neg", "f_tie", "f_no_hits", "f_pos_hits", "f_neg_hits", "f_length",
+)
+
+
 def sentiment_classifier(
-    keyed: DataFrame, consensus: DataFrame, seed: int = 7, num_features: int = 1 << 18
+    keyed: DataFrame, consensus: DataFrame, num_features: int = 1 << 12, smoothing: float = 1.0
 ) -> DataFrame:
-    """(id, predicted, confidence) for every keyed post."""
+    """(id, predicted, confidence) for every keyed post.
+
+    A multinomial naive Bayes model over hashed counts of words and symbol
+    runs (emoji, punctuation) of the text plus the lexicon comparison, with
+    classes weighted to balance the training labels.  Training is a single
+    aggregation pass, and the same input gives the same model.
+    """
     labelled = _features(_labelled(keyed, consensus))
     train = labelled.where(~held_out())
     counts = {r["consensus"]: r["n"] for r in train.groupBy("consensus").agg(F.count("*").alias("n")).collect()}
@@ -66,19 +85,10 @@ def sentiment_classifier(
     )
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="clean_text", outputCol="words", pattern="[a-z]+", gaps=False),
+            RegexTokenizer(inputCol="f_text", outputCol="words", pattern=r"[a-z]+|[^a-z\s]+", gaps=False),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=1),
-            VectorAssembler(inputCols=["tfidf", "f_pos", "f_neg", "f_len"], outputCol="features"),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                weightCol="w",
-                family="multinomial",
-                regParam=0.02,
-                elasticNetParam=0.0,
-                maxIter=200,
-            ),
+            VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features"),
+            NaiveBayes(featuresCol="features", labelCol="label", weightCol="w", smoothing=smoothing),
         ]
     )
     model = pipeline.fit(train)
