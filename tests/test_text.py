@@ -115,3 +115,19 @@ def test_sql_string_round_trips(spark):
     df = spark.createDataFrame([(w,) for w in odd] + [("other",)], "w string")
     got = [r["w"] for r in df.where(in_set("w", odd)).collect()]
     assert sorted(got) == sorted(odd)
+
+
+def test_join_path_equals_inline_path(spark, sf_dir):
+    from tonality import jobs
+    from tonality.operators import parse as P
+    from tonality.sources.tables import read_table
+
+    lines = read_table(spark, sf_dir, "lexicon_lines")
+    inline = Lexicons.from_lines(lines)
+    joined = Lexicons.from_lines(lines, max_entries=10)
+    assert inline.inline and not joined.inline
+    acc = P.accepted(jobs._parsed(spark, sf_dir))
+    cols = ["topic", "partition", "offset", "keywords", "token_count", "positive_hits", "negative_hits", "sentiment"]
+    a = sorted(tuple(r) for r in score(acc, inline).select(*cols).collect())
+    b = sorted(tuple(r) for r in score(acc, joined).select(*cols).collect())
+    assert a == b

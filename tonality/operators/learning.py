@@ -22,7 +22,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.functions.text import in_set
 from tonality.session import ensure_checkpoint_dir
 from tonality.sources.lexicon import Lexicons
 
@@ -132,15 +131,16 @@ def word_polarity(keyed: DataFrame, consensus: DataFrame, lex: Lexicons, prior:
     yp, yn = F.col("positive_posts"), F.col("negative_posts")
     delta = F.log((yp + a_w) / (F.lit(n_pos + prior) - yp - a_w)) - F.log((yn + a_w) / (F.lit(n_neg + prior) - yn - a_w))
     var = F.lit(1.0) / (yp + a_w) + F.lit(1.0) / (yn + a_w)
-    out = joined.select(
+    out = lex.flags(
+        joined.select(
+            "word",
+            "positive_posts",
+            "negative_posts",
+            "neutral_posts",
+            delta.alias("weight"),
+            (delta / F.sqrt(var)).alias("z_score"),
+        ),
         "word",
-        "positive_posts",
-        "negative_posts",
-        "neutral_posts",
-        delta.alias("weight"),
-        (delta / F.sqrt(var)).alias("z_score"),
-        in_set("word", lex.positive).alias("in_positive"),
-        in_set("word", lex.negative).alias("in_negative"),
     )
     proposed = (
         F.when((F.col("z_score") >= z_cut) & ~F.col("in_positive"), F.lit("positive"))
@@ -184,12 +184,12 @@ def lexicon_expansion(
     spark = keyed.sparkSession
     ensure_checkpoint_dir(spark)
     edges = cooccurrence_edges(keyed).checkpoint()
-    degree = edges.groupBy("src").agg(F.sum("w").alias("degree"))
+    degree = lex.flags(edges.groupBy("src").agg(F.sum("w").alias("degree")), "src")
     seed = (
-        F.when(in_set("src", lex.positive) & ~in_set("src", lex.negative), F.lit(1.0))
-        .when(in_set("src", lex.negative) & ~in_set("src", lex.positive), F.lit(-1.0))
+        F.when(F.col("in_positive") & ~F.col("in_negative"), F.lit(1.0))
+        .when(F.col("in_negative") & ~F.col("in_positive"), F.lit(-1.0))
     )
-    nodes = degree.select(F.col("src").alias("word"), "degree", seed.alias("seed"))
+    nodes = degree.select(F.col("src").alias("word"), "degree", seed.alias("seed")).checkpoint()
     scores = nodes.select("word", F.coalesce("seed", F.lit(0.0)).alias("score")).checkpoint()
     rounds = 0
     for rounds in range(1, max_rounds + 1):

@@ -26,6 +26,8 @@ RESULT_COLUMNS = ("id", "text", "keywords", "positive_score", "negative_score",
 def score(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """Add clean_text, keywords, tokens, token_count, positive_hits,
     negative_hits, positive_score, negative_score and sentiment."""
+    if not lex.inline:
+        return score_by_join(df, lex.table, text_col)
     keep = [F.col(c) for c in df.columns]
     s1 = barrier(
         df.select(*keep, X.normalize(F.col(text_col)).alias("clean_text")),
@@ -56,6 +58,63 @@ def score(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     )
 
 
+def _finish(df: DataFrame) -> DataFrame:
+    return df.select(
+        "*",
+        X.share(F.col("positive_hits"), F.col("token_count")).alias("positive_score"),
+        X.share(F.col("negative_hits"), F.col("token_count")).alias("negative_score"),
+        X.label(F.col("positive_hits"), F.col("negative_hits"), F.col("token_count")).alias("sentiment"),
+    )
+
+
+def score_by_join(df: DataFrame, lists: DataFrame, text_col: str = "text") -> DataFrame:
+    """``score`` for word lists too large to inline.
+
+    Pieces and tokens are exploded with their positions and joined to the
+    list table (adaptive execution broadcasts it when it is small and splits
+    skewed words), then regrouped per row.  A row's pieces are bounded by its
+    text, so no group grows with the data.
+    """
+    base = df.select("*", F.monotonically_increasing_id().alias("_rk"), X.normalize(F.col(text_col)).alias("clean_text"))
+    stop = (
+        lists.where((F.col("list_name") == "stop") & F.col("entry").rlike("^[a-z]+$"))
+        .select(F.col("entry").alias("piece"), F.lit(True).alias("_stop"))
+        .distinct()
+    )
+    pieces = base.select("_rk", F.posexplode(F.split("clean_text", r"\b", -1)).alias("pos", "piece"))
+    kept = pieces.join(stop, "piece", "left").select(
+        "_rk", "pos", F.when(F.col("_stop"), F.lit("")).otherwise(F.col("piece")).alias("piece")
+    )
+    keywords = kept.groupBy("_rk").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "piece"))), lambda x: x["piece"]), ""
+        ).alias("keywords")
+    )
+    with_kw = base.join(keywords, "_rk", "left").select(
+        "*", X.tokens(F.coalesce(F.col("keywords"), F.col("clean_text"))).alias("tokens")
+    )
+    entries = lists.where(F.col("list_name").isin("positive", "negative")).select("list_name", F.col("entry").alias("token")).distinct()
+    toks = with_kw.select("_rk", F.explode("tokens").alias("token"))
+    hits = (
+        toks.join(entries, "token")
+        .groupBy("_rk")
+        .agg(
+            F.sum(F.when(F.col("list_name") == "positive", 1).otherwise(0)).cast("int").alias("positive_hits"),
+            F.sum(F.when(F.col("list_name") == "negative", 1).otherwise(0)).cast("int").alias("negative_hits"),
+        )
+    )
+    out = with_kw.join(hits, "_rk", "left").select(
+        *[F.col(c) for c in df.columns],
+        "clean_text",
+        "keywords",
+        "tokens",
+        F.size("tokens").alias("token_count"),
+        F.coalesce("positive_hits", F.lit(0)).alias("positive_hits"),
+        F.coalesce("negative_hits", F.lit(0)).alias("negative_hits"),
+    )
+    return _finish(out)
+
+
 def normalize_text(accepted: DataFrame) -> DataFrame:
     return accepted.select(*MSG_KEY, "id", "text", X.normalize(F.col("text")).alias("clean_text"))
 

@@ -6,9 +6,10 @@ not matter to scoring.
 
 Lists are read from a table of lines (``list_name, line_no, entry``) or from
 text files with one entry per line.  Scoring inlines the entries as literal
-sets, which Spark evaluates as hash lookups; at most ``max_entries`` per
-list are ever collected, so a list can never pull unbounded data to the
-driver.
+sets, which Spark evaluates as hash lookups.  At most ``max_entries`` per
+list are ever collected; beyond that the lists stay a distributed table and
+scoring joins against it instead, so a list never pulls unbounded data to
+the driver.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ DEFAULT_MAX_ENTRIES = 200_000
 
 
 class LexiconError(ValueError):
-    """A required list is missing or too large to inline."""
+    """A required list is missing."""
 
 
 def lexicon_load(lines: DataFrame) -> DataFrame:
@@ -52,9 +53,37 @@ def require_lists(lines: DataFrame, names=LIST_NAMES) -> None:
 
 @dataclass(frozen=True)
 class Lexicons:
+    """The three lists, either inlined as Python sets or, when a list is too
+    large to inline, kept as a distributed table of (list_name, entry) that
+    scoring joins against."""
+
     positive: frozenset
     negative: frozenset
     stop: frozenset
+    table: DataFrame | None = None
+
+    @property
+    def inline(self) -> bool:
+        return self.table is None
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """The lists as a (list_name, entry) table of distinct rows."""
+        if self.table is not None:
+            return self.table.distinct()
+        rows = [(n, w) for n, ws in (("positive", self.positive), ("negative", self.negative), ("stop", self.stop)) for w in ws]
+        return spark.createDataFrame(rows, "list_name string, entry string")
+
+    def flags(self, df: DataFrame, col: str) -> DataFrame:
+        """``df`` with boolean ``in_positive`` and ``in_negative`` for ``col``."""
+        if self.inline:
+            from tonality.functions.text import in_set
+
+            return df.select("*", in_set(col, self.positive).alias("in_positive"), in_set(col, self.negative).alias("in_negative"))
+        t = self.table.where(F.col("list_name").isin("positive", "negative")).groupBy(F.col("entry").alias(col)).agg(
+            F.max(F.col("list_name") == "positive").alias("in_positive"),
+            F.max(F.col("list_name") == "negative").alias("in_negative"),
+        )
+        return df.join(t, col, "left").fillna(False, subset=["in_positive", "in_negative"])
 
     @classmethod
     def of(cls, positive=(), negative=(), stop=()) -> "Lexicons":
@@ -80,7 +109,13 @@ class Lexicons:
             entries[r["list_name"]].add(r["entry"])
         too_big = {n: len(v) for n, v in entries.items() if len(v) > max_entries}
         if too_big or len(rows) >= cap:
-            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big or 'several'}")
+            # Too large to inline: keep the lists distributed and join.
+            present = {r["list_name"] for r in wanted.select("list_name").distinct().collect()}
+            missing = [n for n in names if n not in present]
+            if missing:
+                raise LexiconError(f"word list(s) missing: {', '.join(missing)}")
+            renamed = F.when(F.col("list_name") == pos, "positive").when(F.col("list_name") == neg, "negative").otherwise("stop")
+            return cls(frozenset(), frozenset(), frozenset(), wanted.select(renamed.alias("list_name"), "entry"))
         missing = [n for n in names if not entries[n]]
         if missing:
             raise LexiconError(f"word list(s) missing: {', '.join(missing)}")
@@ -111,5 +146,5 @@ class Lexicons:
             entries[r["list_name"]].add(r["entry"])
         too_big = {n: len(v) for n, v in entries.items() if len(v) > max_entries}
         if too_big or len(rows) >= cap:
-            raise LexiconError(f"word list(s) over {max_entries} entries: {too_big or 'several'}")
+            return cls(frozenset(), frozenset(), frozenset(), union)
         return cls.of(entries["positive"], entries["negative"], entries["stop"])
