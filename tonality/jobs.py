@@ -167,7 +167,8 @@ def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.sink_rows(_scored(spark, tables_dir), print_results=True, persist=True)
+    """What the sinks receive with the default flags (print on, persist off)."""
+    return A.sink_rows(_scored(spark, tables_dir))
 
 
 # ----------------------------------------------------------- collector
@@ -256,7 +257,7 @@ def cell_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge keyed results into the store: new cell versions are written
     next to the untouched stored cells, and the merged view is returned."""
-    results = keyed_rows(spark, tables_dir)
+    results = keyed_rows(spark, tables_dir).checkpoint()
     cells = _cells(spark, tables_dir)
     out = new_work_dir(spark, "store-merge")
     (
@@ -264,13 +265,7 @@ def result_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("ts", F.current_timestamp())
         .write.parquet(out)
     )
-    stored = ST.store_read_latest(cells)
-    return ST.result_store_merge(stored, spark.read.parquet(out).transform(_cells_to_results))
-
-
-def _cells_to_results(cells: DataFrame) -> DataFrame:
-    latest = ST.store_read_latest(cells)
-    return latest.select("id", "text", "keywords", "positive_score", "negative_score", "sentiment")
+    return ST.result_store_merge(ST.store_read_latest(cells), results)
 
 
 def rescore_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,8 +163,8 @@ FROM result l JOIN result r ON l.id = r.id AND l.text = r.text AND l.keywords =
 SCORE_FLATTEN = SCORE_JOIN
 
 SINK_FANOUT = _ANALYZER_SCORED + """
-SELECT s.sink, id, text, keywords, positive_score, negative_score, sentiment
-FROM result, (VALUES ('console'), ('table')) s(sink)"""
+SELECT 'console' AS sink, id, text, keywords, positive_score, negative_score, sentiment
+FROM result"""
 
 KEYED_UPSERT = _ANALYZER_SCORED + """
 SELECT id, text, keywords, positive_score, negative_score, sentiment, topic, "partition", "offset"
