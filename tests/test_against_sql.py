@@ -41,6 +41,34 @@ CASES = {
     "annotator_agreement": sql.ANNOTATOR_AGREEMENT,
     "lexicon_vs_labels": sql.LEXICON_VS_LABELS,
     "store_compaction": sql.STORE_COMPACTION,
+    "sentiment_by_hour": sql.SENTIMENT_BY_HOUR,
+    "author_sentiment": sql.AUTHOR_SENTIMENT,
+    "hashtag_sentiment": sql.HASHTAG_SENTIMENT,
+    "mention_sentiment": sql.MENTION_SENTIMENT,
+    "repost_amplification": sql.REPOST_AMPLIFICATION,
+    "latest_status_per_id": sql.LATEST_STATUS_PER_ID,
+    "late_arrivals": sql.LATE_ARRIVALS,
+    "author_profiles": sql.AUTHOR_PROFILES,
+    "delete_notice_apply": sql.DELETE_NOTICE_APPLY,
+    "delivery_duplicates": sql.DELIVERY_DUPLICATES,
+    "store_read_latest": sql.STORE_READ_LATEST,
+    "feed_source": sql.FEED_SOURCE,
+    "status_filter": sql.STATUS_FILTER,
+    "keyword_track": sql.KEYWORD_TRACK,
+    "term_match_counts": sql.TERM_MATCH_COUNTS,
+    "ingest_job": sql.INGEST_JOB,
+    "raw_publish": sql.RAW_PUBLISH,
+    "feed_preview": sql.FEED_PREVIEW,
+    "term_sentiment": sql.TERM_SENTIMENT,
+    "sentiment_drift": sql.SENTIMENT_DRIFT,
+    "cell_export": sql.CELL_EXPORT,
+}
+
+STREAM_CASES = {
+    "term_counts_stream": sql.TERM_COUNTS_STREAM,
+    "stream_dedup": sql.STREAM_DEDUP,
+    "ingest_stream": sql.INGEST_STREAM,
+    "sentiment_stream": sql.KEYED_UPSERT,
 }
 
 
@@ -48,3 +76,11 @@ CASES = {
 def test_job_matches_sql(spark, duck, sf_dir, name):
     df = getattr(jobs, name)(spark, sf_dir)
     assert_same(df, duck, CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_stream_matches_sql(spark, duck, sf_dir, name):
+    from tonality import streaming_jobs
+
+    df = getattr(streaming_jobs, name)(spark, sf_dir)
+    assert_same(df, duck, STREAM_CASES[name])

@@ -44,12 +44,44 @@ parsed AS (
   SELECT o.topic, o."partition", o."offset", o."timestamp", o.value, o.payload, o.parsed,
          f.id, f.lang, f.text, coalesce(f.has_notice, false) AS has_notice
   FROM obj o LEFT JOIN fields f USING (topic, "partition", "offset")
-),
+),{detail}
 accepted AS (
-  SELECT * FROM parsed
-  WHERE parsed AND lang = 'en' AND id IS NOT NULL AND text IS NOT NULL
+  SELECT * FROM {source}
+  WHERE parsed AND lang = 'en' AND id IS NOT NULL AND text IS NOT NULL AND {accepted_where}
 )"""
 
+# Parsed detail of the winning message: post time, author, entities, repost
+# target and deletion target, each only when of the stated JSON type.
+_DETAIL_CTES = """
+objects AS (
+  SELECT topic, "partition", "offset",
+    max(CASE WHEN key = 'created_at' AND type = 'VARCHAR' THEN jv ->> '$' END) AS created_raw,
+    max(CASE WHEN key = 'user' AND type = 'OBJECT' THEN jv END) AS user_j,
+    max(CASE WHEN key = 'entities' AND type = 'OBJECT' THEN jv END) AS ent_j,
+    max(CASE WHEN key = 'retweeted_status' AND type = 'OBJECT' THEN jv END) AS rt_j,
+    max(CASE WHEN key = 'delete' AND type = 'OBJECT' THEN jv END) AS del_j
+  FROM kv WHERE rn = 1 GROUP BY topic, "partition", "offset"
+),
+detail AS (
+  SELECT p.*,
+    CASE WHEN regexp_full_match(created_raw, '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}')
+          AND strftime(try_strptime(created_raw, '%a %b %d %H:%M:%S +0000 %Y'), '%a') = left(created_raw, 3)
+         THEN try_strptime(created_raw, '%a %b %d %H:%M:%S +0000 %Y') END AS created_at,
+    CASE WHEN json_type(user_j, '$.screen_name') = 'VARCHAR' THEN user_j ->> '$.screen_name' END AS screen_name,
+    CASE WHEN json_type(user_j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(user_j ->> '$.id' AS BIGINT) END AS user_id,
+    CASE WHEN json_type(user_j, '$.name') = 'VARCHAR' THEN user_j ->> '$.name' END AS user_name,
+    CASE WHEN json_type(user_j, '$.followers_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(user_j ->> '$.followers_count' AS BIGINT) END AS followers_count,
+    list_transform(list_filter(coalesce(json_extract(ent_j, '$.hashtags[*].text'), []),
+                               lambda x: json_type(x) = 'VARCHAR'), lambda x: x ->> '$') AS hashtags,
+    list_transform(list_filter(coalesce(json_extract(ent_j, '$.user_mentions[*].screen_name'), []),
+                               lambda x: json_type(x) = 'VARCHAR'), lambda x: x ->> '$') AS mentions,
+    CASE WHEN json_type(rt_j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(rt_j ->> '$.id' AS BIGINT) END AS retweeted_id,
+    CASE WHEN json_type(del_j, '$.status.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(del_j ->> '$.status.id' AS BIGINT) END AS deleted_id
+  FROM parsed p LEFT JOIN objects USING (topic, "partition", "offset")
+),"""
+
 _SCORING_CTES = """
 lex AS (
   SELECT
@@ -96,9 +128,19 @@ keyed AS (
     FROM result r) WHERE win = 1
 )"""
 
-_ANALYZER = "WITH " + _PARSE_CTES.format(where=f"topic IN {ANALYZER_TOPICS}")
+_ANALYZER = "WITH " + _PARSE_CTES.format(
+    where=f"topic IN {ANALYZER_TOPICS}", detail="", source="parsed", accepted_where="true"
+)
 _ANALYZER_SCORED = _ANALYZER + "," + _SCORING_CTES
-_ALL_TOPICS = "WITH " + _PARSE_CTES.format(where="true")
+_ALL_TOPICS = "WITH " + _PARSE_CTES.format(where="true", detail="", source="parsed", accepted_where="true")
+_DETAIL_ANALYZER = "WITH " + _PARSE_CTES.format(
+    where=f"topic IN {ANALYZER_TOPICS}", detail=_DETAIL_CTES, source="detail", accepted_where="true"
+)
+_DETAIL_ANALYZER_SCORED = _DETAIL_ANALYZER + "," + _SCORING_CTES
+_DETAIL_ALL_TOPICS = "WITH " + _PARSE_CTES.format(
+    where="true", detail=_DETAIL_CTES, source="detail", accepted_where=f"topic IN {ANALYZER_TOPICS}"
+)
+_DETAIL_ALL_TOPICS_SCORED = _DETAIL_ALL_TOPICS + "," + _SCORING_CTES
 
 JSON_EXTRACT = _ANALYZER + """
 SELECT topic, "partition", "offset", parsed, id, lang, text FROM parsed"""
@@ -336,3 +378,255 @@ SELECT row_key, family, qualifier, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, qualifier ORDER BY ts DESC, value DESC) AS rn
   FROM result_cells WHERE family = 'tweet'
 ) WHERE rn = 1"""
+
+
+SENTIMENT_BY_HOUR = _DETAIL_ANALYZER_SCORED + """
+SELECT date_trunc('hour', created_at) AS hour,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) AS total
+FROM keyed WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+AUTHOR_SENTIMENT = _DETAIL_ANALYZER_SCORED + """
+SELECT screen_name, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       (count(*) FILTER (WHERE sentiment = 'positive'))::DOUBLE / count(*) AS positive_share
+FROM keyed GROUP BY screen_name"""
+
+HASHTAG_SENTIMENT = _DETAIL_ANALYZER_SCORED + """,
+tags AS (SELECT DISTINCT id, sentiment, lower(unnest(hashtags)) AS tag FROM keyed)
+SELECT tag, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM tags GROUP BY tag"""
+
+MENTION_SENTIMENT = _DETAIL_ANALYZER_SCORED + """,
+names AS (SELECT DISTINCT id, sentiment, user_id, lower(unnest(mentions)) AS mentioned FROM keyed)
+SELECT mentioned, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(DISTINCT user_id) AS authors
+FROM names GROUP BY mentioned"""
+
+REPOST_AMPLIFICATION = _DETAIL_ANALYZER_SCORED + """,
+reposts AS (
+  SELECT retweeted_id AS original_id, count(DISTINCT id) AS reposts,
+         count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+         count(*) FILTER (WHERE sentiment = 'negative') AS negative
+  FROM keyed WHERE retweeted_id IS NOT NULL GROUP BY retweeted_id
+)
+SELECT r.original_id, r.reposts, r.positive, r.negative, k.sentiment AS original_sentiment
+FROM reposts r LEFT JOIN keyed k ON k.id = r.original_id"""
+
+LATEST_STATUS_PER_ID = _DETAIL_ANALYZER + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, topic DESC,
+                               "partition" DESC, "offset" DESC) AS win,
+         count(*) OVER (PARTITION BY id) AS deliveries
+  FROM accepted
+)
+SELECT id, text, screen_name, created_at, topic, "partition", "offset", "timestamp", deliveries
+FROM ranked WHERE win = 1"""
+
+LATE_ARRIVALS = _DETAIL_ALL_TOPICS + """
+SELECT topic, "partition", "offset", id, created_at, "timestamp",
+       (epoch_us("timestamp") - epoch_us(created_at))::DOUBLE / 1e6 AS lag_seconds
+FROM detail
+WHERE parsed AND id IS NOT NULL AND created_at IS NOT NULL
+  AND (epoch_us("timestamp") - epoch_us(created_at))::DOUBLE / 1e6 > 600"""
+
+AUTHOR_PROFILES = _DETAIL_ALL_TOPICS + """
+SELECT user_id,
+       arg_max(screen_name, ("timestamp", topic, "partition", "offset")) AS screen_name,
+       arg_max(user_name, ("timestamp", topic, "partition", "offset")) AS name,
+       arg_max(followers_count, ("timestamp", topic, "partition", "offset")) AS followers_count,
+       count(DISTINCT id) AS posts, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM detail WHERE parsed AND id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY user_id"""
+
+DELETE_NOTICE_APPLY = _DETAIL_ALL_TOPICS_SCORED + """
+SELECT id, text, keywords, positive_score, negative_score, sentiment, topic, "partition", "offset"
+FROM keyed
+WHERE id NOT IN (SELECT deleted_id FROM detail WHERE parsed AND deleted_id IS NOT NULL)"""
+
+DELIVERY_DUPLICATES = """
+WITH g AS (
+  SELECT value, count(*) AS deliveries, list_sort(list(DISTINCT topic)) AS topics,
+         min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+  FROM bus_messages GROUP BY value HAVING count(*) >= 2
+),
+p AS (
+  SELECT g.*, decode(value) AS payload,
+         coalesce(CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END, false) AS parsed
+  FROM g
+),
+k AS (
+  SELECT p.value, e.type, e.value AS jv,
+         row_number() OVER (PARTITION BY p.value ORDER BY e.id DESC) AS rn
+  FROM p, json_each(CASE WHEN p.parsed THEN p.payload ELSE '{}' END) e
+  WHERE p.parsed AND e.key = 'id'
+)
+SELECT p.payload,
+       (SELECT TRY_CAST(k.jv::VARCHAR AS BIGINT) FROM k
+        WHERE k.value = p.value AND k.rn = 1 AND k.type IN ('BIGINT', 'UBIGINT')) AS id,
+       p.deliveries, p.topics, p.first_timestamp, p.last_timestamp
+FROM p"""
+
+STORE_READ_LATEST = """
+WITH tweet AS (
+  SELECT * FROM result_cells
+  WHERE family = 'tweet'
+    AND qualifier IN ('tweet_text', 'tweet_keywords', 'positive_score', 'negative_score', 'sentiment')
+),
+win AS (
+  SELECT row_key, qualifier, arg_max(value, (ts, value)) AS value FROM tweet GROUP BY row_key, qualifier
+),
+rows AS (
+  SELECT row_key,
+    max(value) FILTER (WHERE qualifier = 'tweet_text') AS t,
+    max(value) FILTER (WHERE qualifier = 'tweet_keywords') AS k,
+    max(value) FILTER (WHERE qualifier = 'positive_score') AS ps,
+    max(value) FILTER (WHERE qualifier = 'negative_score') AS ns,
+    max(value) FILTER (WHERE qualifier = 'sentiment') AS s
+  FROM win GROUP BY row_key
+),
+last AS (SELECT row_key, max(ts) AS last_write FROM tweet GROUP BY row_key)
+SELECT r.row_key,
+  CASE WHEN octet_length(r.row_key) = 8
+       THEN ('x' || hex(r.row_key))::BIT::BIGINT END AS id,
+  decode(r.t) AS text, decode(r.k) AS keywords,
+  CASE WHEN octet_length(r.ps) = 4 THEN ('x' || hex(r.ps))::BIT::INTEGER::BIT::FLOAT END AS positive_score,
+  CASE WHEN octet_length(r.ns) = 4 THEN ('x' || hex(r.ns))::BIT::INTEGER::BIT::FLOAT END AS negative_score,
+  decode(r.s) AS sentiment, l.last_write
+FROM rows r JOIN last l USING (row_key)"""
+
+# Collector: distinct feed lines, statuses (integer id, string text), and
+# tracked-term matches on Unicode letter-and-digit words.
+_WORDS = "'[\\p{L}\\p{Nd}]+'"
+
+_FEED = f"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, received_at, value FROM feed_lines),
+fobj AS (
+  SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END, false) AS parsed
+  FROM lines
+),
+fkv AS (
+  SELECT l.file_name, l.line_no, e.key, e.type, e.value AS jv,
+         row_number() OVER (PARTITION BY l.file_name, l.line_no, e.key ORDER BY e.id DESC) AS rn
+  FROM fobj l, json_each(CASE WHEN l.parsed THEN l.value ELSE '{{}}' END) e
+  WHERE l.parsed AND e.key IN ('id', 'text', 'user')
+),
+ffields AS (
+  SELECT file_name, line_no,
+    max(CASE WHEN key = 'id' AND type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(jv::VARCHAR AS BIGINT) END) AS id,
+    max(CASE WHEN key = 'text' AND type = 'VARCHAR' THEN jv ->> '$' END) AS text,
+    max(CASE WHEN key = 'user' AND type = 'OBJECT' AND json_type(jv, '$.screen_name') = 'VARCHAR'
+             THEN jv ->> '$.screen_name' END) AS screen_name
+  FROM fkv WHERE rn = 1 GROUP BY file_name, line_no
+),
+statuses AS (
+  SELECT l.file_name, l.line_no, l.value, f.id, f.text, f.screen_name
+  FROM fobj l JOIN ffields f USING (file_name, line_no)
+  WHERE f.id IS NOT NULL AND f.text IS NOT NULL
+),
+terms AS (
+  SELECT term_id, term, list_distinct(regexp_extract_all(lower(term), {_WORDS})) AS tw FROM track_terms
+),
+matches AS (
+  SELECT s.file_name, s.line_no, s.id, t.term_id
+  FROM statuses s, terms t
+  WHERE len(t.tw) > 0 AND list_has_all(regexp_extract_all(lower(s.text), {_WORDS}), t.tw)
+),
+passing AS (
+  SELECT * FROM statuses s
+  WHERE EXISTS (SELECT 1 FROM matches m WHERE m.file_name = s.file_name AND m.line_no = s.line_no)
+)"""
+
+FEED_SOURCE = _FEED + """
+SELECT value, file_name, line_no, received_at FROM lines"""
+
+STATUS_FILTER = _FEED + """
+SELECT file_name, line_no, value FROM statuses"""
+
+KEYWORD_TRACK = _FEED + """
+SELECT s.file_name, s.line_no, s.value, list_sort(list(DISTINCT m.term_id)) AS matched_terms
+FROM statuses s JOIN matches m USING (file_name, line_no)
+GROUP BY s.file_name, s.line_no, s.value"""
+
+TERM_MATCH_COUNTS = _FEED + """
+SELECT t.term_id, t.term, count(m.line_no) AS lines, count(DISTINCT m.id) AS distinct_ids
+FROM terms t LEFT JOIN matches m USING (term_id)
+GROUP BY t.term_id, t.term"""
+
+INGEST_JOB = _FEED + """
+SELECT 'stream.posts' AS topic, value, file_name, line_no FROM passing"""
+
+INGEST_STREAM = INGEST_JOB
+
+RAW_PUBLISH = _FEED + """
+SELECT 'stream.posts' AS topic, NULL::BLOB AS key, encode(value) AS value, file_name, line_no FROM passing"""
+
+FEED_PREVIEW = _FEED + """
+SELECT file_name, line_no, coalesce(screen_name, 'null') || ': ' || text AS preview FROM passing"""
+
+_TERMS = f"""
+terms AS (
+  SELECT term_id, term, list_distinct(regexp_extract_all(lower(term), {_WORDS})) AS tw FROM track_terms
+)"""
+
+TERM_SENTIMENT = _ANALYZER_SCORED + "," + _TERMS + f""",
+m AS (
+  SELECT t.term_id, k.sentiment FROM keyed k, terms t
+  WHERE len(t.tw) > 0 AND list_has_all(regexp_extract_all(lower(k.text), {_WORDS}), t.tw)
+)
+SELECT t.term_id, t.term, count(m.sentiment) AS posts,
+       count(*) FILTER (WHERE m.sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE m.sentiment = 'negative') AS negative
+FROM terms t LEFT JOIN m USING (term_id) GROUP BY t.term_id, t.term"""
+
+SENTIMENT_DRIFT = _DETAIL_ANALYZER_SCORED + "," + _TERMS + f""",
+m AS (
+  SELECT t.term_id, CAST(k.created_at AS DATE) AS day, k.sentiment FROM keyed k, terms t
+  WHERE k.created_at IS NOT NULL AND len(t.tw) > 0
+    AND list_has_all(regexp_extract_all(lower(k.text), {_WORDS}), t.tw)
+),
+daily AS (
+  SELECT term_id, day, count(*) AS posts,
+         (count(*) FILTER (WHERE sentiment = 'positive'))::DOUBLE / count(*) AS positive_share
+  FROM m GROUP BY term_id, day
+)
+SELECT term_id, day, posts, positive_share,
+       CASE WHEN lag(day) OVER w = day - 1 THEN positive_share - lag(positive_share) OVER w END AS change
+FROM daily WINDOW w AS (PARTITION BY term_id ORDER BY day)"""
+
+TERM_COUNTS_STREAM = _ANALYZER_SCORED + "," + _TERMS + f""",
+m AS (
+  SELECT t.term_id, r.sentiment FROM result r, terms t
+  WHERE len(t.tw) > 0 AND list_has_all(regexp_extract_all(lower(r.text), {_WORDS}), t.tw)
+)
+SELECT t.term_id, count(m.sentiment) AS messages,
+       count(*) FILTER (WHERE m.sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE m.sentiment = 'negative') AS negative
+FROM terms t LEFT JOIN m USING (term_id) GROUP BY t.term_id"""
+
+STREAM_DEDUP = _ANALYZER + """
+SELECT id, text,
+       arg_min(topic, ("timestamp", topic, "partition", "offset")) AS topic,
+       arg_min("partition", ("timestamp", topic, "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", topic, "partition", "offset")) AS "offset",
+       min("timestamp") AS "timestamp"
+FROM accepted GROUP BY id, text"""
+
+CELL_EXPORT = _ANALYZER_SCORED + """,
+cells AS (
+  SELECT unhex(lpad(hex(id), 16, '0')) AS row_key, 'tweet' AS family, q.qualifier,
+    CASE q.qualifier
+      WHEN 'tweet_text' THEN encode(text)
+      WHEN 'tweet_keywords' THEN encode(keywords)
+      WHEN 'sentiment' THEN encode(sentiment)
+      WHEN 'positive_score' THEN unhex(lpad(hex(coalesce(positive_score, 'NaN'::FLOAT)::BIT::INTEGER), 8, '0'))
+      ELSE unhex(lpad(hex(coalesce(negative_score, 'NaN'::FLOAT)::BIT::INTEGER), 8, '0')) END AS value
+  FROM keyed, (VALUES ('tweet_text'), ('tweet_keywords'), ('positive_score'), ('negative_score'), ('sentiment')) q(qualifier)
+)
+SELECT * FROM cells"""
