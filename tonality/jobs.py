@@ -54,7 +54,14 @@ def keyed_rows(spark: SparkSession, tables_dir: str, detail: bool = False) -> Da
     """One row per accepted id: the scored result of its latest message,
     plus (with ``detail``) the parsed fields of that message."""
     ensure_checkpoint_dir(spark)
-    return latest_per_key(_scored(spark, tables_dir, detail), "id")
+    scored = _scored(spark, tables_dir, detail)
+    # The raw payload is not needed downstream; leaving it out keeps the
+    # shuffle of the latest-row aggregation to the scored columns.
+    keep = [c for c in scored.columns if c not in RAW_COLUMNS]
+    return latest_per_key(scored.select(*keep), "id")
+
+
+RAW_COLUMNS = ("value", "payload", "parsed", "lang", "notice")
 
 
 # ------------------------------------------------------ bus and parsing
