@@ -59,7 +59,7 @@ def test_arrival_lag_quantiles_rank_error(spark, sf_dir):
 
 
 def test_distinct_authors_within_five_percent(spark, sf_dir):
-    acc = jobs._accepted_detail(spark, sf_dir).where(F.col("user_id").isNotNull())
+    acc = jobs._accepted_detail(spark, sf_dir, {"user_id"}).where(F.col("user_id").isNotNull())
     exact = {
         r["day"]: r["n"]
         for r in acc.groupBy(BR.utc_day(F.col("timestamp")).alias("day")).agg(F.count_distinct("user_id").alias("n")).collect()

@@ -50,7 +50,7 @@ def _scored(spark, tables_dir, detail=False) -> DataFrame:
     return S.score(P.accepted(_parsed(spark, tables_dir, detail)), lex)
 
 
-def keyed_rows(spark: SparkSession, tables_dir: str, detail: bool = False) -> DataFrame:
+def keyed_rows(spark: SparkSession, tables_dir: str, detail=False) -> DataFrame:
     """One row per accepted id: the scored result of its latest message,
     plus (with ``detail``) the parsed fields of that message."""
     ensure_checkpoint_dir(spark)
@@ -291,7 +291,7 @@ def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = bus_records(spark, tables_dir)
     table = KeyedTable(spark, f"{new_work_dir(spark, 'keyed')}/table")
     A.write_batch(records, 0, table, print_results=False, lex=lex)
-    notices = P.parse_messages(records, detail=True).where(F.col("deleted_id").isNotNull())
+    notices = P.parse_messages(records, detail={"deleted_id"}).where(F.col("deleted_id").isNotNull())
     table.delete_ids(notices.select("deleted_id"), 0)
     return table.read_latest()
 
@@ -299,16 +299,16 @@ def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- reports
 
 
-def _accepted_detail(spark, tables_dir) -> DataFrame:
-    return P.accepted(_parsed(spark, tables_dir, detail=True))
+def _accepted_detail(spark, tables_dir, detail=True) -> DataFrame:
+    return P.accepted(_parsed(spark, tables_dir, detail=detail))
 
 
-def _all_parsed_detail(spark, tables_dir) -> DataFrame:
-    return P.parse_messages(bus_records(spark, tables_dir), detail=True)
+def _all_parsed_detail(spark, tables_dir, detail=True) -> DataFrame:
+    return P.parse_messages(bus_records(spark, tables_dir), detail=detail)
 
 
 def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sentiment_by_hour(keyed_rows(spark, tables_dir, detail=True))
+    return R.sentiment_by_hour(keyed_rows(spark, tables_dir, detail={"created_at"}))
 
 
 def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,17 +316,17 @@ def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.author_sentiment(keyed_rows(spark, tables_dir, detail=True))
+    return R.author_sentiment(keyed_rows(spark, tables_dir, detail={"screen_name"}))
 
 
 def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return R.term_sentiment(keyed_rows(spark, tables_dir, detail=True), _terms_df(spark, tables_dir), terms)
+    return R.term_sentiment(keyed_rows(spark, tables_dir), _terms_df(spark, tables_dir), terms)
 
 
 def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return R.sentiment_drift(keyed_rows(spark, tables_dir, detail=True), terms)
+    return R.sentiment_drift(keyed_rows(spark, tables_dir, detail={"created_at"}), terms)
 
 
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,19 +343,19 @@ def heavy_keywords_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.hashtag_sentiment(keyed_rows(spark, tables_dir, detail=True))
+    return R.hashtag_sentiment(keyed_rows(spark, tables_dir, detail={"hashtags"}))
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.mention_sentiment(keyed_rows(spark, tables_dir, detail=True))
+    return R.mention_sentiment(keyed_rows(spark, tables_dir, detail={"mentions", "user_id"}))
 
 
 def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.repost_amplification(keyed_rows(spark, tables_dir, detail=True))
+    return R.repost_amplification(keyed_rows(spark, tables_dir, detail={"retweeted_id"}))
 
 
 def latest_status_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.latest_status_per_id(_accepted_detail(spark, tables_dir))
+    return BR.latest_status_per_id(_accepted_detail(spark, tables_dir, {"screen_name", "created_at"}))
 
 
 def id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,11 +367,11 @@ def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.late_arrivals(_all_parsed_detail(spark, tables_dir))
+    return BR.late_arrivals(_all_parsed_detail(spark, tables_dir, {"created_at"}))
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.arrival_lag_quantiles(_all_parsed_detail(spark, tables_dir))
+    return BR.arrival_lag_quantiles(_all_parsed_detail(spark, tables_dir, {"created_at"}))
 
 
 def notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,11 +387,11 @@ def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.author_profiles(_all_parsed_detail(spark, tables_dir))
+    return BR.author_profiles(_all_parsed_detail(spark, tables_dir, {"user_id", "screen_name", "user_name", "followers_count"}))
 
 
 def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.distinct_authors_approx(_accepted_detail(spark, tables_dir))
+    return BR.distinct_authors_approx(_accepted_detail(spark, tables_dir, {"user_id"}))
 
 
 # --------------------------------------------------------- annotations

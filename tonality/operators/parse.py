@@ -28,17 +28,44 @@ def barrier(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def parse_messages(records: DataFrame, detail: bool = False) -> DataFrame:
+# Detail columns and the top-level keys each one needs.
+DETAIL_SOURCES = {
+    "created_at": "created_at",
+    "screen_name": "user",
+    "user_id": "user",
+    "user_name": "user",
+    "followers_count": "user",
+    "hashtags": "entities",
+    "mentions": "entities",
+    "retweeted_id": "retweeted_status",
+    "deleted_id": "delete",
+}
+DETAIL_COLUMNS = tuple(DETAIL_SOURCES)
+
+
+def _detail_columns(detail) -> list[str]:
+    if detail is True:
+        return list(DETAIL_COLUMNS)
+    if not detail:
+        return []
+    unknown = set(detail) - set(DETAIL_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown detail columns: {sorted(unknown)}")
+    return [c for c in DETAIL_COLUMNS if c in set(detail)]
+
+
+def parse_messages(records: DataFrame, detail=False) -> DataFrame:
     """One row per record: coordinates, ``value``, ``payload`` and parsed fields.
 
     Always present: ``parsed``, ``id``, ``lang``, ``text`` and ``notice`` (the
     first of delete, limit, scrub_geo, warning that is a top-level key of a
-    parsed payload, else null).  With ``detail`` also ``created_at``,
-    ``screen_name``, ``user_id``, ``user_name``, ``followers_count``,
-    ``hashtags``, ``mentions``, ``retweeted_id`` and ``deleted_id``.
-    Fields are null when the payload is not parsed.
+    parsed payload, else null).  ``detail`` adds parsed fields of the post:
+    ``True`` for all of ``DETAIL_COLUMNS``, or a collection naming the ones
+    wanted; only the top-level keys those need are parsed.  Fields are null
+    when the payload is not parsed.
     """
-    fields = J.TOP_LEVEL_FIELDS if detail else CORE_FIELDS
+    wanted = _detail_columns(detail)
+    fields = list(CORE_FIELDS) + [k for k in J.TOP_LEVEL_FIELDS if k not in CORE_FIELDS and k in {DETAIL_SOURCES[c] for c in wanted}]
     coords = [c for c in COORDS if c in records.columns]
     staged = records.select(
         *coords,
@@ -65,32 +92,25 @@ def parse_messages(records: DataFrame, detail: bool = False) -> DataFrame:
         when_ok(J.json_text(j["text"])).alias("text"),
         when_ok(notice).alias("notice"),
     ]
-    if detail:
-        user = j["user"]
-        entities = j["entities"]
-        hashtags = F.try_variant_get(entities, "$.hashtags", "array<variant>")
-        mentions = F.try_variant_get(entities, "$.user_mentions", "array<variant>")
-        out += [
-            when_ok(J.parse_post_time(J.json_string(j["created_at"]))).alias("created_at"),
-            when_ok(J.path_string(user, "$.screen_name")).alias("screen_name"),
-            when_ok(J.path_integer(user, "$.id")).alias("user_id"),
-            when_ok(J.path_string(user, "$.name")).alias("user_name"),
-            when_ok(J.path_integer(user, "$.followers_count")).alias("followers_count"),
-            when_ok(
-                F.filter(
-                    F.transform(hashtags, lambda h: J.path_string(h, "$.text")),
-                    lambda t: t.isNotNull(),
-                )
-            ).alias("hashtags"),
-            when_ok(
-                F.filter(
-                    F.transform(mentions, lambda m: J.path_string(m, "$.screen_name")),
-                    lambda t: t.isNotNull(),
-                )
-            ).alias("mentions"),
-            when_ok(J.path_integer(j["retweeted_status"], "$.id")).alias("retweeted_id"),
-            when_ok(J.path_integer(j["delete"], "$.status.id")).alias("deleted_id"),
-        ]
+
+    def strings_at(v: Column, array_path: str, field: str) -> Column:
+        items = F.try_variant_get(v, array_path, "array<variant>")
+        return F.filter(
+            F.transform(items, lambda e: J.path_string(e, f"$.{field}")), lambda t: t.isNotNull()
+        )
+
+    builders = {
+        "created_at": lambda: J.parse_post_time(J.json_string(j["created_at"])),
+        "screen_name": lambda: J.path_string(j["user"], "$.screen_name"),
+        "user_id": lambda: J.path_integer(j["user"], "$.id"),
+        "user_name": lambda: J.path_string(j["user"], "$.name"),
+        "followers_count": lambda: J.path_integer(j["user"], "$.followers_count"),
+        "hashtags": lambda: strings_at(j["entities"], "$.hashtags", "text"),
+        "mentions": lambda: strings_at(j["entities"], "$.user_mentions", "screen_name"),
+        "retweeted_id": lambda: J.path_integer(j["retweeted_status"], "$.id"),
+        "deleted_id": lambda: J.path_integer(j["delete"], "$.status.id"),
+    }
+    out += [when_ok(builders[c]()).alias(c) for c in wanted]
     return barrier(staged, *out)
 
 
