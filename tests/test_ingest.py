@@ -91,3 +91,12 @@ def test_term_counts_keep_zero_terms(spark, lines, terms):
     terms_df = spark.createDataFrame(TERMS, "term_id bigint, term string")
     got = {r["term_id"]: (r["lines"], r["distinct_ids"]) for r in I.term_match_counts(statuses, terms_df, terms).collect()}
     assert got == {101: (5, 4), 102: (2, 2), 103: (0, 0), 104: (1, 1), 105: (0, 0)}
+
+
+def test_joined_terms_match_like_inline_terms(spark, lines, terms):
+    terms_df = spark.createDataFrame(TERMS, "term_id bigint, term string")
+    table = I.load_terms(terms_df, max_terms=2)
+    statuses = I.status_filter(I.parse_feed(I.feed_source(lines)))
+    a = sorted((r["file_name"], r["line_no"], tuple(r["matched_terms"])) for r in I.keyword_track(statuses, terms).collect())
+    b = sorted((r["file_name"], r["line_no"], tuple(r["matched_terms"])) for r in I.keyword_track(statuses, table).collect())
+    assert a == b

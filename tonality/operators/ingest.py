@@ -7,9 +7,10 @@ and ``keyword_track`` when its text holds every word of at least one tracked
 term.
 
 Words are maximal runs of Unicode letters and digits, lowercased.  Tracked
-terms are a short configuration list: they are read once, checked against a
-size bound and inlined into the plan, so matching is a per-row expression
-with no shuffle.
+terms are usually a short configuration list: they are read once, checked
+against a size bound and inlined into the plan, so matching is a per-row
+expression with no shuffle.  A longer list stays distributed and matching
+becomes a join on words.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ LINE_KEY = ("file_name", "line_no")
 
 FEED_FIELDS = ("id", "text", "user")
 
-# Terms are inlined into the plan; a term list beyond this is refused.
+# Terms are inlined into the plan up to this many; a longer list is matched
+# by a join instead.
 MAX_TERMS = 10_000
 
 
@@ -42,16 +44,21 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         *[F.col(c) for c in lines.columns],
         J.parse_object(F.col("value"), FEED_FIELDS).alias("j"),
     )
-    ok = J.is_one_object(F.col("value"), F.col("j"))
-    sid = F.when(ok, J.json_integer(F.col("j.id")))
-    text = F.when(ok, J.json_string(F.col("j.text")))
-    return barrier(
-        staged,
-        *[F.col(c) for c in lines.columns],
-        (sid.isNotNull() & text.isNotNull()).alias("is_status"),
-        sid.alias("id"),
-        text.alias("text"),
-        F.when(ok, J.path_string(F.col("j.user"), "$.screen_name")).alias("screen_name"),
+    keep = [F.col(c) for c in lines.columns]
+    checked = barrier(staged, *keep, F.col("j"), J.is_one_object(F.col("value"), F.col("j")).alias("ok"))
+    fields = barrier(
+        checked,
+        *keep,
+        F.when(F.col("ok"), J.json_integer(F.col("j.id"))).alias("id"),
+        F.when(F.col("ok"), J.json_string(F.col("j.text"))).alias("text"),
+        F.when(F.col("ok"), J.path_string(F.col("j.user"), "$.screen_name")).alias("screen_name"),
+    )
+    return fields.select(
+        *keep,
+        (F.col("id").isNotNull() & F.col("text").isNotNull()).alias("is_status"),
+        "id",
+        "text",
+        "screen_name",
     )
 
 
@@ -59,12 +66,19 @@ def status_filter(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where(F.col("is_status"))
 
 
-def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int, list[str]]]:
-    """(term_id, distinct words) for every term, after a size check."""
+def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS):
+    """(term_id, distinct words) for every term, inlined after a size check.
+
+    A term list longer than ``max_terms`` is not collected: it comes back as
+    a table of (term_id, word, n_words), and matching joins against it.
+    """
     n = terms.count()
+    words = F.array_distinct(unicode_words(F.col("term")))
     if n > max_terms:
-        raise ValueError(f"{n} tracked terms exceed the inline limit of {max_terms}")
-    rows = terms.select("term_id", F.array_distinct(unicode_words(F.col("term"))).alias("w")).collect()
+        return terms.select(
+            "term_id", F.explode(words).alias("word"), F.size(words).alias("n_words")
+        )
+    rows = terms.select("term_id", words.alias("w")).collect()
     return sorted((r["term_id"], list(r["w"])) for r in rows)
 
 
@@ -91,6 +105,8 @@ def _matched_terms_from_words(words: Column, terms) -> Column:
 
 def with_matches(df: DataFrame, terms, text_col: str = "text") -> DataFrame:
     """Add ``matched_terms`` computed once per row behind a barrier."""
+    if isinstance(terms, DataFrame):
+        return _with_matches_joined(df, terms, text_col)
     words = df.select(
         *[F.col(c) for c in df.columns],
         F.array_distinct(unicode_words(F.col(text_col))).alias("_words"),
@@ -102,6 +118,27 @@ def with_matches(df: DataFrame, terms, text_col: str = "text") -> DataFrame:
     )
 
 
+def _with_matches_joined(df: DataFrame, term_words: DataFrame, text_col: str) -> DataFrame:
+    """Matching against a term table too large to inline: each row's distinct
+    words join the term words, and a term matches when all of its words
+    were found.  Groups are per row and per (row, term), bounded by the
+    length of one text."""
+    keyed = df.select("*", F.monotonically_increasing_id().alias("_rk"))
+    words = keyed.select("_rk", F.explode(F.array_distinct(unicode_words(F.col(text_col)))).alias("word"))
+    found = (
+        words.join(term_words, "word")
+        .groupBy("_rk", "term_id", "n_words")
+        .agg(F.count(F.lit(1)).alias("found"))
+        .where(F.col("found") == F.col("n_words"))
+        .groupBy("_rk")
+        .agg(F.array_sort(F.collect_set("term_id")).alias("matched_terms"))
+    )
+    return keyed.join(found, "_rk", "left").select(
+        *[F.col(c) for c in df.columns],
+        F.coalesce(F.col("matched_terms"), F.array().cast("array<bigint>")).alias("matched_terms"),
+    )
+
+
 def keyword_track(statuses: DataFrame, terms) -> DataFrame:
     return (
         with_matches(statuses, terms)

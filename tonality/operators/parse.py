@@ -73,7 +73,17 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
         J.decode_utf8(F.col("value")).alias("payload"),
     ).select(*coords, "value", "payload", J.parse_object(F.col("payload"), fields).alias("j"))
 
-    ok = J.is_one_object(F.col("payload"), F.col("j"))
+    # The validity check runs once, in its own barrier, and every field
+    # below refers to its result instead of repeating it.
+    checked = barrier(
+        staged,
+        *[F.col(c) for c in coords],
+        F.col("value"),
+        F.col("payload"),
+        F.col("j"),
+        J.is_one_object(F.col("payload"), F.col("j")).alias("parsed"),
+    )
+    ok = F.col("parsed")
     j = F.col("j")
 
     def when_ok(c: Column) -> Column:
@@ -86,7 +96,7 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
         *[F.col(c) for c in coords],
         F.col("value"),
         F.col("payload"),
-        ok.alias("parsed"),
+        ok,
         when_ok(J.json_integer(j["id"])).alias("id"),
         when_ok(J.json_string(j["lang"])).alias("lang"),
         when_ok(J.json_text(j["text"])).alias("text"),
@@ -111,7 +121,7 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
         "deleted_id": lambda: J.path_integer(j["delete"], "$.status.id"),
     }
     out += [when_ok(builders[c]()).alias(c) for c in wanted]
-    return barrier(staged, *out)
+    return barrier(checked, *out)
 
 
 def json_extract(parsed: DataFrame) -> DataFrame:
