@@ -23,7 +23,7 @@ from tonality.operators import similarity as SIM
 from tonality.operators import store as ST
 from tonality.plans import analyzer as A
 from tonality.plans import collector as C
-from tonality.operators.latest import latest_per_key
+from tonality.operators.latest import MESSAGE_ORDER, latest_per_key
 from tonality.plans.keyed_table import KeyedTable
 from tonality.session import ensure_checkpoint_dir, new_work_dir
 from tonality.sources import bus as B
@@ -50,14 +50,21 @@ def _scored(spark, tables_dir, detail=False) -> DataFrame:
     return S.score(P.accepted(_parsed(spark, tables_dir, detail)), lex)
 
 
-def keyed_rows(spark: SparkSession, tables_dir: str, detail=False) -> DataFrame:
+def keyed_rows(spark: SparkSession, tables_dir: str, detail=False, columns=None) -> DataFrame:
     """One row per accepted id: the scored result of its latest message,
-    plus (with ``detail``) the parsed fields of that message."""
+    plus (with ``detail``) the parsed fields of that message.
+
+    ``columns`` limits the carried columns to those a report needs, so the
+    latest-row aggregation shuffles only them.
+    """
     ensure_checkpoint_dir(spark)
     scored = _scored(spark, tables_dir, detail)
     # The raw payload is not needed downstream; leaving it out keeps the
     # shuffle of the latest-row aggregation to the scored columns.
     keep = [c for c in scored.columns if c not in RAW_COLUMNS]
+    if columns is not None:
+        wanted = set(columns) | {"id", *MESSAGE_ORDER} | set(P._detail_columns(detail))
+        keep = [c for c in keep if c in wanted]
     return latest_per_key(scored.select(*keep), "id")
 
 
@@ -308,7 +315,7 @@ def _all_parsed_detail(spark, tables_dir, detail=True) -> DataFrame:
 
 
 def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sentiment_by_hour(keyed_rows(spark, tables_dir, detail={"created_at"}))
+    return R.sentiment_by_hour(keyed_rows(spark, tables_dir, {"created_at"}, ["sentiment"]))
 
 
 def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,42 +323,42 @@ def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.author_sentiment(keyed_rows(spark, tables_dir, detail={"screen_name"}))
+    return R.author_sentiment(keyed_rows(spark, tables_dir, {"screen_name"}, ["sentiment"]))
 
 
 def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return R.term_sentiment(keyed_rows(spark, tables_dir), _terms_df(spark, tables_dir), terms)
+    return R.term_sentiment(keyed_rows(spark, tables_dir, columns=["text", "sentiment"]), _terms_df(spark, tables_dir), terms)
 
 
 def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return R.sentiment_drift(keyed_rows(spark, tables_dir, detail={"created_at"}), terms)
+    return R.sentiment_drift(keyed_rows(spark, tables_dir, {"created_at"}, ["text", "sentiment"]), terms)
 
 
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     lex = lexicons(spark, tables_dir)
-    return R.lexicon_word_hits(keyed_rows(spark, tables_dir), lex)
+    return R.lexicon_word_hits(keyed_rows(spark, tables_dir, columns=["tokens"]), lex)
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_keywords(keyed_rows(spark, tables_dir))
+    return R.top_keywords(keyed_rows(spark, tables_dir, columns=["tokens"]))
 
 
 def heavy_keywords_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.heavy_keywords(keyed_rows(spark, tables_dir))
+    return R.heavy_keywords(keyed_rows(spark, tables_dir, columns=["tokens"]))
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.hashtag_sentiment(keyed_rows(spark, tables_dir, detail={"hashtags"}))
+    return R.hashtag_sentiment(keyed_rows(spark, tables_dir, {"hashtags"}, ["sentiment"]))
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.mention_sentiment(keyed_rows(spark, tables_dir, detail={"mentions", "user_id"}))
+    return R.mention_sentiment(keyed_rows(spark, tables_dir, {"mentions", "user_id"}, ["sentiment"]))
 
 
 def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.repost_amplification(keyed_rows(spark, tables_dir, detail={"retweeted_id"}))
+    return R.repost_amplification(keyed_rows(spark, tables_dir, {"retweeted_id"}, ["sentiment"]))
 
 
 def latest_status_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,7 +417,7 @@ def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.lexicon_vs_labels(keyed_rows(spark, tables_dir), L.label_consolidation(_annotations(spark, tables_dir)))
+    return L.lexicon_vs_labels(keyed_rows(spark, tables_dir, columns=["sentiment"]), L.label_consolidation(_annotations(spark, tables_dir)))
 
 
 # ------------------------------------------------------------- lexicon
