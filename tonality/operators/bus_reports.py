@@ -28,9 +28,20 @@ def utc_hour(ts) -> F.Column:
 
 
 def delivery_duplicates(records: DataFrame) -> DataFrame:
-    """Payloads delivered at least twice, with count, topics and time span."""
+    """Payloads delivered at least twice, with count, topics and time span.
+
+    Two passes keep the shuffle small: first only a 32-byte digest of each
+    payload is counted, then only the messages whose digest repeats are
+    grouped by their exact bytes (a digest collision merely adds a candidate;
+    the final grouping is on the bytes themselves).
+    """
+    digested = records.select("value", "topic", "timestamp", F.sha2(F.col("value"), 256).alias("digest"))
+    repeated = (
+        digested.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("digest")
+    )
     grouped = (
-        records.groupBy("value")
+        digested.join(repeated, "digest", "left_semi")
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.array_sort(F.collect_set("topic")).alias("topics"),

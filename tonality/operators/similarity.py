@@ -4,9 +4,10 @@ Posts are compared by the Jaccard index of their shingle sets (consecutive
 word triples of the normalized text, or the word set for posts under three
 words).  The job never forms all pairs inside a group:
 
-1. Posts with identical shingle sets are grouped by the set itself and
-   linked to the group's smallest id (a star), through a grouped minimum and
-   a join, so a bot that posts the same text many times costs linear work.
+1. Posts with identical shingle sets are grouped by a SHA-256 digest of the
+   set and linked to the group's smallest id (a star), through a grouped
+   minimum and a join, so a bot that posts the same text many times costs
+   linear work and only digests are shuffled.
 2. Each distinct set gets a MinHash signature of ``bands * rows`` values
    (``xxhash64`` with the function index as a second argument).  Sets that
    agree on all rows of some band share a bucket; every member of a bucket
@@ -75,10 +76,15 @@ def near_duplicates(
     spark = keyed.sparkSession
     ensure_checkpoint_dir(spark)
     posts = keyed.select("id", shingle_set(F.col("clean_text")).alias("s")).where(F.size("s") > 0)
+    # A 256-bit digest of the sorted set stands for the set in the shuffle.
+    posts = posts.select("id", "s", F.sha2(F.array_join("s", "\u0001"), 256).alias("digest"))
 
     # 1. identical sets: star to the smallest id of each set
-    reps = posts.groupBy("s").agg(F.min("id").alias("rep"))
-    members = posts.join(reps, "s").select("id", "rep").checkpoint()
+    firsts = posts.groupBy("digest").agg(F.min("id").alias("rep"))
+    members = posts.select("id", "digest").join(firsts, "digest").select("id", "rep").checkpoint()
+    reps = posts.join(firsts.withColumnRenamed("rep", "id"), ["digest", "id"], "left_semi").select(
+        F.col("id").alias("rep"), "s"
+    )
 
     # 2. MinHash bands over distinct sets
     k = bands * rows
