@@ -62,6 +62,8 @@ CASES = {
     "term_sentiment": sql.TERM_SENTIMENT,
     "sentiment_drift": sql.SENTIMENT_DRIFT,
     "cell_export": sql.CELL_EXPORT,
+    "rejection_summary": sql.REJECTION_SUMMARY,
+    "lexicon_coverage": sql.LEXICON_COVERAGE,
 }
 
 STREAM_CASES = {

@@ -108,6 +108,11 @@ def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected analyzer messages per day, topic and reason."""
+    return P.rejection_summary(_parsed(spark, tables_dir))
+
+
 # ------------------------------------------------------------- scoring
 
 
@@ -341,6 +346,11 @@ def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.lexicon_word_hits(keyed_rows(spark, tables_dir, columns=["tokens"]), lex)
 
 
+def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of posts the word lists do not touch at all."""
+    return R.lexicon_coverage(keyed_rows(spark, tables_dir, columns=["positive_hits", "negative_hits"]))
+
+
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_keywords(keyed_rows(spark, tables_dir, columns=["tokens"]))
 

@@ -166,3 +166,15 @@ def rejected_payloads(parsed: DataFrame, lang: str = "en") -> DataFrame:
 def drop_malformed(parsed: DataFrame) -> DataFrame:
     """Payloads that are not exactly one JSON object."""
     return parsed.where(~F.col("parsed")).select("topic", "partition", "offset", "payload")
+
+
+def rejection_summary(parsed: DataFrame, lang: str = "en") -> DataFrame:
+    """Rejected messages per UTC day of arrival, topic and reason, with the
+    number of distinct payloads among them."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / F.lit(86400)).cast("int"))
+    return (
+        parsed.select("topic", "timestamp", F.sha2(F.col("value"), 256).alias("digest"), rejection_reason(lang).alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy(day.alias("day"), "topic", "reason")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("digest").alias("distinct_payloads"))
+    )

@@ -630,3 +630,21 @@ cells AS (
   FROM keyed, (VALUES ('tweet_text'), ('tweet_keywords'), ('positive_score'), ('negative_score'), ('sentiment')) q(qualifier)
 )
 SELECT * FROM cells"""
+
+REJECTION_SUMMARY = _ANALYZER + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, topic,
+  CASE WHEN NOT parsed THEN 'not_json'
+       WHEN has_notice THEN 'notice'
+       WHEN lang IS DISTINCT FROM 'en' THEN 'not_english'
+       WHEN id IS NULL THEN 'bad_id'
+       ELSE 'bad_text' END AS reason,
+  count(*) AS messages, count(DISTINCT value) AS distinct_payloads
+FROM parsed
+WHERE NOT coalesce(parsed AND lang = 'en' AND id IS NOT NULL AND text IS NOT NULL, false)
+GROUP BY ALL"""
+
+LEXICON_COVERAGE = _ANALYZER_SCORED + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS posts,
+       count(*) FILTER (WHERE positive_hits + negative_hits = 0) AS no_hit_posts,
+       (count(*) FILTER (WHERE positive_hits + negative_hits = 0))::DOUBLE / count(*) AS no_hit_share
+FROM keyed GROUP BY ALL"""
