@@ -64,6 +64,8 @@ CASES = {
     "cell_export": sql.CELL_EXPORT,
     "rejection_summary": sql.REJECTION_SUMMARY,
     "lexicon_coverage": sql.LEXICON_COVERAGE,
+    "rescore_backfill": sql.RESCORE_BACKFILL,
+    "result_store_merge": sql.RESULT_STORE_MERGE,
 }
 
 STREAM_CASES = {

@@ -473,8 +473,8 @@ SELECT p.payload,
        p.deliveries, p.topics, p.first_timestamp, p.last_timestamp
 FROM p"""
 
-STORE_READ_LATEST = """
-WITH tweet AS (
+_STORE_CTES = """
+tweet AS (
   SELECT * FROM result_cells
   WHERE family = 'tweet'
     AND qualifier IN ('tweet_text', 'tweet_keywords', 'positive_score', 'negative_score', 'sentiment')
@@ -482,7 +482,7 @@ WITH tweet AS (
 win AS (
   SELECT row_key, qualifier, arg_max(value, (ts, value)) AS value FROM tweet GROUP BY row_key, qualifier
 ),
-rows AS (
+cellrows AS (
   SELECT row_key,
     max(value) FILTER (WHERE qualifier = 'tweet_text') AS t,
     max(value) FILTER (WHERE qualifier = 'tweet_keywords') AS k,
@@ -491,15 +491,39 @@ rows AS (
     max(value) FILTER (WHERE qualifier = 'sentiment') AS s
   FROM win GROUP BY row_key
 ),
-last AS (SELECT row_key, max(ts) AS last_write FROM tweet GROUP BY row_key)
-SELECT r.row_key,
-  CASE WHEN octet_length(r.row_key) = 8
-       THEN ('x' || hex(r.row_key))::BIT::BIGINT END AS id,
-  decode(r.t) AS text, decode(r.k) AS keywords,
-  CASE WHEN octet_length(r.ps) = 4 THEN ('x' || hex(r.ps))::BIT::INTEGER::BIT::FLOAT END AS positive_score,
-  CASE WHEN octet_length(r.ns) = 4 THEN ('x' || hex(r.ns))::BIT::INTEGER::BIT::FLOAT END AS negative_score,
-  decode(r.s) AS sentiment, l.last_write
-FROM rows r JOIN last l USING (row_key)"""
+lastwrite AS (SELECT row_key, max(ts) AS last_write FROM tweet GROUP BY row_key),
+stored AS (
+  SELECT r.row_key,
+    CASE WHEN octet_length(r.row_key) = 8 THEN ('x' || hex(r.row_key))::BIT::BIGINT END AS id,
+    decode(r.t) AS text, decode(r.k) AS keywords,
+    CASE WHEN octet_length(r.ps) = 4 THEN ('x' || hex(r.ps))::BIT::FLOAT END AS positive_score,
+    CASE WHEN octet_length(r.ns) = 4 THEN ('x' || hex(r.ns))::BIT::FLOAT END AS negative_score,
+    decode(r.s) AS sentiment, l.last_write
+  FROM cellrows r JOIN lastwrite l USING (row_key)
+)"""
+
+STORE_READ_LATEST = "WITH " + _STORE_CTES + """
+SELECT row_key, id, text, keywords, positive_score, negative_score, sentiment, last_write FROM stored"""
+
+RESCORE_BACKFILL = "WITH " + _STORE_CTES + """,
+accepted AS (
+  SELECT row_key, id, text, keywords AS old_keywords, positive_score AS old_pos,
+         negative_score AS old_neg, sentiment AS old_sentiment,
+         NULL::TIMESTAMP AS "timestamp", NULL::VARCHAR AS topic, NULL::INTEGER AS "partition",
+         NULL::BIGINT AS "offset"
+  FROM stored WHERE text IS NOT NULL
+),""" + _SCORING_CTES + """
+SELECT row_key, id, old_sentiment, sentiment AS new_sentiment, keywords AS new_keywords,
+       positive_score AS new_positive_score, negative_score AS new_negative_score
+FROM result
+WHERE NOT (
+  coalesce(old_keywords = keywords, false)
+  AND coalesce((isnan(old_pos) AND positive_score IS NULL)
+               OR (old_pos IS NOT NULL AND positive_score IS NOT NULL AND old_pos = positive_score), false)
+  AND coalesce((isnan(old_neg) AND negative_score IS NULL)
+               OR (old_neg IS NOT NULL AND negative_score IS NOT NULL AND old_neg = negative_score), false)
+  AND coalesce(old_sentiment = sentiment, false))"""
+
 
 # Collector: distinct feed lines, statuses (integer id, string text), and
 # tracked-term matches on Unicode letter-and-digit words.
@@ -648,3 +672,15 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS posts,
        count(*) FILTER (WHERE positive_hits + negative_hits = 0) AS no_hit_posts,
        (count(*) FILTER (WHERE positive_hits + negative_hits = 0))::DOUBLE / count(*) AS no_hit_share
 FROM keyed GROUP BY ALL"""
+
+RESULT_STORE_MERGE = _ANALYZER_SCORED + "," + _STORE_CTES + """,
+fresh AS (SELECT unhex(lpad(hex(id), 16, '0')) AS row_key, * FROM keyed)
+SELECT coalesce(n.row_key, o.row_key) AS row_key,
+       CASE WHEN n.id IS NOT NULL THEN n.id ELSE o.id END AS id,
+       CASE WHEN n.id IS NOT NULL THEN n.text ELSE o.text END AS text,
+       CASE WHEN n.id IS NOT NULL THEN n.keywords ELSE o.keywords END AS keywords,
+       CASE WHEN n.id IS NOT NULL THEN n.positive_score ELSE o.positive_score END AS positive_score,
+       CASE WHEN n.id IS NOT NULL THEN n.negative_score ELSE o.negative_score END AS negative_score,
+       CASE WHEN n.id IS NOT NULL THEN n.sentiment ELSE o.sentiment END AS sentiment,
+       CASE WHEN n.id IS NOT NULL THEN 'new' ELSE 'stored' END AS origin
+FROM stored o FULL OUTER JOIN fresh n ON o.row_key = n.row_key"""
