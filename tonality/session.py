@@ -8,6 +8,7 @@ gets a fresh temporary folder, set as its checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -15,17 +16,20 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = None
+    try:
+        root = spark.conf.get("spark.checkpoint.dir")
+    except Exception:
+        root = None
+    sc = None
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not root and sc is not None:
+        root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder every executor can reach"
             )
@@ -34,9 +38,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -58,13 +65,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    try:
+        fs, p = _fs(spark, path)
+    except Exception:
+        return os.path.exists(_local(path))
     return bool(fs.exists(p))
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+    try:
+        fs, p = _fs(spark, path)
+    except Exception:
+        local = _local(path)
+        if not os.path.isdir(local):
+            return []
+        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n)))
     if not fs.exists(p):
         return []
     return sorted(
@@ -73,7 +93,10 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    try:
+        fs, p = _fs(spark, path)
+    except Exception:
+        return os.path.isfile(_local(path))
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 

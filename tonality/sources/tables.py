@@ -29,8 +29,12 @@ def with_min_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
     redistributed, so that text work does not run in a single task.
     """
     spark = df.sparkSession
-    want = minimum or spark.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
+    try:
+        want = minimum or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
     if have >= want:
         return df
     return df.repartition(want)
