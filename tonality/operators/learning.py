@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonality.operators.parse import barrier
 from tonality.session import ensure_checkpoint_dir
 from tonality.sources.lexicon import Lexicons
 
@@ -153,8 +154,9 @@ def cooccurrence_edges(keyed: DataFrame, window: int = 2) -> DataFrame:
     """Weighted undirected edges between words at most ``window`` tokens
     apart in a post.  Pairs come from array slices per row, so a long post
     yields O(length * window) pairs, never all pairs of its words."""
-    toks = keyed.select(
-        F.filter(F.regexp_extract_all("keywords", F.lit("[a-z]+"), 0), lambda t: F.length(t) > 1).alias("t")
+    toks = barrier(
+        keyed,
+        F.filter(F.regexp_extract_all("keywords", F.lit("[a-z]+"), 0), lambda t: F.length(t) > 1).alias("t"),
     )
     parts = []
     for k in range(1, window + 1):

@@ -14,8 +14,8 @@ words).  The job never forms all pairs inside a group:
    is linked to the bucket's smallest and largest member only.
 3. Candidate links are verified with the exact Jaccard index and kept at
    ``threshold`` or above.
-4. Connected components are found by iterated min-label propagation, each
-   round checkpointed, until no label changes.
+4. Connected components are found by min-label propagation with pointer
+   jumping, each round checkpointed, until no label changes.
 
 The cluster id is the smallest post id of the component.
 """
@@ -25,11 +25,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonality.operators.parse import barrier
 from tonality.session import ensure_checkpoint_dir
 
 
-def shingle_set(clean_text: Column) -> Column:
-    words = F.regexp_extract_all(clean_text, F.lit("[a-zA-Z]+"), 0)
+def words_of(clean_text: Column) -> Column:
+    return F.regexp_extract_all(clean_text, F.lit("[a-zA-Z]+"), 0)
+
+
+def shingle_set(words: Column) -> Column:
+    """Sorted distinct word triples of a words column, or the words when
+    there are fewer than three.  ``words`` must be a column reference: the
+    lambda reads it once per triple."""
     n = F.size(words)
     triples = F.transform(
         F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
@@ -44,7 +51,12 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component."""
+    """(node, label) with label the smallest node of its component.
+
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to the label of that label (pointer jumping), so
+    long chains shrink by half per round instead of by one edge.
+    """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
@@ -54,12 +66,21 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
             .groupBy("a")
             .agg(F.min("lb").alias("offer"))
         )
-        nxt = (
-            labels.join(offered, labels["node"] == offered["a"], "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
+        stepped = labels.join(offered, labels["node"] == offered["a"], "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        jumped = stepped.alias("s").join(
+            stepped.select(F.col("node").alias("target"), F.col("label").alias("far")),
+            F.col("s.label") == F.col("target"),
+            "left",
+        ).select("node", F.least("label", F.coalesce("far", "label")).alias("label"))
+        nxt = jumped.checkpoint()
+        changed = (
+            nxt.join(labels.withColumnRenamed("label", "old"), "node")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
         )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
         labels = nxt
         if changed == 0:
             break
@@ -75,7 +96,8 @@ def near_duplicates(
     """(id, cluster_id) for every post in a cluster of two or more."""
     spark = keyed.sparkSession
     ensure_checkpoint_dir(spark)
-    posts = keyed.select("id", shingle_set(F.col("clean_text")).alias("s")).where(F.size("s") > 0)
+    words = barrier(keyed, F.col("id"), words_of(F.col("clean_text")).alias("words"))
+    posts = words.select("id", shingle_set(F.col("words")).alias("s")).where(F.size("s") > 0)
     # A 256-bit digest of the sorted set stands for the set in the shuffle.
     posts = posts.select("id", "s", F.sha2(F.array_join("s", "\u0001"), 256).alias("digest"))
 
@@ -92,7 +114,7 @@ def near_duplicates(
         F.sequence(F.lit(0), F.lit(k - 1)),
         lambda i: F.array_min(F.transform(F.col("s"), lambda x: F.xxhash64(x, i))),
     )
-    signed = reps.select("rep", "s", sig.alias("sig"))
+    signed = barrier(reps, F.col("rep"), F.col("s"), sig.alias("sig"))
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
