@@ -27,7 +27,7 @@ from tonality.operators.latest import MESSAGE_ORDER, latest_per_key
 from tonality.plans.keyed_table import KeyedTable
 from tonality.session import ensure_checkpoint_dir, new_work_dir
 from tonality.sources import bus as B
-from tonality.sources.lexicon import Lexicons, lexicon_load as _lexicon_load
+from tonality.sources.lexicon import Lexicons, require_lists, lexicon_load as _lexicon_load
 from tonality.sources.tables import read_table, with_min_partitions
 
 # ---------------------------------------------------------------- inputs
@@ -117,7 +117,10 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lexicon_load(read_table(spark, tables_dir, "lexicon_lines"))
+    """The word lists as exact entries; fails when a list has no line."""
+    lines = read_table(spark, tables_dir, "lexicon_lines")
+    require_lists(lines)
+    return _lexicon_load(lines)
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,9 +188,13 @@ def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.result_preview(_scored(spark, tables_dir))
 
 
-def sink_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the sinks receive with the default flags (print on, persist off)."""
-    return A.sink_rows(_scored(spark, tables_dir))
+def sink_fanout(
+    spark: SparkSession, tables_dir: str, print_results: bool = True, persist: bool = False
+) -> DataFrame:
+    """What each enabled sink receives (defaults: print on, persist off).
+    With neither flag set it fails before reading anything."""
+    A.check_sinks(print_results, persist)
+    return A.sink_rows(_scored(spark, tables_dir), print_results, persist)
 
 
 # ----------------------------------------------------------- collector
