@@ -204,12 +204,12 @@ def _feed(spark, tables_dir) -> DataFrame:
     return with_min_partitions(read_table(spark, tables_dir, "feed_lines"))
 
 
-def _terms_df(spark, tables_dir) -> DataFrame:
+def terms_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "track_terms")
 
 
 def tracked_terms(spark: SparkSession, tables_dir: str):
-    return I.load_terms(_terms_df(spark, tables_dir))
+    return I.load_terms(terms_table(spark, tables_dir))
 
 
 def _statuses(spark, tables_dir) -> DataFrame:
@@ -231,7 +231,7 @@ def keyword_track(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return I.term_match_counts(_statuses(spark, tables_dir), _terms_df(spark, tables_dir), terms)
+    return I.term_match_counts(_statuses(spark, tables_dir), terms_table(spark, tables_dir), terms)
 
 
 def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,7 +340,7 @@ def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
-    return R.term_sentiment(keyed_rows(spark, tables_dir, columns=["text", "sentiment"]), _terms_df(spark, tables_dir), terms)
+    return R.term_sentiment(keyed_rows(spark, tables_dir, columns=["text", "sentiment"]), terms_table(spark, tables_dir), terms)
 
 
 def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
