@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonality.operators import ingest as I
+from tonality.plans.collector import raw_publish
 from tonality.session import stream_path
 
 FEED_LINES_SCHEMA = "file_name string, line_no int, received_at timestamp, value string"
@@ -52,8 +53,15 @@ def start_ingest(
     interval_seconds: float = 2,
     available_now: bool = False,
     preview: bool = False,
+    brokers: str | None = None,
+    acks: str = "1",
 ) -> StreamingQuery:
-    """Publish matching statuses of newly landed lines to the bus folder."""
+    """Publish matching statuses of newly landed lines.
+
+    With ``brokers`` each micro-batch goes to Kafka with the chosen
+    acknowledgement level; otherwise to ``out_path``, partitioned by batch id
+    so a re-run batch replaces its own records.
+    """
     unique = lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
         list(I.LINE_KEY)
     )
@@ -63,6 +71,9 @@ def start_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         if preview:
             I.feed_preview(batch).show(20, truncate=120)
+        if brokers:
+            raw_publish(batch, topic, brokers=brokers, acks=acks)
+            return
         (
             I.publish_records(batch, topic)
             .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
