@@ -7,9 +7,9 @@
 * ``word_polarity``: a polarity weight per word from consensus labels, the
   log-odds ratio with an informative Dirichlet prior (Monroe, Colaresi and
   Quinn, 2008), with a proposed list for strong words not yet listed.
-* ``lexicon_expansion``: label propagation from the seed entries over a word
-  co-occurrence graph built from neighbouring tokens, iterated until the
-  scores settle.  Each round is checkpointed to the session's checkpoint
+* ``lexicon_expansion``: random walks with restart from the positive and
+  the negative seed entries over a word co-occurrence graph built from
+  neighbouring tokens, iterated until the masses settle.  Each round is checkpointed to the session's checkpoint
   folder, so lineage stays short and a lost executor costs one round.
 """
 
@@ -174,50 +174,82 @@ def cooccurrence_edges(keyed: DataFrame, window: int = 2) -> DataFrame:
 
 
 def lexicon_expansion(
-    keyed: DataFrame, lex: Lexicons, max_rounds: int = 20, tolerance: float = 1e-3, cut: float = 0.3, min_degree: float = 3.0
+    keyed: DataFrame,
+    lex: Lexicons,
+    max_rounds: int = 40,
+    tolerance: float = 1e-5,
+    restart: float = 0.3,
+    cut: float = 0.5,
+    min_degree: float = 3.0,
 ) -> DataFrame:
-    """Propagate polarity from seed entries over the co-occurrence graph.
-
-    Seeds keep +1 (positive) or -1 (negative); every other word takes the
-    weighted mean of its neighbours' scores each round, until no score moves
-    by more than ``tolerance``.  Returns word, score, degree, seed, rounds and
-    a proposed list for non-seed words whose score passes ``cut``.
+    """Spread polarity from the seed entries over the co-occurrence graph.
+
+    Two random walks with restart run side by side, one restarting at the
+    positive seeds and one at the negative seeds, each seed set carrying a
+    total mass of one so that a longer list does not outweigh a shorter one.
+    A word's score is (positive - negative) / (positive + negative) of the
+    settled masses.  Rounds stop when no mass moves by more than
+    ``tolerance``.  Returns word, score, degree, seed, rounds and a proposed
+    list for non-seed words with at least ``min_degree`` co-occurrences and
+    ``|score| >= cut``; collapsed links (words starting with ``http``) are
+    never proposed.
     """
     spark = keyed.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = cooccurrence_edges(keyed).checkpoint()
-    degree = lex.flags(edges.groupBy("src").agg(F.sum("w").alias("degree")), "src")
-    seed = (
-        F.when(F.col("in_positive") & ~F.col("in_negative"), F.lit(1.0))
-        .when(F.col("in_negative") & ~F.col("in_positive"), F.lit(-1.0))
+    edges = cooccurrence_edges(keyed)
+    degree = edges.groupBy("src").agg(F.sum("w").alias("degree"))
+    flows = (
+        edges.join(degree, "src").select("src", "dst", (F.col("w") / F.col("degree")).alias("share")).checkpoint()
+    )
+    flagged = lex.flags(degree, "src")
+    nodes = flagged.select(
+        F.col("src").alias("word"),
+        "degree",
+        (F.col("in_positive") & ~F.col("in_negative")).alias("seed_pos"),
+        (F.col("in_negative") & ~F.col("in_positive")).alias("seed_neg"),
     )
-    nodes = degree.select(F.col("src").alias("word"), "degree", seed.alias("seed")).checkpoint()
-    scores = nodes.select("word", F.coalesce("seed", F.lit(0.0)).alias("score")).checkpoint()
+    counts = nodes.agg(
+        F.sum(F.col("seed_pos").cast("int")).alias("np"), F.sum(F.col("seed_neg").cast("int")).alias("nn")
+    ).first()
+    n_pos, n_neg = max(counts["np"] or 0, 1), max(counts["nn"] or 0, 1)
+    base = nodes.select(
+        "word",
+        "degree",
+        (F.col("seed_pos") | F.col("seed_neg")).alias("seed"),
+        F.when(F.col("seed_pos"), F.lit(1.0 / n_pos)).otherwise(F.lit(0.0)).alias("rp"),
+        F.when(F.col("seed_neg"), F.lit(1.0 / n_neg)).otherwise(F.lit(0.0)).alias("rn"),
+    ).checkpoint()
+    mass = base.select("word", F.col("rp").alias("p"), F.col("rn").alias("n")).checkpoint()
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        pulled = (
-            edges.join(scores.withColumnRenamed("word", "dst"), "dst")
-            .groupBy("src")
-            .agg((F.sum(F.col("w") * F.col("score")) / F.sum("w")).alias("pulled"))
+        spread = (
+            flows.join(mass.withColumnRenamed("word", "src"), "src")
+            .groupBy(F.col("dst").alias("word"))
+            .agg(F.sum(F.col("share") * F.col("p")).alias("sp"), F.sum(F.col("share") * F.col("n")).alias("sn"))
         )
         nxt = (
-            nodes.join(pulled, nodes["word"] == pulled["src"], "left")
-            .select("word", F.coalesce("seed", "pulled", F.lit(0.0)).alias("score"))
+            base.join(spread, "word", "left")
+            .select(
+                "word",
+                (F.lit(restart) * F.col("rp") + F.lit(1 - restart) * F.coalesce("sp", F.lit(0.0))).alias("p"),
+                (F.lit(restart) * F.col("rn") + F.lit(1 - restart) * F.coalesce("sn", F.lit(0.0))).alias("n"),
+            )
             .checkpoint()
         )
         moved = (
-            nxt.join(scores.withColumnRenamed("score", "old"), "word")
-            .agg(F.max(F.abs(F.col("score") - F.col("old"))))
+            nxt.join(mass.withColumnRenamed("p", "op").withColumnRenamed("n", "on"), "word")
+            .agg(F.max(F.greatest(F.abs(F.col("p") - F.col("op")), F.abs(F.col("n") - F.col("on")))))
             .first()[0]
         )
-        scores = nxt
+        mass = nxt
         if moved is None or moved < tolerance:
             break
+    total = F.col("p") + F.col("n")
+    score = F.when(total > 0, (F.col("p") - F.col("n")) / total).otherwise(F.lit(0.0))
+    scored = base.join(mass, "word").select("word", "degree", "seed", score.alias("score"))
+    eligible = ~F.col("seed") & (F.col("degree") >= min_degree) & ~F.col("word").startswith("http")
     proposed = (
-        F.when(F.col("seed").isNotNull() | (F.col("degree") < min_degree), F.lit(None).cast("string"))
-        .when(F.col("score") >= cut, F.lit("positive"))
-        .when(F.col("score") <= -cut, F.lit("negative"))
-    )
-    return nodes.join(scores, "word").select(
-        "word", "score", "degree", F.col("seed").isNotNull().alias("seed"), F.lit(rounds).alias("rounds"), proposed.alias("proposed")
+        F.when(eligible & (F.col("score") >= cut), F.lit("positive"))
+        .when(eligible & (F.col("score") <= -cut), F.lit("negative"))
     )
+    return scored.select("word", "score", "degree", "seed", F.lit(rounds).alias("rounds"), proposed.alias("proposed"))
