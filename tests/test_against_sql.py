@@ -1,4 +1,4 @@
-"""Each job on Spark against its reference SQL on DuckDB, at sf0.01."""
+"""Each job on Spark against its check SQL on DuckDB, at sf0.01."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Check SQL (DuckDB dialect) stating what several jobs return.
 
 These are independent statements of the same rules, written set-wise over
 the input tables registered as views under their names.  The test-suite runs
