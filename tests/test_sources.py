@@ -1,6 +1,5 @@
 """Bus source options and topic selection."""
 
-from pyspark.sql import functions as F
 
 from tonality.plans.collector import kafka_writer_options
 from tonality.sources.bus import kafka_options, parse_topics, topic_source
