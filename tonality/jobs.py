@@ -254,8 +254,12 @@ def raw_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview lines of the passing statuses, written to a text log folder
+    and returned."""
     terms = tracked_terms(spark, tables_dir)
-    return I.feed_preview(I.passing_lines(_feed(spark, tables_dir), terms))
+    out = new_work_dir(spark, "preview")
+    I.feed_preview(I.passing_lines(_feed(spark, tables_dir), terms)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # --------------------------------------------------------------- store
@@ -277,7 +281,11 @@ def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.cell_export(keyed_rows(spark, tables_dir))
+    """Keyed results as store cells, written to the store folder in one bulk
+    write, and returned as written."""
+    out = new_work_dir(spark, "cells")
+    ST.cell_export(keyed_rows(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def result_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

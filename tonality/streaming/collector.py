@@ -55,12 +55,14 @@ def start_ingest(
     preview: bool = False,
     brokers: str | None = None,
     acks: str = "1",
+    preview_path: str | None = None,
 ) -> StreamingQuery:
     """Publish matching statuses of newly landed lines.
 
     With ``brokers`` each micro-batch goes to Kafka with the chosen
     acknowledgement level; otherwise to ``out_path``, partitioned by batch id
-    so a re-run batch replaces its own records.
+    so a re-run batch replaces its own records.  Preview lines go to the
+    console (``preview``) and/or a log folder (``preview_path``).
     """
     unique = lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
         list(I.LINE_KEY)
@@ -71,6 +73,15 @@ def start_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         if preview:
             I.feed_preview(batch).show(20, truncate=120)
+        if preview_path:
+            (
+                I.feed_preview(batch)
+                .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(preview_path)
+            )
         if brokers:
             raw_publish(batch, topic, brokers=brokers, acks=acks)
             return
