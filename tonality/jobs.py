@@ -34,10 +34,12 @@ from tonality.sources.tables import read_table, with_min_partitions
 
 
 def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bus table, spread over more tasks when it has too few splits."""
     return with_min_partitions(read_table(spark, tables_dir, "bus_messages"))
 
 
 def lexicons(spark: SparkSession, tables_dir: str) -> Lexicons:
+    """The positive, negative and stop lists; fails when a list has no line."""
     return Lexicons.from_lines(read_table(spark, tables_dir, "lexicon_lines"))
 
 
@@ -75,22 +77,27 @@ RAW_COLUMNS = ("value", "payload", "parsed", "lang", "notice")
 
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus records of the analyzer topics with their coordinates, payload as bytes."""
     return B.topic_source(read_table(spark, tables_dir, "bus_messages"))
 
 
 def message_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bus record with its payload decoded as UTF-8 text; the key is dropped."""
     return B.message_value(read_table(spark, tables_dir, "bus_messages"))
 
 
 def json_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level id, lang and text of each analyzer-topic payload, with whether it parsed."""
     return P.json_extract(_parsed(spark, tables_dir))
 
 
 def language_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed messages whose lang is exactly "en"."""
     return P.json_extract(P.language_filter(_parsed(spark, tables_dir)))
 
 
 def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted messages: English, with a usable id and a text."""
     return P.accepted(_parsed(spark, tables_dir)).select("topic", "partition", "offset", "id", "text")
 
 
@@ -124,34 +131,42 @@ def lexicon_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted texts reduced to lowercase ASCII letters and whitespace."""
     return S.normalize_text(P.accepted(_parsed(spark, tables_dir)))
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized texts with stop-list words deleted in place."""
     return S.remove_stop_words(_scored(spark, tables_dir))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords split on single spaces, with the token count."""
     return S.tokenize(_scored(spark, tables_dir))
 
 
 def positive_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive-list hits and their share of the tokens per message."""
     return S.positive_score(_scored(spark, tables_dir))
 
 
 def negative_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-list hits and their share of the tokens per message."""
     return S.negative_score(_scored(spark, tables_dir))
 
 
 def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both scores and the label per message."""
     return S.sentiment_label(_scored(spark, tables_dir))
 
 
 def score_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-batch join of one-sided score rows on the whole post."""
     return S.score_join(_scored(spark, tables_dir))
 
 
 def score_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined score pairs as five plain fields."""
     return S.score_flatten(S.score_join(_scored(spark, tables_dir)))
 
 
@@ -185,6 +200,7 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten results that come first by id, text and keywords."""
     return A.result_preview(_scored(spark, tables_dir))
 
 
@@ -205,10 +221,12 @@ def _feed(spark, tables_dir) -> DataFrame:
 
 
 def terms_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracked-terms table."""
     return read_table(spark, tables_dir, "track_terms")
 
 
 def tracked_terms(spark: SparkSession, tables_dir: str):
+    """Tracked terms as word sets (inlined when short, else a table)."""
     return I.load_terms(terms_table(spark, tables_dir))
 
 
@@ -217,19 +235,23 @@ def _statuses(spark, tables_dir) -> DataFrame:
 
 
 def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines, once per (file_name, line_no), unchanged."""
     return I.feed_source(_feed(spark, tables_dir))
 
 
 def status_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that are statuses (integer id, string text), unchanged."""
     return _statuses(spark, tables_dir).select("file_name", "line_no", "value")
 
 
 def keyword_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses whose text holds every word of some tracked term, with the term ids."""
     terms = tracked_terms(spark, tables_dir)
     return I.keyword_track(_statuses(spark, tables_dir), terms)
 
 
 def term_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching lines and distinct ids per tracked term, zeros included."""
     terms = tracked_terms(spark, tables_dir)
     return I.term_match_counts(_statuses(spark, tables_dir), terms_table(spark, tables_dir), terms)
 
@@ -247,6 +269,7 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish passing lines to the offline bus folder and return the records."""
     terms = tracked_terms(spark, tables_dir)
     folder = new_work_dir(spark, "bus")
     C.raw_publish(I.passing_lines(_feed(spark, tables_dir), terms), folder=folder)
@@ -270,6 +293,7 @@ def _cells(spark, tables_dir) -> DataFrame:
 
 
 def store_read_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result store decoded to one row per post from the newest cells."""
     return ST.store_read_latest(_cells(spark, tables_dir))
 
 
@@ -303,6 +327,7 @@ def result_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescore_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored posts whose result changes under the current lists; the new cell versions are written."""
     lex = lexicons(spark, tables_dir)
     changed = ST.rescore_backfill(ST.store_read_latest(_cells(spark, tables_dir)), lex)
     out = new_work_dir(spark, "rescored")
@@ -335,28 +360,35 @@ def _all_parsed_detail(spark, tables_dir, detail=True) -> DataFrame:
 
 
 def sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative posts per UTC hour of posting."""
     return R.sentiment_by_hour(keyed_rows(spark, tables_dir, {"created_at"}, ["sentiment"]))
 
 
 def sentiment_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored messages and distinct posts per bus topic and label."""
     return R.sentiment_by_topic(_scored(spark, tables_dir))
 
 
 def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, labels and positive share per author."""
     return R.author_sentiment(keyed_rows(spark, tables_dir, {"screen_name"}, ["sentiment"]))
 
 
 def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and labels per tracked term, zeros included."""
     terms = tracked_terms(spark, tables_dir)
-    return R.term_sentiment(keyed_rows(spark, tables_dir, columns=["text", "sentiment"]), terms_table(spark, tables_dir), terms)
+    keyed = keyed_rows(spark, tables_dir, columns=["text", "sentiment"])
+    return R.term_sentiment(keyed, terms_table(spark, tables_dir), terms)
 
 
 def sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily positive share per tracked term and its change from the day before."""
     terms = tracked_terms(spark, tables_dir)
     return R.sentiment_drift(keyed_rows(spark, tables_dir, {"created_at"}, ["text", "sentiment"]), terms)
 
 
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and posts per list entry that was hit."""
     lex = lexicons(spark, tables_dir)
     return R.lexicon_word_hits(keyed_rows(spark, tables_dir, columns=["tokens"]), lex)
 
@@ -367,62 +399,78 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent non-empty tokens."""
     return R.top_keywords(keyed_rows(spark, tables_dir, columns=["tokens"]))
 
 
 def heavy_keywords_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making up at least 0.1 percent of all tokens."""
     return R.heavy_keywords(keyed_rows(spark, tables_dir, columns=["tokens"]))
 
 
 def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and labels per lowercased hashtag."""
     return R.hashtag_sentiment(keyed_rows(spark, tables_dir, {"hashtags"}, ["sentiment"]))
 
 
 def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, labels and distinct authors per mentioned account."""
     return R.mention_sentiment(keyed_rows(spark, tables_dir, {"mentions", "user_id"}, ["sentiment"]))
 
 
 def repost_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reposts and their labels per reposted original, with its own label."""
     return R.repost_amplification(keyed_rows(spark, tables_dir, {"retweeted_id"}, ["sentiment"]))
 
 
 def latest_status_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest accepted version of each post with author, post time and delivery count."""
     return BR.latest_status_per_id(_accepted_detail(spark, tables_dir, {"screen_name", "created_at"}))
 
 
 def id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post ids accepted with more than one distinct text."""
     return BR.id_conflicts(P.accepted(_parsed(spark, tables_dir)))
 
 
 def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads the bus delivered more than once, how often and where."""
     return BR.delivery_duplicates(read_table(spark, tables_dir, "bus_messages"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses that reached the bus more than ten minutes after posting."""
     return BR.late_arrivals(_all_parsed_detail(spark, tables_dir, {"created_at"}))
 
 
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of arrival lag per topic."""
     return BR.arrival_lag_quantiles(_all_parsed_detail(spark, tables_dir, {"created_at"}))
 
 
 def notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream notices per UTC day and kind."""
     return BR.notice_counts(P.parse_messages(bus_records(spark, tables_dir)))
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses per raw language tag and topic."""
     return BR.language_mix(P.parse_messages(bus_records(spark, tables_dir)))
 
 
 def partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, count, gaps and out-of-order timestamps per bus partition."""
     return BR.partition_offsets(read_table(spark, tables_dir, "bus_messages"))
 
 
 def author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return BR.author_profiles(_all_parsed_detail(spark, tables_dir, {"user_id", "screen_name", "user_name", "followers_count"}))
+    """Latest known profile per author from every status on the bus."""
+    fields = {"user_id", "screen_name", "user_name", "followers_count"}
+    return BR.author_profiles(_all_parsed_detail(spark, tables_dir, fields))
 
 
 def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors of English posts per UTC day."""
     return BR.distinct_authors_approx(_accepted_detail(spark, tables_dir, {"user_id"}))
 
 
@@ -434,25 +482,31 @@ def _annotations(spark, tables_dir) -> DataFrame:
 
 
 def label_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One consensus human label per annotated post."""
     return L.label_consolidation(_annotations(spark, tables_dir))
 
 
 def annotator_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement and Cohen's kappa per pair of annotators."""
     return L.annotator_agreement(_annotations(spark, tables_dir))
 
 
 def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.lexicon_vs_labels(keyed_rows(spark, tables_dir, columns=["sentiment"]), L.label_consolidation(_annotations(spark, tables_dir)))
+    """Lexicon label against human consensus, as confusion counts."""
+    keyed = keyed_rows(spark, tables_dir, columns=["sentiment"])
+    return L.lexicon_vs_labels(keyed, L.label_consolidation(_annotations(spark, tables_dir)))
 
 
 # ------------------------------------------------------------- lexicon
 
 
 def lexicon_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every list line, whether it can ever match and why not."""
     return LC.lexicon_audit(read_table(spark, tables_dir, "lexicon_lines"))
 
 
 def lexicon_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries that sit in more than one list."""
     return LC.lexicon_overlap(read_table(spark, tables_dir, "lexicon_lines"))
 
 
