@@ -72,3 +72,19 @@ def test_invalid_utf8_is_replaced(spark):
     from tonality.sources.bus import message_value
 
     assert message_value(df).collect()[0]["payload"] == '{"a":"�"}'
+
+
+def test_notice_with_two_kinds_counts_for_both(spark):
+    import datetime as dt
+
+    from tonality.operators.bus_reports import notice_counts
+
+    rows = [
+        ("t", 0, 0, dt.datetime(2026, 3, 2, 1), b'{"delete":{"status":{"id":1}},"limit":{"track":2}}'),
+        ("t", 0, 1, dt.datetime(2026, 3, 2, 2), b'{"delete":{"status":{"id":1}},"limit":{"track":2}}'),
+        ("t", 0, 2, dt.datetime(2026, 3, 2, 3), b'{"warning":{"code":"X"}}'),
+        ("t", 0, 3, dt.datetime(2026, 3, 2, 4), b'[{"delete":{}}]'),
+    ]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    got = {(r["kind"]): (r["notices"], r["distinct_payloads"]) for r in notice_counts(P.parse_messages(df)).collect()}
+    assert got == {"delete": (2, 1), "limit": (2, 1), "warning": (1, 1)}

@@ -127,11 +127,13 @@ def arrival_lag_quantiles(parsed_detail: DataFrame, accuracy: int = 10_000) -> D
 
 
 def notice_counts(parsed: DataFrame) -> DataFrame:
-    """Notices per UTC day and kind, with distinct payload bytes."""
-    return (
-        parsed.where(F.col("notice").isNotNull())
-        .groupBy(utc_day(F.col("timestamp")).alias("day"), F.col("notice").alias("kind"))
-        .agg(F.count(F.lit(1)).alias("notices"), F.count_distinct("value").alias("distinct_payloads"))
+    """Notices per UTC day and kind, with distinct payload bytes (counted by
+    digest).  A payload with several notice keys counts once for each kind."""
+    kinds = parsed.where(F.col("notice").isNotNull()).select(
+        "timestamp", F.sha2(F.col("value"), 256).alias("digest"), F.explode("notice_kinds").alias("kind")
+    )
+    return kinds.groupBy(utc_day(F.col("timestamp")).alias("day"), "kind").agg(
+        F.count(F.lit(1)).alias("notices"), F.count_distinct("digest").alias("distinct_payloads")
     )
 
 

@@ -57,9 +57,9 @@ def _detail_columns(detail) -> list[str]:
 def parse_messages(records: DataFrame, detail=False) -> DataFrame:
     """One row per record: coordinates, ``value``, ``payload`` and parsed fields.
 
-    Always present: ``parsed``, ``id``, ``lang``, ``text`` and ``notice`` (the
+    Always present: ``parsed``, ``id``, ``lang``, ``text``, ``notice`` (the
     first of delete, limit, scrub_geo, warning that is a top-level key of a
-    parsed payload, else null).  ``detail`` adds parsed fields of the post:
+    parsed payload, else null) and ``notice_kinds`` (all of them present).  ``detail`` adds parsed fields of the post:
     ``True`` for all of ``DETAIL_COLUMNS``, or a collection naming the ones
     wanted; only the top-level keys those need are parsed.  Fields are null
     when the payload is not parsed.
@@ -101,6 +101,9 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
         when_ok(J.json_string(j["lang"])).alias("lang"),
         when_ok(J.json_text(j["text"])).alias("text"),
         when_ok(notice).alias("notice"),
+        when_ok(F.array_compact(F.array(*[F.when(j[k].isNotNull(), F.lit(k)) for k in J.NOTICE_KINDS]))).alias(
+            "notice_kinds"
+        ),
     ]
 
     def strings_at(v: Column, array_path: str, field: str) -> Column:

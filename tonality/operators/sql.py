@@ -250,18 +250,13 @@ obj AS (
   SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END, false) AS parsed FROM raw
 ),
 kinds AS (
-  SELECT DISTINCT o.topic, o."partition", o."offset", o."timestamp", o.value, k.key AS kind,
-         CASE k.key WHEN 'delete' THEN 1 WHEN 'limit' THEN 2 WHEN 'scrub_geo' THEN 3 ELSE 4 END AS prio
+  SELECT DISTINCT o.topic, o."partition", o."offset", o."timestamp", o.value, k.key AS kind
   FROM obj o, json_each(CASE WHEN o.parsed THEN o.payload ELSE '{}' END) k
   WHERE o.parsed AND k.key IN ('delete', 'limit', 'scrub_geo', 'warning')
 ),
-first_kind AS (
-  SELECT topic, "partition", "offset", "timestamp", value, arg_min(kind, prio) AS kind
-  FROM kinds GROUP BY topic, "partition", "offset", "timestamp", value
-)
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, kind,
        count(*) AS notices, count(DISTINCT value) AS distinct_payloads
-FROM first_kind GROUP BY ALL"""
+FROM kinds GROUP BY ALL"""
 
 PARTITION_OFFSETS = """
 WITH m AS (
