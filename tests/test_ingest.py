@@ -99,3 +99,35 @@ def test_joined_terms_match_like_inline_terms(spark, lines, terms):
     a = sorted((r["file_name"], r["line_no"], tuple(r["matched_terms"])) for r in I.keyword_track(statuses, terms).collect())
     b = sorted((r["file_name"], r["line_no"], tuple(r["matched_terms"])) for r in I.keyword_track(statuses, table).collect())
     assert a == b
+
+
+def test_landed_files_stream_into_numbered_lines(spark):
+    # Two made-up landed files; the second has CRLF endings and a keep-alive.
+    import os
+
+    from tonality.session import new_work_dir
+    from tonality.streaming.collector import read_landed_files
+
+    folder = new_work_dir(spark, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.jsonl"), "w", newline="") as f:
+        f.write('{"id":1,"text":"x"}\n{"id":2,"text":"y"}')
+    with open(os.path.join(folder, "b.jsonl"), "w", newline="") as f:
+        f.write('{"id":3,"text":"z"}\r\n\r\n')
+    out = new_work_dir(spark, "landed-out")
+    q = (
+        read_landed_files(spark, folder)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", out + "-cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    rows = sorted((os.path.basename(r["file_name"]), r["line_no"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert rows == [
+        ("a.jsonl", 1, '{"id":1,"text":"x"}'),
+        ("a.jsonl", 2, '{"id":2,"text":"y"}'),
+        ("b.jsonl", 1, '{"id":3,"text":"z"}\r'),
+        ("b.jsonl", 2, "\r"),
+    ]

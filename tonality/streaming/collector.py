@@ -24,10 +24,13 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Stream raw JSON-lines files: one row per line with file name, 1-based
     line number and landing time.  Lines split on LF; a trailing CR stays."""
     files = spark.readStream.format("text").option("wholetext", "true").load(path)
+    pieces = F.split(F.col("value"), "\n", -1)
+    # The empty piece after a final line feed is not a line.
+    lines_of = F.when(F.element_at(pieces, -1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
     lines = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "value"),
+        F.posexplode(lines_of).alias("pos", "value"),
     )
     return lines.select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "value"
