@@ -160,14 +160,22 @@ def sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sentiment_label(_scored(spark, tables_dir))
 
 
+def _join_input(spark, tables_dir) -> DataFrame:
+    # Both join sides read one checkpointed copy of the scored rows, so the
+    # bus is parsed and scored once, not once per side.
+    ensure_checkpoint_dir(spark)
+    cols = ["id", "text", "keywords", "positive_score", "negative_score"]
+    return _scored(spark, tables_dir).select(*cols).checkpoint()
+
+
 def score_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-batch join of one-sided score rows on the whole post."""
-    return S.score_join(_scored(spark, tables_dir))
+    return S.score_join(_join_input(spark, tables_dir))
 
 
 def score_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined score pairs as five plain fields."""
-    return S.score_flatten(S.score_join(_scored(spark, tables_dir)))
+    return S.score_flatten(S.score_join(_join_input(spark, tables_dir)))
 
 
 # ------------------------------------------------------------ analyzer
