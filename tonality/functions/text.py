@@ -112,8 +112,3 @@ def label(pos_hits: Column, neg_hits: Column, token_count: Column) -> Column:
 def unicode_words(text: Column) -> Column:
     """Maximal runs of Unicode letters and digits, lowercased."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-
-
-def letter_runs(text: Column) -> Column:
-    """Maximal runs of ASCII letters (the words of a normalized text)."""
-    return F.regexp_extract_all(text, F.lit(r"[a-zA-Z]+"), 0)
