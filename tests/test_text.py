@@ -131,3 +131,22 @@ def test_join_path_equals_inline_path(spark, sf_dir):
     a = sorted(tuple(r) for r in score(acc, inline).select(*cols).collect())
     b = sorted(tuple(r) for r in score(acc, joined).select(*cols).collect())
     assert a == b
+
+
+def test_score_join_equals_one_projection_when_rows_are_unique(spark):
+    from tonality.operators.scoring import score_flatten, score_join
+
+    df = spark.createDataFrame([(i, v[0]) for i, v in enumerate(VECTORS)], "id bigint, text string")
+    scored = score(df, LEX)
+    cols = ["id", "text", "keywords", "positive_score", "negative_score"]
+    direct = sorted(tuple(r) for r in scored.select(*cols).collect())
+    joined = sorted(tuple(r) for r in score_flatten(score_join(scored)).collect())
+    assert joined == direct
+
+
+def test_score_join_multiplies_repeats(spark):
+    from tonality.operators.scoring import score_join
+
+    df = spark.createDataFrame([(1, "good day")] * 3 + [(2, "bad")], "id bigint, text string")
+    counts = {r["id"]: r["n"] for r in score_join(score(df, LEX)).groupBy("id").count().withColumnRenamed("count", "n").collect()}
+    assert counts == {1: 9, 2: 1}
