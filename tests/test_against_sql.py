@@ -66,6 +66,7 @@ CASES = {
     "lexicon_coverage": sql.LEXICON_COVERAGE,
     "rescore_backfill": sql.RESCORE_BACKFILL,
     "result_store_merge": sql.RESULT_STORE_MERGE,
+    "notice_effect": sql.NOTICE_EFFECT,
 }
 
 STREAM_CASES = {

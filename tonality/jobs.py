@@ -356,6 +356,15 @@ def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_latest()
 
 
+def notice_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, deletion notices and how many named posts were stored."""
+    notices = P.parse_messages(bus_records(spark, tables_dir), detail={"deleted_id"}).where(
+        F.col("deleted_id").isNotNull()
+    )
+    keyed = keyed_rows(spark, tables_dir, columns=[])
+    return BR.notice_effect(notices, keyed.select("id"))
+
+
 # ------------------------------------------------------------- reports
 
 

@@ -222,3 +222,22 @@ def distinct_authors_approx(accepted_detail: DataFrame, rsd: float = 0.01) -> Da
         .groupBy(utc_day(F.col("timestamp")).alias("day"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("authors_approx"))
     )
+
+
+def notice_effect(notices: DataFrame, keyed_ids: DataFrame) -> DataFrame:
+    """Per UTC day of the deletion notice: notices, distinct ids named, how
+    many of those ids are keyed posts (removed) and how many were never
+    stored (unknown).
+
+    ``notices`` has ``timestamp`` and ``deleted_id``; ``keyed_ids`` one ``id``
+    per stored post.  The join is left to adaptive execution.
+    """
+    day = utc_day(F.col("timestamp"))
+    named = notices.select(day.alias("day"), F.col("deleted_id").alias("id"))
+    marked = named.join(keyed_ids.select("id", F.lit(True).alias("stored")), "id", "left")
+    return marked.groupBy("day").agg(
+        F.count(F.lit(1)).alias("notices"),
+        F.count_distinct("id").alias("ids"),
+        F.count_distinct(F.when(F.col("stored"), F.col("id"))).alias("removed"),
+        F.count_distinct(F.when(F.col("stored").isNull(), F.col("id"))).alias("unknown"),
+    )

@@ -679,3 +679,14 @@ SELECT coalesce(n.row_key, o.row_key) AS row_key,
        CASE WHEN n.id IS NOT NULL THEN n.sentiment ELSE o.sentiment END AS sentiment,
        CASE WHEN n.id IS NOT NULL THEN 'new' ELSE 'stored' END AS origin
 FROM stored o FULL OUTER JOIN fresh n ON o.row_key = n.row_key"""
+
+NOTICE_EFFECT = _DETAIL_ALL_TOPICS_SCORED + """,
+named AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, deleted_id AS id
+  FROM detail WHERE parsed AND deleted_id IS NOT NULL
+)
+SELECT n.day, count(*) AS notices, count(DISTINCT n.id) AS ids,
+       count(DISTINCT n.id) FILTER (WHERE k.id IS NOT NULL) AS removed,
+       count(DISTINCT n.id) FILTER (WHERE k.id IS NULL) AS unknown
+FROM named n LEFT JOIN (SELECT id FROM keyed) k ON n.id = k.id
+GROUP BY n.day"""
