@@ -67,6 +67,7 @@ CASES = {
     "rescore_backfill": sql.RESCORE_BACKFILL,
     "result_store_merge": sql.RESULT_STORE_MERGE,
     "notice_effect": sql.NOTICE_EFFECT,
+    "author_sentiment_daily": sql.AUTHOR_SENTIMENT_DAILY,
 }
 
 STREAM_CASES = {

@@ -391,6 +391,11 @@ def author_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.author_sentiment(keyed_rows(spark, tables_dir, {"screen_name"}, ["sentiment"]))
 
 
+def author_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and labels per author and day of posting."""
+    return R.author_sentiment_daily(keyed_rows(spark, tables_dir, {"screen_name", "created_at"}, ["sentiment"]))
+
+
 def term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and labels per tracked term, zeros included."""
     terms = tracked_terms(spark, tables_dir)

@@ -690,3 +690,9 @@ SELECT n.day, count(*) AS notices, count(DISTINCT n.id) AS ids,
        count(DISTINCT n.id) FILTER (WHERE k.id IS NULL) AS unknown
 FROM named n LEFT JOIN (SELECT id FROM keyed) k ON n.id = k.id
 GROUP BY n.day"""
+
+AUTHOR_SENTIMENT_DAILY = _DETAIL_ANALYZER_SCORED + """
+SELECT screen_name, CAST(created_at AS DATE) AS day, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM keyed WHERE created_at IS NOT NULL GROUP BY ALL"""
