@@ -67,21 +67,16 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
             .agg(F.min("lb").alias("offer"))
         )
         stepped = labels.join(offered, labels["node"] == offered["a"], "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         jumped = stepped.alias("s").join(
             stepped.select(F.col("node").alias("target"), F.col("label").alias("far")),
             F.col("s.label") == F.col("target"),
             "left",
-        ).select("node", F.least("label", F.coalesce("far", "label")).alias("label"))
+        ).select("node", "old", F.least("label", F.coalesce("far", "label")).alias("label"))
         nxt = jumped.checkpoint()
-        changed = (
-            nxt.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
+        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt.select("node", "label")
         if changed == 0:
             break
     return labels
