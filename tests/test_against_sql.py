@@ -68,6 +68,7 @@ CASES = {
     "result_store_merge": sql.RESULT_STORE_MERGE,
     "notice_effect": sql.NOTICE_EFFECT,
     "author_sentiment_daily": sql.AUTHOR_SENTIMENT_DAILY,
+    "hourly_arrivals": sql.HOURLY_ARRIVALS,
 }
 
 STREAM_CASES = {

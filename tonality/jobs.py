@@ -465,6 +465,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.late_arrivals(_all_parsed_detail(spark, tables_dir, {"created_at"}))
 
 
+def hourly_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, timed statuses and late arrivals per topic and hour of arrival."""
+    return BR.hourly_arrivals(_all_parsed_detail(spark, tables_dir, {"created_at"}))
+
+
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival lag per topic."""
     return BR.arrival_lag_quantiles(_all_parsed_detail(spark, tables_dir, {"created_at"}))

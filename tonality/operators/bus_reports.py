@@ -241,3 +241,16 @@ def notice_effect(notices: DataFrame, keyed_ids: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("stored"), F.col("id"))).alias("removed"),
         F.count_distinct(F.when(F.col("stored").isNull(), F.col("id"))).alias("unknown"),
     )
+
+
+def hourly_arrivals(parsed_detail: DataFrame, threshold_minutes: float = 10.0) -> DataFrame:
+    """Per topic and UTC hour of arrival: messages, timed statuses (integer
+    id and readable post time) and how many of those arrived late."""
+    timed = F.col("parsed") & F.col("id").isNotNull() & F.col("created_at").isNotNull()
+    lag = (F.unix_micros("timestamp") - F.unix_micros("created_at")) / F.lit(1e6)
+    late = timed & (lag > F.lit(threshold_minutes * 60.0))
+    return parsed_detail.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.when(timed, 1).otherwise(0)).cast("bigint").alias("timed"),
+        F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late"),
+    )

@@ -696,3 +696,10 @@ SELECT screen_name, CAST(created_at AS DATE) AS day, count(*) AS posts,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative
 FROM keyed WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+HOURLY_ARRIVALS = _DETAIL_ALL_TOPICS + """
+SELECT topic, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE parsed AND id IS NOT NULL AND created_at IS NOT NULL) AS timed,
+       count(*) FILTER (WHERE parsed AND id IS NOT NULL AND created_at IS NOT NULL
+                        AND (epoch_us("timestamp") - epoch_us(created_at))::DOUBLE / 1e6 > 600) AS late
+FROM detail GROUP BY ALL"""
