@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.llm import mixing, quality, sharding, simhash, templates
+from tonality.llm.token_counts import add_token_counts
+from tonality.llm.tokenizing import read_file
 from tonality.sources.tables import read_table
 
 
@@ -47,3 +49,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds 1024 tokens."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    counted = add_token_counts(docs, read_file(tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
