@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.llm import mixing, quality, sharding, simhash, templates
+from tonality.llm import mixing, nearest, quality, sharding, simhash, templates
+from tonality.llm.language_model import score_texts
 from tonality.llm.token_counts import add_token_counts
 from tonality.llm.tokenizing import read_file
 from tonality.sources.tables import read_table
@@ -56,3 +57,17 @@ def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     counted = add_token_counts(docs, read_file(tokenizer_dir))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten with the largest inner products."""
+    vectors = nearest.whole_vectors(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+    return nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of the others.  Documents
+    whose id has remainder 1 are held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return score_texts(docs.withColumn("held_out", held_out))
