@@ -6,12 +6,12 @@ A word is a run of bytes other than ASCII white space; A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: An odd multiplier with its inverse modulo 2^64, and a random value by byte.
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 1 << 64)
@@ -20,7 +20,7 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IN_WORD = np.array([not bytes([b]).isspace() for b in range(256)])
 
 
-@cache
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(np.full(size, STEP, np.uint64)), np.cumprod(np.full(size, BACK, np.uint64))
 
@@ -63,7 +63,7 @@ def hashed_words(data: np.ndarray, bounds: np.ndarray, at: int, end: int) -> tup
     edge = inside
     edge[:-1] &= ~inside[1:] | first[1:-1]
     ends = np.flatnonzero(edge) + 1
-    size = 1 << max(16, (len(part)).bit_length())
+    size = 1 << max(16, (len(part) - 1).bit_length())
     forward, backward = _powers(size)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(VALUES[LOWER[part]] * forward[: len(part)])))
     found = (sums[ends] - sums[starts]) * backward[starts]
