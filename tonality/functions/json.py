@@ -10,12 +10,13 @@ Standard JSON is enforced: single quotes, unquoted control characters,
 leading zeros and ``NaN`` are syntax errors.  The streaming parser stops at
 the end of the first value, so trailing content (two objects back to back,
 a word after the object) is caught separately: the payload wrapped as
-``[payload,0]`` must be an array of exactly two elements.
+``[payload,0]`` must be an array of exactly two elements, and as
+``[payload]`` of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
@@ -61,6 +62,13 @@ def status_schema(fields=TOP_LEVEL_FIELDS) -> str:
     return ", ".join(f"`{f}` VARIANT" for f in fields) + f", `{CORRUPT}` STRING"
 
 
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session that an object inside a payload may
+    repeat a key; without that the whole payload would count as damaged."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def decode_utf8(col: Column) -> Column:
     """Bytes to text, each invalid UTF-8 sequence replaced by U+FFFD."""
     return F.make_valid_utf8(col.cast("string"))
@@ -78,9 +86,10 @@ def is_one_object(payload: Column, parsed: Column) -> Column:
     payload.  A null payload is not an object.
     """
     leading = F.regexp_extract(payload, r"^[ \t\n\r]*(.)", 1)
-    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    double = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]")))
+    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
     return F.coalesce(
-        (leading == F.lit("{")) & parsed[CORRUPT].isNull() & (single == F.lit(2)),
+        (leading == F.lit("{")) & parsed[CORRUPT].isNull() & (double == F.lit(2)) & (single == F.lit(1)),
         F.lit(False),
     )
 

@@ -25,7 +25,7 @@ from tonality.plans import analyzer as A
 from tonality.plans import collector as C
 from tonality.operators.latest import MESSAGE_ORDER, latest_per_key
 from tonality.plans.keyed_table import KeyedTable
-from tonality.session import ensure_checkpoint_dir, new_work_dir
+from tonality.session import ensure_checkpoint_dir, new_work_dir, read_written
 from tonality.sources import bus as B
 from tonality.sources.lexicon import Lexicons, require_lists, lexicon_load as _lexicon_load
 from tonality.sources.tables import read_table, with_min_partitions
@@ -269,9 +269,9 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return the published rows."""
     terms = tracked_terms(spark, tables_dir)
     folder = new_work_dir(spark, "bus")
-    C.run_ingest(_feed(spark, tables_dir), terms, folder=folder, preview=False)
+    C.run_ingest(_feed(spark, tables_dir), terms, folder=folder, preview_path=new_work_dir(spark, "preview"))
     return (
-        spark.read.parquet(folder)
+        read_written(spark, folder, C.PUBLISHED)
         .select("topic", F.decode(F.col("value"), "UTF-8").alias("value"), "file_name", "line_no")
     )
 
@@ -281,7 +281,7 @@ def raw_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = tracked_terms(spark, tables_dir)
     folder = new_work_dir(spark, "bus")
     C.raw_publish(I.passing_lines(_feed(spark, tables_dir), terms), folder=folder)
-    return spark.read.parquet(folder).select("topic", "key", "value", "file_name", "line_no")
+    return read_written(spark, folder, C.PUBLISHED).select("topic", "key", "value", "file_name", "line_no")
 
 
 def feed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

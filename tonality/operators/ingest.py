@@ -2,8 +2,8 @@
 
 Feed lines are deduplicated per (file_name, line_no), because a file landed
 twice repeats every one of its lines.  A line passes ``status_filter`` when
-it is exactly one JSON object with an integer ``id`` and a string ``text``,
-and ``keyword_track`` when its text holds every word of at least one tracked
+it is exactly one JSON object with an integer ``id``, a string ``text`` and
+no key of a notice, and ``keyword_track`` when its text holds every word of at least one tracked
 term.
 
 Words are maximal runs of Unicode letters and digits, lowercased.  Tracked
@@ -24,7 +24,7 @@ from tonality.operators.parse import barrier
 
 LINE_KEY = ("file_name", "line_no")
 
-FEED_FIELDS = ("id", "text", "user")
+FEED_FIELDS = ("id", "text", "user", *J.NOTICE_KINDS)
 
 # Terms are inlined into the plan up to this many; a longer list is matched
 # by a join instead.
@@ -40,7 +40,7 @@ def feed_source(lines: DataFrame) -> DataFrame:
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Parse each line once: ``is_status``, ``id``, ``text``, ``screen_name``."""
-    staged = lines.select(
+    staged = J.allow_repeated_keys(lines).select(
         *[F.col(c) for c in lines.columns],
         J.parse_object(F.col("value"), FEED_FIELDS).alias("j"),
     )
@@ -52,10 +52,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         F.when(F.col("ok"), J.json_integer(F.col("j.id"))).alias("id"),
         F.when(F.col("ok"), J.json_string(F.col("j.text"))).alias("text"),
         F.when(F.col("ok"), J.path_string(F.col("j.user"), "$.screen_name")).alias("screen_name"),
+        F.coalesce(*(F.col(f"j.{k}") for k in J.NOTICE_KINDS)).isNotNull().alias("notice"),
     )
     return fields.select(
         *keep,
-        (F.col("id").isNotNull() & F.col("text").isNotNull()).alias("is_status"),
+        (F.col("id").isNotNull() & F.col("text").isNotNull() & ~F.col("notice")).alias("is_status"),
         "id",
         "text",
         "screen_name",
@@ -148,9 +149,10 @@ def keyword_track(statuses: DataFrame, terms) -> DataFrame:
 
 
 def passing_lines(lines: DataFrame, terms) -> DataFrame:
-    """Distinct feed lines that are statuses matching at least one term."""
-    statuses = status_filter(parse_feed(feed_source(lines)))
-    return with_matches(statuses, terms).where(F.size("matched_terms") > 0)
+    """Distinct feed lines that are statuses matching at least one term.
+    Only lines that pass are compared with each other, in a batch or stream."""
+    statuses = status_filter(parse_feed(lines))
+    return with_matches(statuses, terms).where(F.size("matched_terms") > 0).dropDuplicates(list(LINE_KEY))
 
 
 def ingest_rows(passing: DataFrame, topic: str = "stream.posts") -> DataFrame:

@@ -67,7 +67,7 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
     wanted = _detail_columns(detail)
     fields = list(CORE_FIELDS) + [k for k in J.TOP_LEVEL_FIELDS if k not in CORE_FIELDS and k in {DETAIL_SOURCES[c] for c in wanted}]
     coords = [c for c in COORDS if c in records.columns]
-    staged = records.select(
+    staged = J.allow_repeated_keys(records).select(
         *coords,
         "value",
         J.decode_utf8(F.col("value")).alias("payload"),
@@ -149,10 +149,12 @@ def accepted(parsed: DataFrame, lang: str = "en") -> DataFrame:
 def rejection_reason(lang: str = "en") -> Column:
     """The first reason that applies to a message the analyzer drops; null
     for an accepted message."""
+    english = F.coalesce(F.col("lang") == F.lit(lang), F.lit(False))
     return (
-        F.when(~F.col("parsed"), F.lit("not_json"))
+        F.when(F.col("parsed") & english & F.col("id").isNotNull() & F.col("text").isNotNull(), F.lit(None))
+        .when(~F.col("parsed"), F.lit("not_json"))
         .when(F.col("notice").isNotNull(), F.lit("notice"))
-        .when(~F.coalesce(F.col("lang") == F.lit(lang), F.lit(False)), F.lit("not_english"))
+        .when(~english, F.lit("not_english"))
         .when(F.col("id").isNull(), F.lit("bad_id"))
         .when(F.col("text").isNull(), F.lit("bad_text"))
     )

@@ -14,8 +14,7 @@ words).  The job never forms all pairs inside a group:
    is linked to the bucket's smallest and largest member only.
 3. Candidate links are verified with the exact Jaccard index and kept at
    ``threshold`` or above.
-4. Connected components are found by min-label propagation with pointer
-   jumping, each round checkpointed, until no label changes.
+4. The links' connected components are found.
 
 The cluster id is the smallest post id of the component.
 """
@@ -25,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonality.operators.components import connected_components
 from tonality.operators.parse import barrier
 from tonality.session import ensure_checkpoint_dir
 
@@ -50,38 +50,6 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label the smallest node of its component.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to the label of that label (pointer jumping), so
-    long chains shrink by half per round instead of by one edge.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-            .groupBy("a")
-            .agg(F.min("lb").alias("offer"))
-        )
-        stepped = labels.join(offered, labels["node"] == offered["a"], "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("node").alias("target"), F.col("label").alias("far")),
-            F.col("s.label") == F.col("target"),
-            "left",
-        ).select("node", "old", F.least("label", F.coalesce("far", "label")).alias("label"))
-        nxt = jumped.checkpoint()
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def near_duplicates(
     keyed: DataFrame,
     threshold: float = 0.8,
@@ -101,7 +69,7 @@ def near_duplicates(
     members = posts.select("id", "digest").join(firsts, "digest").select("id", "rep").checkpoint()
     reps = posts.join(firsts.withColumnRenamed("rep", "id"), ["digest", "id"], "left_semi").select(
         F.col("id").alias("rep"), "s"
-    )
+    ).checkpoint()
 
     # 2. MinHash bands over distinct sets
     k = bands * rows
@@ -139,8 +107,7 @@ def near_duplicates(
     )
 
     # 4. components over representatives
-    nodes = verified.select(F.col("a").alias("node")).unionByName(verified.select(F.col("b").alias("node"))).distinct()
-    labels = _components(verified, nodes)
+    labels = connected_components(verified)
     labelled = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "id", F.coalesce("label", "rep").alias("cluster_id")
     )

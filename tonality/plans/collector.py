@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from tonality.operators import ingest as I
 
 
+#: Columns of the records in an offline bus folder.
+PUBLISHED = "key binary, value binary, file_name string, line_no int, topic string"
+
+
 def kafka_writer_options(brokers: str, acks: str = "1") -> dict:
     return {"kafka.bootstrap.servers": brokers, "kafka.acks": str(acks)}
 
@@ -36,6 +40,8 @@ def raw_publish(
         )
     elif folder:
         records.write.mode("append").partitionBy("topic").parquet(folder)
+    else:
+        raise ValueError("name brokers or a folder to publish to")
     return records
 
 
@@ -46,14 +52,15 @@ def run_ingest(
     brokers: str | None = None,
     folder: str | None = None,
     acks: str = "1",
-    preview: bool = True,
+    preview_path: str | None = None,
 ) -> DataFrame:
     """One collector run.  The passing lines are computed once and fed to
-    the preview log and the publisher."""
+    the publisher and, with ``preview_path``, to a log folder that gets a
+    preview of every line in full."""
     passing = I.passing_lines(lines, terms).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if preview:
-            I.feed_preview(passing).show(20, truncate=120)
+        if preview_path:
+            I.feed_preview(passing).write.mode("append").parquet(preview_path)
         raw_publish(passing, topic, brokers, folder, acks)
     finally:
         passing.unpersist()

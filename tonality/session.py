@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -65,41 +65,32 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        fs, p = _fs(spark, path)
-    except Exception:
-        return os.path.exists(_local(path))
+    fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    try:
-        fs, p = _fs(spark, path)
-    except Exception:
-        local = _local(path)
-        if not os.path.isdir(local):
-            return []
-        return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n)))
+    """Names of the folders in ``path``; none if it does not exist.  A file
+    system that cannot be read is an error, not an empty folder."""
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(
-        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
-    )
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    try:
-        fs, p = _fs(spark, path)
-    except Exception:
-        return os.path.isfile(_local(path))
+    fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a folder that a job wrote, or none if it had none to write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a
     one-name glob in its folder (the file source lists folders or globs)."""

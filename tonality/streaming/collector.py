@@ -2,9 +2,9 @@
 
 Landed files are read whole, so a file is never split across micro-batches,
 and the file source never reads a path it has already listed.  A file that
-lands twice under the same name repeats every line; lines are deduplicated
-per (file_name, line_no) in streaming state bounded by a watermark on the
-landing time.
+lands twice under the same name repeats every line; the lines that pass are
+deduplicated per (file_name, line_no).  That state does not expire, since a
+file may land again, or for the first time, at any later time.
 """
 
 from __future__ import annotations
@@ -41,7 +41,6 @@ def read_feed_table_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream Parquet files that already hold one row per feed line."""
     return (
         spark.readStream.schema(FEED_LINES_SCHEMA)
-        
         .parquet(stream_path(spark, path))
     )
 
@@ -52,10 +51,8 @@ def start_ingest(
     checkpoint: str,
     out_path: str,
     topic: str = "stream.posts",
-    lateness: str = "7 days",
     interval_seconds: float = 2,
     available_now: bool = False,
-    preview: bool = False,
     brokers: str | None = None,
     acks: str = "1",
     preview_path: str | None = None,
@@ -64,18 +61,12 @@ def start_ingest(
 
     With ``brokers`` each micro-batch goes to Kafka with the chosen
     acknowledgement level; otherwise to ``out_path``, partitioned by batch id
-    so a re-run batch replaces its own records.  Preview lines go to the
-    console (``preview``) and/or a log folder (``preview_path``).
+    so a re-run batch replaces its own records.  With ``preview_path`` a
+    preview of every passing line goes to that log folder, in full.
     """
-    unique = lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(
-        list(I.LINE_KEY)
-    )
-    statuses = I.status_filter(I.parse_feed(unique))
-    passing = I.with_matches(statuses, terms).where(F.size("matched_terms") > 0)
+    passing = I.passing_lines(lines, terms)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if preview:
-            I.feed_preview(batch).show(20, truncate=120)
         if preview_path:
             (
                 I.feed_preview(batch)
