@@ -4,7 +4,10 @@ The lists here are made up for the tests."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tonality.operators.ingest import load_terms, with_matches
+from tonality.operators.scoring import score
 from tonality.session import new_work_dir
 from tonality.sources.lexicon import LexiconError, Lexicons, lexicon_load, require_lists
 
@@ -56,3 +59,17 @@ def test_large_lists_stay_distributed(spark):
     lex = Lexicons.from_lines(_lines(spark), max_entries=1)
     assert not lex.inline
     assert lex.table.count() == 7
+
+
+def test_large_lists_and_terms_give_the_same_rows(spark):
+    texts = F.array(*(F.lit(t) for t in ("the good day", "bad the  good good", "", "plain day", "the")))
+    posts = spark.range(400).repartition(7).select("id", F.get(texts, (F.col("id") % 5).cast("int")).alias("text"))
+    columns = ("id", "keywords", "token_count", "positive_hits", "negative_hits", "sentiment")
+    terms = spark.createDataFrame([(1, "good day"), (2, "the"), (3, "")], "term_id bigint, term string")
+
+    def rows(max_entries, max_terms):
+        scored = score(posts, Lexicons.from_lines(_lines(spark), max_entries=max_entries))
+        matched = with_matches(scored, load_terms(terms, max_terms))
+        return sorted(matched.select(*columns, "matched_terms").collect())
+
+    assert rows(1, 1) == rows(100, 100)

@@ -2,6 +2,7 @@
 made-up posts, including empty texts and exact copies."""
 
 import itertools
+import random
 import re
 
 from tonality.operators.similarity import near_duplicates
@@ -59,3 +60,18 @@ def test_matches_brute_force(spark):
     df = spark.createDataFrame(posts, "id bigint, clean_text string")
     got = {r["id"]: r["cluster_id"] for r in near_duplicates(df).collect()}
     assert got == _truth(posts)
+
+
+def test_pairs_in_the_middle_of_crowded_buckets_are_found(spark):
+    # Made-up posts: 60 pairs of near copies, all built from the same passages.
+    rng = random.Random(0)
+    letters = "abcdefghijklmnop"
+    passages = [" ".join(f"w{letters[p % 16]}{letters[p // 16]}{letters[i]}" for i in range(12)) for p in range(20)]
+    posts = []
+    for i in range(60):
+        text = " ".join(passages[p] for p in sorted(rng.sample(range(20), 17)))
+        posts += [(i, text), (1000 - i, text + " extra")]
+    df = spark.createDataFrame(posts, "id bigint, clean_text string")
+    got = {r["id"]: r["cluster_id"] for r in near_duplicates(df).collect()}
+    want = _truth(posts)
+    assert sum(got.get(i) == c for i, c in want.items()) >= 0.95 * len(want)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tonality.functions import json as J
 from tonality.functions.text import unicode_words
 from tonality.operators.parse import barrier
+from tonality.session import ensure_checkpoint_dir
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -123,8 +124,10 @@ def _with_matches_joined(df: DataFrame, term_words: DataFrame, text_col: str) ->
     """Matching against a term table too large to inline: each row's distinct
     words join the term words, and a term matches when all of its words
     were found.  Groups are per row and per (row, term), bounded by the
-    length of one text."""
-    keyed = df.select("*", F.monotonically_increasing_id().alias("_rk"))
+    length of one text.  The rows are numbered and checkpointed first: numbers
+    given anew in each branch could differ."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.select("*", F.monotonically_increasing_id().alias("_rk")).checkpoint()
     words = keyed.select("_rk", F.explode(F.array_distinct(unicode_words(F.col(text_col)))).alias("word"))
     found = (
         words.join(term_words, "word")

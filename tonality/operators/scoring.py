@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text as X
 from tonality.operators.parse import barrier
+from tonality.session import ensure_checkpoint_dir
 from tonality.sources.lexicon import Lexicons
 
 MSG_KEY = ("topic", "partition", "offset")
@@ -73,9 +74,13 @@ def score_by_join(df: DataFrame, lists: DataFrame, text_col: str = "text") -> Da
     Pieces and tokens are exploded with their positions and joined to the
     list table (adaptive execution broadcasts it when it is small and splits
     skewed words), then regrouped per row.  A row's pieces are bounded by its
-    text, so no group grows with the data.
+    text, so no group grows with the data.  The rows are numbered and
+    checkpointed first: numbers given anew in each branch could differ.
     """
-    base = df.select("*", F.monotonically_increasing_id().alias("_rk"), X.normalize(F.col(text_col)).alias("clean_text"))
+    ensure_checkpoint_dir(df.sparkSession)
+    base = df.select(
+        "*", F.monotonically_increasing_id().alias("_rk"), X.normalize(F.col(text_col)).alias("clean_text")
+    ).checkpoint()
     stop = (
         lists.where((F.col("list_name") == "stop") & F.col("entry").rlike("^[a-z]+$"))
         .select(F.col("entry").alias("piece"), F.lit(True).alias("_stop"))

@@ -10,8 +10,10 @@ words).  The job never forms all pairs inside a group:
    linear work and only digests are shuffled.
 2. Each distinct set gets a MinHash signature of ``bands * rows`` values
    (``xxhash64`` with the function index as a second argument).  Sets that
-   agree on all rows of some band share a bucket; every member of a bucket
-   is linked to the bucket's smallest and largest member only.
+   agree on all rows of some band share a bucket, and those that also agree
+   on one of the ``finer`` bands after it share a finer bucket.  Every
+   member of a bucket is compared with its smallest and largest member only;
+   similar sets in the middle of a crowded bucket meet in the finer ones.
 3. Candidate links are verified with the exact Jaccard index and kept at
    ``threshold`` or above.
 4. The links' connected components are found.
@@ -55,6 +57,7 @@ def near_duplicates(
     threshold: float = 0.8,
     bands: int = 20,
     rows: int = 5,
+    finer: int = 3,
 ) -> DataFrame:
     """(id, cluster_id) for every post in a cluster of two or more."""
     spark = keyed.sparkSession
@@ -78,10 +81,14 @@ def near_duplicates(
         lambda i: F.array_min(F.transform(F.col("s"), lambda x: F.xxhash64(x, i))),
     )
     signed = barrier(reps, F.col("rep"), F.col("s"), sig.alias("sig"))
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
-    )
+    ways = finer + 1
+
+    def bucket(i: Column) -> Column:
+        band, more = F.floor(i / ways).cast("int"), i % ways
+        second = F.slice(F.col("sig"), (band + more) % bands * rows + 1, rows)
+        return F.xxhash64(i, F.slice(F.col("sig"), band * rows + 1, rows), F.when(more > 0, second))
+
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands * ways - 1)), bucket)
     banded = signed.select("rep", F.explode(keys).alias("bucket"))
     buckets = (
         banded.groupBy("bucket")

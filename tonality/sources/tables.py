@@ -12,6 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: A scan with so many splits is never dealt out anew, however large the cluster.
+ENOUGH_SPLITS = 32
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -30,7 +34,7 @@ def with_min_partitions(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     try:
-        want = minimum or spark.sparkContext.defaultParallelism
+        want = minimum or min(ENOUGH_SPLITS, spark.sparkContext.defaultParallelism)
         have = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan's splits.
