@@ -53,7 +53,8 @@ def test_mixture_meets_its_targets(spark, odd_docs):
     total = sum(r.size for r in got)
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(1.5 * total)
     assert all(r.taken <= 2 * r.size for r in got)
-    assert mixing.copies_to_take(odd_docs).count() == 8
+    odd = {r.doc_id: r for r in mixing.copies_to_take(odd_docs).collect()}
+    assert odd[2].taken == odd[4].taken == 0 and odd[4].target == 0  # a source without words
     assert mixing.mix(odd_docs).columns == odd_docs.columns
     assert mixing.copies_to_take(odd_docs.limit(0)).count() == 0
 
@@ -107,12 +108,17 @@ def test_chat_texts_read_back(spark):
     assert got.loss_sha256 == hashlib.sha256(said[1][1].encode()).hexdigest() and got.n_turns == 4
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("cell", [1 << 15, 4])
+def test_nearest_equals_brute_force(spark, monkeypatch, cell):
+    monkeypatch.setattr(nearest, "QUERIES_IN_CELL", cell)
+    monkeypatch.setattr(nearest, "BLOCK", 8 * cell if cell < 100 else nearest.BLOCK)
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 5) / 4]) for i in range(200)]
-    vectors += [(200, None), (201, [float("nan")] * 5)]
+    vectors += [(200, None), (201, [float("nan")] * 5), (202, [1.0])]
     whole = nearest.whole_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
-    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.nearest(whole, whole.where("vec_id < 9"), 7).collect()}
+    asked = whole.where("vec_id < 9")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.nearest(whole, asked.unionAll(asked), 7).collect()}
+    assert nearest.nearest(whole.limit(0), asked).count() == nearest.nearest(whole, asked.limit(0)).count() == 0
     table = np.floor(np.array([v for _, v in vectors[:200]]) * 1024)
     for q in range(9):
         scores = table @ table[q]

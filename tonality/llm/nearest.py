@@ -6,8 +6,10 @@ every pivot p; the largest of these bounds limits the inner product, since
 2 q.x = |q|^2 + |x|^2 - |q - x|^2.  Vectors are evaluated in order of their
 limit, until no limit left reaches the query's k-th best score.
 
-Vectors and queries are packed into blocks.  Each block of vectors meets each
-block of queries once, and only the best k of a query leave a task.
+Vectors and queries are packed into blocks and dealt over the cells of a grid:
+a cell holds one share of the queries and one share of the vectors.  So no task
+sees all vectors, each block is copied only as often as the grid is wide, and
+only the best k of a query leave a cell.
 """
 
 from __future__ import annotations
@@ -19,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.session import ensure_checkpoint_dir
-
 SCALE = 1024
 PIVOTS = 16
-QUERIES_IN_BLOCK = 1024
-VECTORS_IN_BLOCK = 8192
+#: Vectors that are packed together.
+BLOCK = 4096
+#: About how many queries and vectors meet in a cell at most.
+QUERIES_IN_CELL = 1 << 15
+VECTORS_IN_CELL = 1 << 20
 STEP = 512
-PACKED = "block long, ids binary, vectors binary, width int"
+PACKED = "ids binary, vectors binary, width int"
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -39,8 +42,8 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     )
 
 
-def _pack(vectors: DataFrame, size: int) -> DataFrame:
-    """Blocks of up to ``size`` vectors of one width."""
+def _pack(vectors: DataFrame) -> DataFrame:
+    """Blocks of up to ``BLOCK`` vectors of one width."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,26 +52,27 @@ def _pack(vectors: DataFrame, size: int) -> DataFrame:
             starts = np.cumsum(widths) - widths
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
-                for some in np.split(rows, range(size, len(rows), size)):
+                for some in np.split(rows, range(BLOCK, len(rows), BLOCK)):
                     values = flat[starts[some][:, None] + np.arange(width)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([int(ids[some[0]])]),
                             pa.array([ids[some].tobytes()]),
                             pa.array([values.astype(np.int64).tobytes()]),
                             pa.array([int(width)], pa.int32()),
                         ],
-                        ["block", "ids", "vectors", "width"],
+                        ["ids", "vectors", "width"],
                     )
 
     return vectors.select("vec_id", "vector").mapInArrow(scan, PACKED)
 
 
-def _matrix(data: bytes, width: int, rows: int) -> np.ndarray:
-    """Floats hold these sums exactly up to 2^53; larger ones stay whole."""
-    found = np.frombuffer(data, np.int64).reshape(rows, width)
+def _matrix(blocks: list[dict], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, vectors).  Floats hold their products exactly up to 2^53; larger
+    ones stay whole numbers."""
+    ids = np.concatenate([np.frombuffer(b["ids"], np.int64) for b in blocks])
+    found = np.concatenate([np.frombuffer(b["vectors"], np.int64) for b in blocks]).reshape(len(ids), width)
     exact = width * float(np.abs(found).max(initial=0)) ** 2 < 2**51
-    return found.astype(np.float64) if exact else found
+    return ids, found.astype(np.float64) if exact else found
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -85,11 +89,13 @@ class Best:
         self.evaluated = 0
 
     def see(self, ids: np.ndarray, vectors: np.ndarray, table: np.ndarray) -> None:
-        norms = (vectors.astype(float) ** 2).sum(1)
-        for i, query in enumerate(self.queries):
+        norms, queries = (vectors.astype(float) ** 2).sum(1), self.queries
+        if vectors.dtype != queries.dtype:
+            vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
+        for i, query in enumerate(queries):
             apart = np.abs(table - self.table[i]).max(1)
             # A little more than the limit, for what the roots are rounded by.
-            limit = (self.norms[i] + norms - apart**2) / 2 * (1 + 1e-9) + 1
+            limit = (self.norms[i] + norms - apart**2) / 2 + 1e-9 * (self.norms[i] + norms) + 1
             order = np.argsort(-limit)
             scores, names = self.found[i]
             for at in range(0, len(order), STEP):
@@ -112,62 +118,76 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = P
     Both are (vec_id, vector of whole numbers) without nulls, as from
     ``whole_vectors``.  Rows with the query's own id are left out.  Equal
     scores rank by vec_id; fewer than k candidates are all returned.  Only
-    vectors of one width are compared.
+    vectors of one width are compared.  Repeated rows of ``vectors`` are
+    candidates of their own; an id that ``queries`` repeats asks once, with
+    its smallest vector.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
+    spark = vectors.sparkSession
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     points: dict[int, np.ndarray] = {}
     for row in chosen:
         points.setdefault(len(row.vector), []).append(row.vector)
     points = {width: np.array(rows, float) for width, rows in points.items()}
-    asked = _pack(queries, QUERIES_IN_BLOCK).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("width").alias("query_width"),
-        F.monotonically_increasing_id().alias("q"),
-    ).checkpoint()
-    blocks = [r.q for r in asked.select("q").collect()]  # one number for each thousand queries
-    if not blocks:
-        blocks = [0]
+
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked, held = queries.count(), vectors.count()
+    across = asked // QUERIES_IN_CELL + 1
+    # Cells are smaller while there are fewer of them than the cluster has cores.
+    cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    down = max(held // VECTORS_IN_CELL + 1, min(held // BLOCK + 1, cores))
+
+    def dealt(blocks: DataFrame, kind: int, column: F.Column, row: F.Column) -> DataFrame:
+        return blocks.select((row * across + column).cast("int").alias("cell"), F.lit(kind).alias("kind"), "*")
+
+    def own(count: int) -> F.Column:
+        return F.pmod(F.xxhash64("ids"), F.lit(count))
+
+    def every(count: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    met = dealt(_pack(queries).select("*", every(down).alias("at")), 0, own(across), F.col("at")).unionByName(
+        dealt(_pack(vectors).select("*", every(across).alias("at")), 1, F.col("at"), own(down))
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, best = None, None
-
-        def told() -> pa.RecordBatch:
-            sizes = [len(s) for s, _ in best.found]
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(best.ids, sizes)),
-                    pa.array(np.concatenate([n for _, n in best.found])),
-                    pa.array(np.concatenate([s for s, _ in best.found])),
-                ],
-                ["query_id", "vec_id", "score"],
-            )
+        now, blocks, best = None, {}, {}
+
+        def told() -> Iterator[pa.RecordBatch]:
+            for some in best.values():
+                sizes = [len(s) for s, _ in some.found]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(some.ids, sizes)),
+                        pa.array(np.concatenate([n for _, n in some.found])),
+                        pa.array(np.concatenate([s for s, _ in some.found])),
+                    ],
+                    ["query_id", "vec_id", "score"],
+                )
 
         for batch in batches:
             for row in batch.to_pylist():
                 width = row["width"]
-                at = points.get(width, np.zeros((1, width)))
-                if row["q"] != now:
-                    if best:
-                        yield told()
-                    ids = np.frombuffer(row["query_ids"], np.int64)
-                    now, best = row["q"], Best(ids, _matrix(row["queries"], width, len(ids)), at, k)
-                ids = np.frombuffer(row["ids"], np.int64)
-                values = _matrix(row["vectors"], width, len(ids))
-                best.see(ids, values, _distances(values, at))
-        if best:
-            yield told()
-
-    met = (
-        _pack(vectors, VECTORS_IN_BLOCK)
-        .withColumn("q", F.explode(F.array(*(F.lit(b) for b in blocks))))
-        .join(asked, "q")
-        .where("width = query_width")
-        .select("q", "query_ids", "queries", "ids", "vectors", "width")
-        .sortWithinPartitions("q")
+                if row["cell"] != now:
+                    yield from told()
+                    now, blocks, best = row["cell"], {}, {}
+                if row["kind"] == 0:  # a cell's queries come before its vectors
+                    blocks.setdefault(width, []).append(row)
+                elif width in blocks:
+                    at = points.get(width, np.zeros((1, width)))
+                    if width not in best:
+                        best[width] = Best(*_matrix(blocks[width], width), at, k)
+                    ids, values = _matrix([row], width)
+                    best[width].see(ids, values, _distances(values, at))
+        yield from told()
+
+    found = (
+        met.select("cell", "kind", "ids", "vectors", "width")
+        .repartitionById(across * down, "cell")
+        .sortWithinPartitions("cell", "kind")
         .mapInArrow(scan, "query_id long, vec_id long, score long")
     )
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        met.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+        found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
