@@ -95,7 +95,7 @@ def copies_to_take(
     )
     rows = number_rows(rows, [named, name], ["doc_id"], place, docs.count(), first="size", facts=targets)
     offset = F.pmod(F.xxhash64(F.lit(seed), named, name), F.lit(1 << 32)) / float(1 << 32)
-    each = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    each = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # a source may have no words
     crossed = F.floor(each * (F.col(place) + 1) + offset) - F.floor(each * F.col(place) + offset)
     return rows.withColumn("copies", crossed.cast("int")).withColumn(
         "taken", F.col("size") * F.col("copies")
