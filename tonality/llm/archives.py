@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ from tonality.llm.frames import broadcast_if_small
 from tonality.session import ensure_checkpoint_dir
 
 RECORD_END = "\r\n\r\n"
+#: Records in a WARC file at most, since a file is read as a whole.
+RECORDS_IN_FILE = 10_000
 #: Fields of a header line by version of the archive.
 FIELDS = {
     "1": ["url", "ip", "date", "type", "length"],
@@ -75,12 +78,13 @@ def _http(block: bytes) -> tuple[bytes, bytes]:
     is all payload."""
     if not block.startswith(b"HTTP/"):
         return b"", block
-    head, end, payload = block.partition(b"\r\n\r\n")
-    return head + end, payload
+    empty_line = re.search(rb"\r?\n\r?\n", block)
+    end = empty_line.end() if empty_line else len(block)
+    return block[:end], block[end:]
 
 
 def _field(head: bytes, name: bytes) -> str | None:
-    for line in head.split(b"\r\n"):
+    for line in head.splitlines():
         key, _, value = line.partition(b":")
         if key.strip().lower() == name.lower():
             return value.strip().decode("latin-1")
@@ -88,7 +92,7 @@ def _field(head: bytes, name: bytes) -> str | None:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
+    return spark.read.format("binaryFile").load(folder).select("content")
 
 
 def read_arc(spark: SparkSession, folder: str, number_header: str, payloads: bool = True) -> DataFrame:
@@ -176,7 +180,7 @@ def convert(spark: SparkSession, arc: str, warc: str, number_header: str, least_
     record = F.concat(header.cast("binary"), F.col("head"), F.when(revisits, nothing).otherwise(F.col("payload")))
     full.select(record.cast("string").alias("value")).write.option("lineSep", RECORD_END).option(
         "compression", "gzip"
-    ).text(warc)
+    ).option("maxRecordsPerFile", RECORDS_IN_FILE).text(warc)
 
 
 def read_warc(spark: SparkSession, folder: str, number_header: str) -> DataFrame:
