@@ -30,3 +30,17 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     above that a join shuffles both sides.  ``df`` should be cheap to count,
     such as a checkpoint, and have a few short columns."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
+    """``rows`` inner-joined with ``facts``, which has one row a key and tells
+    in ``size`` how many of the ``total`` rows share it.
+
+    A key with more than a thousandth of the rows would crowd one task, so its
+    rows stay where they are: there are fewer than a thousand such facts, and
+    they are broadcast.  All others are shuffled.  Both frames are read twice
+    and should be checkpoints.
+    """
+    hot = F.broadcast(facts.where(F.col(size) > total // 1000))
+    others = rows.join(hot.select(*keys), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(others.join(facts.where(F.col(size) <= total // 1000), keys))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonality.llm.frames import join_facts
 from tonality.llm.numbering import number_rows
 from tonality.session import ensure_checkpoint_dir
 
@@ -52,17 +53,16 @@ def propagate(members: DataFrame, quotas: list[int], seed: int = 0, most_rounds:
     for turn in range(most_rounds):
         room = [max(0, q - n) for q, n in zip(quotas, _loads(placed, shards), strict=True)]
         # What each group offers: its members' count in every shard.
-        seated = members.join(placed, "node")
-        tally = seated.groupBy("group", F.col("shard").alias("to")).agg(F.count("*").alias("votes"))
-        wish = F.struct("votes", F.xxhash64(F.lit(seed), "group", "to").alias("tie"), "to")
+        seated = members.join(placed, "node").checkpoint()
+        tally = seated.groupBy("group", "shard").agg(F.count("*").alias("votes"))
+        wish = F.struct("votes", F.xxhash64(F.lit(seed), "group", "shard").alias("tie"), F.col("shard").alias("to"))
         # A document can stay or go to the best shard that has room.
-        best = (
-            tally.where(_by_shard(room, "to") > 0).groupBy("group").agg(F.max(wish).alias("best"))
-        )
-        here = tally.select("group", F.col("to").alias("shard"), wish.alias("own"))
+        offers = tally.select(
+            "group", "shard", "votes", wish.alias("own"),
+            F.max(F.when(_by_shard(room) > 0, wish)).over(Window.partitionBy("group")).alias("best"),
+        ).checkpoint()
         wanted = (
-            seated.join(here, ["group", "shard"])
-            .join(best, "group", "left")
+            join_facts(seated, offers, ["group", "shard"], "votes", seated.count())
             .groupBy("node", "shard")
             .agg(F.max(F.when(F.col("best") > F.col("own"), F.col("best"))).alias("best"), F.max("own").alias("own"))
             .select("node", "shard", F.when(F.col("best") > F.col("own"), F.col("best.to")).alias("to"))
@@ -101,8 +101,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     ).checkpoint()
     total = rows.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
-    placed = propagate(rows.join(groups, "group").select("node", "group"), quotas, seed)
+    groups = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    linked = join_facts(rows.select("node", "group"), groups, ["group"], "n", total)
+    placed = propagate(linked.select("node", "group"), quotas, seed)
     # Linked rows keep their places as far as the quota goes; all others are
     # numbered through and fill the places left, shard after shard.
     ranked = number_rows(placed, ["shard"], ["node"], "slot", total).where(

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.frames import broadcast_if_small
+from tonality.llm.frames import broadcast_if_small, join_facts
 from tonality.operators.components import connected_components
 from tonality.session import ensure_checkpoint_dir
 
@@ -186,14 +186,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     found = fingerprints(docs, shingle, seed).checkpoint()
-    first = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = connected_components(links(first.where("first_id is not null")))
+    first = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).checkpoint()
+    joined = connected_components(links(first.where("first_id is not null").drop("n")))
     label = first.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        "fingerprint", F.coalesce("label", "first_id").alias("component_id")
-    )
-    # Most fingerprints belong to one document, which is its own component
-    # unless it is linked; the join below moves two longs a row.
-    return found.join(label, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "n", F.coalesce("label", "first_id").alias("component_id")
+    ).checkpoint()
+    return join_facts(found, label, ["fingerprint"], "n", found.count()).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
