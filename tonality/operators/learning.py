@@ -189,7 +189,8 @@ def lexicon_expansion(
     total mass of one so that a longer list does not outweigh a shorter one.
     A word's score is (positive - negative) / (positive + negative) of the
     settled masses.  Rounds stop when no mass moves by more than
-    ``tolerance``.  Returns word, score, degree, seed, rounds and a proposed
+    ``tolerance``; each shrinks the movement by ``1 - restart``, so 40 are
+    enough for the defaults, and too few are an error.  Returns word, score, degree, seed, rounds and a proposed
     list for non-seed words with at least ``min_degree`` co-occurrences and
     ``|score| >= cut``; collapsed links (words starting with ``http``) are
     never proposed.
@@ -244,6 +245,8 @@ def lexicon_expansion(
         mass = nxt
         if moved is None or moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"the walks did not settle within {max_rounds} rounds; allow more or a larger tolerance")
     total = F.col("p") + F.col("n")
     score = F.when(total > 0, (F.col("p") - F.col("n")) / total).otherwise(F.lit(0.0))
     scored = base.join(mass, "word").select("word", "degree", "seed", score.alias("score"))

@@ -73,6 +73,13 @@ def read_kafka(spark: SparkSession, brokers: str, topics: str = DEFAULT_TOPICS)
     return spark.read.format("kafka").options(**kafka_options(brokers, topics)).load()
 
 
+def read_kafka_stream(
+    spark: SparkSession, brokers: str, topics: str = DEFAULT_TOPICS, starting: str = "latest"
+) -> DataFrame:
+    """Stream of a Kafka topic set (needs the Kafka connector)."""
+    return spark.readStream.format("kafka").options(**kafka_options(brokers, topics, starting)).load()
+
+
 def read_bus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed Parquet files that carry the bus columns."""
     reader = spark.readStream.schema(BUS_SCHEMA)
