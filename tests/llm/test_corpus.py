@@ -85,6 +85,29 @@ def test_changed_questions_are_found(spark, odd_docs):
     assert templates.without_leaks(odd_docs, items).count() == 8
 
 
+def test_windows_with_unevenly_changed_values_do_not_count(spark):
+    asked = "A pump fills 10 tanks in one hour while another pump fills 10 tanks in two hours"
+    uneven = asked.replace("10", "11", 1).replace("10", "12")
+    docs = spark.createDataFrame([(1, uneven), (2, asked.replace("10", "12"))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, asked)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()] == [(2, 7)]
+
+
+def test_texts_without_a_template_are_found_word_for_word(spark):
+    # Made-up questions and documents.
+    long = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(100))
+    asked = [(1, "Who wrote Hamlet?"), (2, "1 2 3 5 8 13 21 34 55 what next"), (3, "日本の首都はどこですか"), (4, long), (5, "?!")]
+    texts = [
+        (1, "Quiz. who wrote hamlet and when"), (2, "so 1 2 3 5 8 13 21 34 55 what next?"), (3, "問題日本の首都はどこですか答え"),
+        (4, "x " + " ".join(long.split()[30:70]) + " y"), (5, "who wrote"), (6, "1 2 3 5 9 14 23 37 60 what next"), (7, "日本の都はどこ"),
+        (8, " ".join(long.split()[30:45])),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect())
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_token_counts_equal_whole_texts(spark, odd_docs):
     file, rng = read_file(), random.Random(3)
     tokenizer = load(file)

@@ -6,6 +6,9 @@ words are hashed and joined with those of the benchmark.  So a question is
 found even when its numbers or names were changed; what stood in the
 placeholders is then compared, and a run of windows counts only if the same
 benchmark value always became the same document value.
+
+Windows of few words besides placeholders, and texts shorter than a window, say
+too little as templates.  They are sought word for word.
 """
 
 from __future__ import annotations
@@ -17,8 +20,13 @@ from tonality.llm.frames import broadcast_if_small
 from tonality.operators.parse import barrier
 from tonality.session import ensure_checkpoint_dir
 
+#: Letters of scripts written without spaces: each is a word of its own.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\u30FC\uFF70"
 #: A number with its separators, or letters; before it, what ends a sentence.
-WORD = r"(?:[.!?\n]\s*)?(?:\p{N}+(?:[.,:/]\p{N}+)*|\p{L}[\p{L}\p{M}]*)"
+WORD = (
+    r"(?:[.!?\n]\s*)?(?:\p{N}+(?:[.,:/]\p{N}+)*"
+    rf"|[\p{{L}}&&[^{UNSPACED}]][\p{{L}}\p{{M}}&&[^{UNSPACED}]]*|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*)"
+)
 SENTENCE_END = ".!? \t\r\n\v\f"
 #: Units of measure, read as such after a number only.
 UNITS = (
@@ -32,8 +40,10 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 WINDOW = 8
 #: Least words of a window that are no placeholders.
 LITERALS = 4
-#: Least share of a benchmark text's windows that a document must hold.
+#: Least share of a benchmark text's windows that a document must hold, or
+#: else least words that it must hold unchanged and in place.
 COVERED = 0.5
+VERBATIM = 20
 
 
 def _words(text: str = "text") -> Column:
@@ -82,21 +92,52 @@ def _windows(templates: DataFrame, key: str, place: str, window: int) -> DataFra
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, literals: int = LITERALS) -> DataFrame:
-    """(item_id, item_place, hash) of the windows that can tell a question
-    apart: those with at least ``literals`` words that are no placeholders."""
-    read = _templates(benchmark, "item_id")
-    placeholder = F.transform("template", lambda w: w.isin(NUMBER, NAME, UNIT).cast("int"))
-    marked = barrier(read, F.col("item_id"), F.col("template"), placeholder.alias("placeholder"))
-    plain = window - F.aggregate(F.slice("placeholder", F.col("item_place") + 1, window), F.lit(0), lambda a, b: a + b)
-    both = _windows(marked.select("item_id", "template"), "item_id", "item_place", window)
-    return both.join(marked.select("item_id", "placeholder"), "item_id").where(plain >= literals).select(
-        "item_id", "item_place", "hash"
+    """(item_id, item_place, size, hash) of every window.  ``size`` is 0 for
+    templates, which have at least ``literals`` words that are no placeholders.
+    Other windows are of ``size`` literal words: ``window``, or all words of a
+    shorter text."""
+    read = _templates(benchmark, "item_id").where(F.size("words") > 0)
+    marked = barrier(
+        read,
+        F.col("item_id"),
+        F.col("template"),
+        F.transform("words", _literal).alias("literal"),
+        F.transform("template", lambda w: (~w.isin(NUMBER, NAME, UNIT)).cast("int")).alias("plain"),
+        F.least(F.size("words"), F.lit(window)).alias("size"),
+    )
+    placed = marked.select("*", F.explode(F.sequence(F.lit(0), F.size("literal") - F.col("size"))).alias("item_place"))
+    at = F.col("item_place") + 1
+    plain = F.aggregate(F.slice("plain", at, window), F.lit(0), lambda a, b: a + b)
+    typed = (F.col("size") == window) & (plain >= literals)
+    return placed.select(
+        "item_id",
+        "item_place",
+        F.when(typed, 0).otherwise(F.col("size")).alias("size"),
+        F.when(typed, F.xxhash64(F.slice("template", at, window)))
+        .otherwise(F.xxhash64("size", F.slice("literal", at, F.col("size"))))
+        .alias("hash"),
     ).distinct()
 
 
-def _changed_unevenly(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame | None:
-    """(doc_id, item_id, shift) of runs in which one benchmark value became
-    different document values; None if no window found has a placeholder."""
+def _literal_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """(doc_id, place, hash) for every run of literal words of the given sizes."""
+    words = barrier(docs, F.col("doc_id"), _words().alias("words"))
+    literal = barrier(words, F.col("doc_id"), F.transform("words", _literal).alias("literal"))
+    # Runs cut short by the end of a text are hashed with the full size, which
+    # no benchmark window has with so few words.
+    hashes = F.transform(
+        F.sequence(F.lit(1), F.size("literal")),
+        lambda i: F.array(*(F.xxhash64(F.lit(size), F.slice("literal", i, size)) for size in sizes)),
+    )
+    placed = literal.where(F.size("literal") > 0).select("doc_id", F.posexplode(hashes).alias("place", "hashes"))
+    return placed.select("doc_id", "place", F.explode("hashes").alias("hash"))
+
+
+def _changes(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame | None:
+    """(doc_id, item_id, shift, changed, uneven) of runs with changed values:
+    the places in the benchmark text where the document has another value, and
+    those of values that became different document values.  None if no window
+    found has a placeholder."""
     items = _templates(benchmark, "item_id").select("item_id", F.posexplode("template").alias("slot", "type"), "words")
     slots = items.where(F.col("type").isin(NUMBER, NAME, UNIT)).select(
         "item_id", "slot", _literal(F.get("words", F.col("slot"))).alias("value")
@@ -112,14 +153,24 @@ def _changed_unevenly(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, wi
         return None
     some = broadcast_if_small(filled.select("doc_id").distinct().checkpoint())
     words = barrier(docs.join(some, "doc_id", "left_semi"), F.col("doc_id"), _words().alias("words"))
+    now = _literal(F.get("words", F.col("slot") + F.col("shift")))
+    slots = F.collect_list("slot")
     return (
         filled.join(words, "doc_id")
-        .select("doc_id", "item_id", "shift", "value", _literal(F.get("words", F.col("slot") + F.col("shift"))).alias("now"))
+        .select("doc_id", "item_id", "shift", "slot", "value", now.alias("now"))
         .groupBy("doc_id", "item_id", "shift", "value")
-        .agg(F.min("now").alias("least"), F.max("now").alias("most"))
-        .where("least <> most")
-        .select("doc_id", "item_id", "shift")
-        .distinct()
+        .agg(
+            F.min("now").alias("least"),
+            F.max("now").alias("most"),
+            slots.alias("slots"),
+            F.collect_list(F.when(F.col("now") != F.col("value"), F.col("slot"))).alias("changed"),
+        )
+        .where(F.size("changed") > 0)
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(
+            F.flatten(F.collect_list("changed")).alias("changed"),
+            F.flatten(F.collect_list(F.when(F.col("least") != F.col("most"), F.col("slots")))).alias("uneven"),
+        )
     )
 
 
@@ -129,34 +180,68 @@ def find_leaks(
     window: int = WINDOW,
     literals: int = LITERALS,
     covered: float = COVERED,
+    verbatim: int = VERBATIM,
 ) -> DataFrame:
     """(doc_id, item_id, windows, found, share): documents of ``docs`` (doc_id,
     text) that hold at least ``covered`` of the windows of a benchmark text of
-    ``benchmark`` (item_id, text).
-
-    Null and empty texts have no windows.  Neither have benchmark texts of
-    fewer than ``window`` words, which are too short to be told from chance.
-    A passage held twice counts once, and so do repeated rows.  Rows without
-    an id are not reported.
+    ``benchmark`` (item_id, text), or at least ``verbatim`` of its words
+    unchanged and in place.
+
+    Windows sought word for word count in the share only if the text has no
+    others.  So a text of fewer than ``window`` words is found wherever all its
+    words stand in a row, however common they are.  Null texts and texts
+    without a letter or number are not sought.  A passage held twice counts
+    once, and so do repeated rows.  Rows without an id are not reported.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.where("doc_id is not null")
     sought = benchmark_windows(benchmark.where("item_id is not null"), window, literals).checkpoint()
-    read = _templates(docs.where("doc_id is not null"), "doc_id").select("doc_id", "template")
-    hits = (
-        _windows(read, "doc_id", "place", window)
-        .join(broadcast_if_small(sought), "hash")
-        .select("doc_id", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"))
-        .checkpoint()
+
+    def found_in(windows: DataFrame, some: DataFrame) -> DataFrame:
+        shift = (F.col("place") - F.col("item_place")).alias("shift")
+        return windows.join(broadcast_if_small(some), "hash").select("doc_id", "item_id", "item_place", shift, "size")
+
+    read = _templates(docs, "doc_id").select("doc_id", "template")
+    hits = found_in(_windows(read, "doc_id", "place", window), sought.where("size = 0")).checkpoint()
+    changes = _changes(hits, docs, benchmark, window)
+    hits = hits.withColumn("same", F.lit(True))
+    if changes is not None:
+
+        def holds(slots: str) -> Column:
+            first = F.col("item_place")
+            return F.coalesce(F.exists(slots, lambda s: (s >= first) & (s < first + window)), F.lit(False))
+
+        hits = (
+            hits.drop("same")
+            .join(changes, ["doc_id", "item_id", "shift"], "left")
+            .where(F.coalesce(F.size("uneven"), F.lit(0)) <= 0)
+            .select("doc_id", "item_id", "item_place", "shift", "size", (~holds("changed")).alias("same"))
+        )
+    sizes = [r["size"] for r in sought.where("size > 0").select("size").distinct().collect()]
+    if sizes:
+        exact = found_in(_literal_windows(docs, sizes), sought.where("size > 0"))
+        hits = hits.unionByName(exact.withColumn("same", F.lit(True)))
+    hits = hits.checkpoint()
+
+    typed, place = F.col("size") == 0, F.col("item_place")
+    totals = sought.groupBy("item_id").agg(
+        F.count_distinct(F.when(typed, place)).alias("typed"), F.count_distinct(place).alias("all")
+    ).select("item_id", (F.col("typed") > 0).alias("by_template"), F.when(F.col("typed") > 0, F.col("typed")).otherwise(F.col("all")).alias("windows"))
+    copied = (
+        hits.where("same")
+        .groupBy("doc_id", "item_id", "shift")
+        .agg(F.count_distinct("item_place").alias("run"))
+        .where(F.col("run") > verbatim - window)
+        .select("doc_id", "item_id", F.lit(True).alias("copied"))
+        .distinct()
     )
-    uneven = _changed_unevenly(hits, docs, benchmark, window)
-    if uneven is not None:
-        hits = hits.join(uneven, ["doc_id", "item_id", "shift"], "left_anti")
-    sizes = sought.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     return (
         hits.groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("item_place").alias("found"))
-        .join(sizes, "item_id")
-        .where(F.col("found") >= covered * F.col("windows"))
+        .agg(F.count_distinct(F.when(typed, place)).alias("typed"), F.count_distinct(place).alias("all"))
+        .join(totals, "item_id")
+        .join(copied, ["doc_id", "item_id"], "left")
+        .withColumn("found", F.when(F.col("by_template"), F.col("typed")).otherwise(F.col("all")))
+        .where((F.col("found") >= covered * F.col("windows")) | F.col("copied"))
         .select("doc_id", "item_id", "windows", "found", (F.col("found") / F.col("windows")).alias("share"))
     )
 
