@@ -81,7 +81,8 @@ def test_changed_questions_are_found(spark, odd_docs):
     uneven = asked.replace("at 10 and", "at 11 and")
     docs = spark.createDataFrame([(1, f"x. {same} y"), (2, uneven), (3, "other words " * 20), (4, None)], "doc_id long, text string")
     items = spark.createDataFrame([(7, asked), (8, None), (9, "too short")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()] == [(1, 7)]
+    # Document 2 changed one of two equal numbers; most of it is still word for word.
+    assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(1, 7), (2, 7)]
     assert templates.without_leaks(odd_docs, items).count() == 8
 
 

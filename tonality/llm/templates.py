@@ -4,8 +4,8 @@ Texts are read as templates: numbers, names and units of measure become typed
 placeholders and all other words stay, in lower case.  Windows of template
 words are hashed and joined with those of the benchmark.  So a question is
 found even when its numbers or names were changed; what stood in the
-placeholders is then compared, and a run of windows counts only if the same
-benchmark value always became the same document value.
+placeholders is then compared, and a window with changes counts only if each of
+its benchmark values became the same document value throughout.
 
 Windows of few words besides placeholders, and texts shorter than a window, say
 too little as templates.  They are sought word for word.
@@ -214,7 +214,7 @@ def find_leaks(
         hits = (
             hits.drop("same")
             .join(changes, ["doc_id", "item_id", "shift"], "left")
-            .where(F.coalesce(F.size("uneven"), F.lit(0)) <= 0)
+            .where(~holds("changed") | ~holds("uneven"))
             .select("doc_id", "item_id", "item_place", "shift", "size", (~holds("changed")).alias("same"))
         )
     sizes = [r["size"] for r in sought.where("size > 0").select("size").distinct().collect()]
