@@ -75,3 +75,18 @@ def test_pairs_in_the_middle_of_crowded_buckets_are_found(spark):
     got = {r["id"]: r["cluster_id"] for r in near_duplicates(df).collect()}
     want = _truth(posts)
     assert sum(got.get(i) == c for i, c in want.items()) >= 0.95 * len(want)
+
+
+def test_every_pair_among_posts_of_one_template_is_found(spark):
+    # Made-up posts: any two share a passage and are 0.75 similar, those of a pair 0.806.
+    def word(i):
+        return "w" + "".join(chr(97 + int(d)) for d in str(i))
+
+    passage, own, posts = " ".join(word(i) for i in range(50)), iter(range(100, 100_000)), []
+    for i in range(400):
+        shared = [next(own) for _ in range(2)]
+        for post in (i, 1000 - i):
+            posts.append((post, " ".join([passage, *map(word, shared + [next(own) for _ in range(6)])])))
+    df = spark.createDataFrame(posts, "id bigint, clean_text string")
+    got = {r["id"]: r["cluster_id"] for r in near_duplicates(df).collect()}
+    assert got == {post: min(post, 1000 - post) for post, _ in posts}

@@ -2,7 +2,7 @@
 
 Posts are compared by the Jaccard index of their shingle sets (consecutive
 word triples of the normalized text, or the word set for posts under three
-words).  The job never forms all pairs inside a group:
+words).  Every pair that reaches the threshold ends up in one cluster:
 
 1. Posts with identical shingle sets are grouped by a SHA-256 digest of the
    set and linked to the group's smallest id (a star), through a grouped
@@ -12,11 +12,14 @@ words).  The job never forms all pairs inside a group:
    (``xxhash64`` with the function index as a second argument).  Sets that
    agree on all rows of some band share a bucket, and those that also agree
    on one of the ``finer`` bands after it share a finer bucket.  Every
-   member of a bucket is compared with its smallest and largest member only;
-   similar sets in the middle of a crowded bucket meet in the finer ones.
+   member of a bucket is compared with its smallest and largest member only,
+   which joins most of a large group at little cost.
 3. Candidate links are verified with the exact Jaccard index and kept at
-   ``threshold`` or above.
-4. The links' connected components are found.
+   ``threshold`` or above, and their connected components are found.
+4. Similar sets that are still in different components are found by their
+   rarest shingles.  Two sets can only be similar if they share one of these,
+   early enough in both for the rest to make up the overlap.  So no pair is
+   missed.  These links are verified too and join the components.
 
 The cluster id is the smallest post id of the component.
 """
@@ -52,6 +55,36 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): all pairs of ``sets`` (rep, s) that may reach the threshold and
+    have different labels in ``labels`` (node, label)."""
+    shingles = sets.select("rep", F.explode(F.transform("s", lambda x: F.xxhash64(x))).alias("g"))
+    often = shingles.groupBy("g").agg(F.count("*").alias("often"))
+    ordered = shingles.join(often, "g").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("often", "g"))).alias("g"))
+    n = F.size("g")
+    # Rounding must not shorten what is compared.
+    first = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
+    rare = (
+        ordered.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
+        .select("rep", F.coalesce("label", "rep").alias("label"), n.alias("n"), F.posexplode(F.slice("g", 1, first)).alias("at", "g"))
+        .select("rep", "label", "n", (F.col("n") - F.col("at")).alias("left"), F.col("g.g").alias("g"))
+        .checkpoint()
+    )
+    x, y = rare.alias("x"), rare.alias("y")
+    needed = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-9
+    return (
+        x.join(
+            y,
+            (F.col("x.g") == F.col("y.g"))
+            & (F.col("x.rep") < F.col("y.rep"))
+            & (F.col("x.label") != F.col("y.label"))
+            & (F.least("x.left", "y.left") >= needed),
+        )
+        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     keyed: DataFrame,
     threshold: float = 0.8,
@@ -104,17 +137,21 @@ def near_duplicates(
         .distinct()
     )
 
-    # 3. exact verification
-    sets = reps.select(F.col("rep"), F.col("s"))
-    verified = (
-        cand.join(sets.withColumnRenamed("rep", "a").withColumnRenamed("s", "sa"), "a")
-        .join(sets.withColumnRenamed("rep", "b").withColumnRenamed("s", "sb"), "b")
-        .where(jaccard(F.col("sa"), F.col("sb")) >= F.lit(threshold))
-        .select("a", "b")
-    )
-
-    # 4. components over representatives
-    labels = connected_components(verified)
+    # 3. exact verification, and components over representatives
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(reps.select(F.col("rep").alias("a"), F.col("s").alias("sa")), "a")
+            .join(reps.select(F.col("rep").alias("b"), F.col("s").alias("sb")), "b")
+            .where(jaccard(F.col("sa"), F.col("sb")) >= F.lit(threshold))
+            .select("a", "b")
+        )
+
+    labels = connected_components(verified(cand))
+
+    # 4. similar sets in different components
+    more = verified(rare_shingle_pairs(reps, labels, threshold)).checkpoint()
+    if not more.isEmpty():
+        labels = connected_components(more.unionByName(labels.select(F.col("node").alias("a"), F.col("label").alias("b"))))
     labelled = members.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
         "id", F.coalesce("label", "rep").alias("cluster_id")
     )
