@@ -20,6 +20,13 @@ def test_expansion_follows_its_neighbours(spark):
     assert out["good"]["seed"] and out["good"]["proposed"] is None
 
 
+def test_expansion_keeps_one_letter_words(spark):
+    # Made-up posts: 'x' is a seed, 'q' a word beside it.
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(["x q", "bad gloomy"])], "id bigint, keywords string")
+    out = {r["word"]: r for r in LR.lexicon_expansion(df, Lexicons.of(["x"], ["bad"], []), min_degree=1).collect()}
+    assert out["x"]["seed"] and out["q"]["proposed"] == "positive"
+
+
 def test_word_polarity_signs(spark):
     keyed = spark.createDataFrame(
         [(i, t) for i, t in enumerate(["lovely day", "lovely view", "awful day", "awful rain", "plain day"])],

@@ -156,7 +156,7 @@ def cooccurrence_edges(keyed: DataFrame, window: int = 2) -> DataFrame:
     yields O(length * window) pairs, never all pairs of its words."""
     toks = barrier(
         keyed,
-        F.filter(F.regexp_extract_all("keywords", F.lit("[a-z]+"), 0), lambda t: F.length(t) > 1).alias("t"),
+        F.regexp_extract_all("keywords", F.lit("[a-z]+"), 0).alias("t"),
     )
     parts = []
     for k in range(1, window + 1):
