@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tonality.llm import mixing, nearest, quality, sharding, simhash, templates
 from tonality.llm.language_model import score_texts
+from tonality.llm.line_index import LineIndex
 from tonality.llm.token_counts import add_token_counts
 from tonality.llm.tokenizing import read_file
+from tonality.session import new_work_dir
 from tonality.sources.tables import read_table
 
 
@@ -71,3 +73,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return score_texts(docs.withColumn("held_out", held_out))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines before and after those that others repeat are
+    dropped, with the digest of the text that stays."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    index = LineIndex(spark, new_work_dir(spark, "lines"))
+    index.insert(docs)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
