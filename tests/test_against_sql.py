@@ -58,6 +58,9 @@ CASES = {
     "term_match_counts": sql.TERM_MATCH_COUNTS,
     "ingest_job": sql.INGEST_JOB,
     "raw_publish": sql.RAW_PUBLISH,
+    "trending_keywords": sql.TRENDING_KEYWORDS,
+    "term_suggestions": sql.TERM_SUGGESTIONS,
+    "missed_posts_backfill": sql.MISSED_POSTS_BACKFILL,
     "feed_preview": sql.FEED_PREVIEW,
     "term_sentiment": sql.TERM_SENTIMENT,
     "sentiment_drift": sql.SENTIMENT_DRIFT,

@@ -27,6 +27,7 @@ TOP_LEVEL_FIELDS = (
     "id",
     "lang",
     "text",
+    "id_str",
     "created_at",
     "user",
     "entities",

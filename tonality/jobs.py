@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.operators import bus_reports as BR
+from tonality.operators import influence as INF
 from tonality.operators import ingest as I
 from tonality.operators import labels as L
+from tonality.operators import languages as LANG
 from tonality.operators import learning as LR
 from tonality.operators import lexicon_checks as LC
 from tonality.operators import parse as P
@@ -21,10 +23,13 @@ from tonality.operators import reports as R
 from tonality.operators import scoring as S
 from tonality.operators import similarity as SIM
 from tonality.operators import store as ST
+from tonality.operators import trends as T
 from tonality.plans import analyzer as A
+from tonality.plans import backfill as BF
 from tonality.plans import collector as C
 from tonality.operators.latest import MESSAGE_ORDER, latest_per_key
 from tonality.plans.keyed_table import KeyedTable
+from tonality.plans.repair import repair_quarantine
 from tonality.session import ensure_checkpoint_dir, new_work_dir, read_written
 from tonality.sources import bus as B
 from tonality.sources.lexicon import Lexicons, require_lists, lexicon_load as _lexicon_load
@@ -207,6 +212,18 @@ def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_latest()
 
 
+def quarantine_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the analyzer's quarantine again, add the posts found to its keyed
+    table and return them."""
+    lex = lexicons(spark, tables_dir)
+    work = new_work_dir(spark, "repair")
+    table = KeyedTable(spark, f"{work}/table")
+    A.write_batch(bus_records(spark, tables_dir), 0, table, f"{work}/quarantine", print_results=False, lex=lex)
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, reason string, payload string, batch_id int"
+    quarantined = read_written(spark, f"{work}/quarantine", schema)
+    return repair_quarantine(quarantined, lex, table, 1, f"{work}/second")
+
+
 def result_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten results that come first by id, text and keywords."""
     return A.result_preview(_scored(spark, tables_dir))
@@ -356,6 +373,17 @@ def delete_notice_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read_latest()
 
 
+def missed_posts_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored posts that the store misses or holds in part or outdated; their
+    cells are written as new versions."""
+    missed = BF.missed_posts(delete_notice_apply(spark, tables_dir), ST.store_read_latest(_cells(spark, tables_dir)))
+    out = new_work_dir(spark, "missed")
+    missed.write.parquet(out)
+    written = spark.read.parquet(out)
+    BF.backfill_cells(written).write.parquet(out + "-cells")
+    return written.drop("last_write")
+
+
 def notice_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, deletion notices and how many named posts were stored."""
     notices = P.parse_messages(bus_records(spark, tables_dir), detail={"deleted_id"}).where(
@@ -450,6 +478,33 @@ def latest_status_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.latest_status_per_id(_accepted_detail(spark, tables_dir, {"screen_name", "created_at"}))
 
 
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's influence in the graph of mentions."""
+    fields = {"screen_name", "mentions"}
+    posts = _accepted_detail(spark, tables_dir, fields).select("id", *MESSAGE_ORDER, *fields)
+    return INF.author_influence(latest_per_key(posts, "id"))
+
+
+def trending_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the keywords that rose most against the week before."""
+    return T.trending_keywords(keyed_rows(spark, tables_dir, {"created_at"}, ["tokens", "sentiment"]))
+
+
+def term_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked term, words found far more often with it than elsewhere."""
+    stop = read_table(spark, tables_dir, "lexicon_lines").where("list_name = 'stop'").select(F.col("entry").alias("word"))
+    terms = terms_table(spark, tables_dir)
+    return T.term_suggestions(_statuses(spark, tables_dir), terms, I.load_terms(terms), stop)
+
+
+def language_identify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post's language as its text suggests, learned from tagged posts."""
+    parsed = _all_parsed_detail(spark, tables_dir, {"string_text"})
+    posts = parsed.where("id IS NOT NULL AND string_text IS NOT NULL")
+    posts = posts.select("id", *MESSAGE_ORDER, "lang", F.col("string_text").alias("text"))
+    return LANG.language_identify(latest_per_key(posts, "id"))
+
+
 def id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids accepted with more than one distinct text."""
     return BR.id_conflicts(P.accepted(_parsed(spark, tables_dir)))

@@ -39,6 +39,9 @@ DETAIL_SOURCES = {
     "mentions": "entities",
     "retweeted_id": "retweeted_status",
     "deleted_id": "delete",
+    "string_text": "text",
+    "id_str": "id_str",
+    "id_text": "id",
 }
 DETAIL_COLUMNS = tuple(DETAIL_SOURCES)
 
@@ -54,7 +57,7 @@ def _detail_columns(detail) -> list[str]:
     return [c for c in DETAIL_COLUMNS if c in set(detail)]
 
 
-def parse_messages(records: DataFrame, detail=False) -> DataFrame:
+def parse_messages(records: DataFrame, detail=False, keep=()) -> DataFrame:
     """One row per record: coordinates, ``value``, ``payload`` and parsed fields.
 
     Always present: ``parsed``, ``id``, ``lang``, ``text``, ``notice`` (the
@@ -62,11 +65,11 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
     parsed payload, else null) and ``notice_kinds`` (all of them present).  ``detail`` adds parsed fields of the post:
     ``True`` for all of ``DETAIL_COLUMNS``, or a collection naming the ones
     wanted; only the top-level keys those need are parsed.  Fields are null
-    when the payload is not parsed.
+    when the payload is not parsed.  ``keep`` names further columns to carry.
     """
     wanted = _detail_columns(detail)
     fields = list(CORE_FIELDS) + [k for k in J.TOP_LEVEL_FIELDS if k not in CORE_FIELDS and k in {DETAIL_SOURCES[c] for c in wanted}]
-    coords = [c for c in COORDS if c in records.columns]
+    coords = [c for c in COORDS if c in records.columns] + list(keep)
     staged = J.allow_repeated_keys(records).select(
         *coords,
         "value",
@@ -122,6 +125,9 @@ def parse_messages(records: DataFrame, detail=False) -> DataFrame:
         "mentions": lambda: strings_at(j["entities"], "$.user_mentions", "screen_name"),
         "retweeted_id": lambda: J.path_integer(j["retweeted_status"], "$.id"),
         "deleted_id": lambda: J.path_integer(j["delete"], "$.status.id"),
+        "string_text": lambda: J.json_string(j["text"]),
+        "id_str": lambda: J.json_string(j["id_str"]),
+        "id_text": lambda: J.json_string(j["id"]),
     }
     out += [when_ok(builders[c]()).alias(c) for c in wanted]
     return barrier(checked, *out)
@@ -160,14 +166,19 @@ def rejection_reason(lang: str = "en") -> Column:
     )
 
 
-def rejected_payloads(parsed: DataFrame, lang: str = "en") -> DataFrame:
-    """Every dropped message with one reason and its payload."""
+def quarantine(parsed: DataFrame, lang: str = "en") -> DataFrame:
+    """Every dropped message with its time, one reason and its payload."""
     return (
-        parsed.select("topic", "partition", "offset", rejection_reason(lang).alias("reason"), "payload")
+        parsed.select("topic", "partition", "offset", "timestamp", rejection_reason(lang).alias("reason"), "payload")
         .where(F.col("reason").isNotNull())
     )
 
 
+def rejected_payloads(parsed: DataFrame, lang: str = "en") -> DataFrame:
+    """Every dropped message with one reason and its payload."""
+    return quarantine(parsed, lang).drop("timestamp")
+
+
 def drop_malformed(parsed: DataFrame) -> DataFrame:
     """Payloads that are not exactly one JSON object."""
     return parsed.where(~F.col("parsed")).select("topic", "partition", "offset", "payload")

@@ -703,3 +703,64 @@ SELECT topic, date_trunc('hour', timezone('UTC', "timestamp")) AS hour, count(*)
        count(*) FILTER (WHERE parsed AND id IS NOT NULL AND created_at IS NOT NULL
                         AND (epoch_us("timestamp") - epoch_us(created_at))::DOUBLE / 1e6 > 600) AS late
 FROM detail GROUP BY ALL"""
+
+TRENDING_KEYWORDS = _DETAIL_ANALYZER_SCORED + """,
+posts AS (SELECT id, created_at::DATE AS day, sentiment, tokens FROM keyed WHERE created_at IS NOT NULL),
+totals AS (SELECT day, count(*) AS n FROM posts GROUP BY day),
+counts AS (
+  SELECT day, token, count(*) AS posts, count(*) FILTER (WHERE sentiment = 'positive') AS positive
+  FROM (SELECT day, sentiment, unnest(list_distinct(tokens)) AS token FROM posts) WHERE token <> '' GROUP BY day, token
+),
+earlier AS (SELECT t.day, sum(e.n) AS n FROM totals t JOIN totals e ON e.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY t.day),
+expected AS (
+  SELECT c.day, c.token, c.posts, c.positive,
+         t.n * (coalesce((SELECT sum(b.posts) FROM counts b WHERE b.token = c.token AND b.day BETWEEN c.day - 7 AND c.day - 1), 0)
+                / e.n::DOUBLE) AS expected
+  FROM counts c JOIN totals t USING (day) JOIN earlier e USING (day)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, token) AS rank
+  FROM (SELECT *, round((posts - expected) / sqrt(expected + 1), 6) AS score FROM expected) WHERE score > 0
+)
+SELECT day, rank, token, posts, positive, expected, score FROM ranked WHERE rank <= 20"""
+
+TERM_SUGGESTIONS = _FEED + f""",
+words AS (
+  SELECT file_name, line_no, unnest(list_distinct(regexp_extract_all(lower(text), {_WORDS}))) AS word FROM statuses
+),
+counts AS (
+  SELECT term_id, word, count(*) AS posts FROM matches JOIN words USING (file_name, line_no)
+  WHERE word NOT IN (SELECT unnest(tw) FROM terms) AND word NOT IN (SELECT entry FROM lexicon_lines WHERE list_name = 'stop')
+  GROUP BY term_id, word
+),
+expected AS (
+  SELECT c.*, m.n * (w.n / (SELECT count(*) FROM statuses)::DOUBLE) AS expected
+  FROM counts c
+  JOIN (SELECT term_id, count(*) AS n FROM matches GROUP BY term_id) m USING (term_id)
+  JOIN (SELECT word, count(*) AS n FROM words GROUP BY word) w USING (word)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY term_id ORDER BY score DESC, word) AS rank
+  FROM (SELECT *, round((posts - expected) / sqrt(expected + 1), 6) AS score FROM expected) WHERE score > 0
+)
+SELECT term_id, rank, word, posts, expected, score FROM ranked WHERE rank <= 10"""
+
+MISSED_POSTS_BACKFILL = _DETAIL_ALL_TOPICS_SCORED + "," + _STORE_CTES + """,
+posts AS (
+  SELECT k.id, k.text, k.keywords, k.positive_score, k.negative_score, k.sentiment,
+    CASE WHEN s.row_key IS NULL THEN 'missing'
+         WHEN s.text IS NULL OR s.keywords IS NULL OR s.positive_score IS NULL OR s.negative_score IS NULL
+              OR s.sentiment IS NULL THEN 'incomplete'
+         WHEN s.text <> k.text THEN 'outdated' END AS reason
+  FROM keyed k LEFT JOIN stored s ON octet_length(s.row_key) = 8 AND s.id = k.id
+  WHERE k.id NOT IN (SELECT deleted_id FROM detail WHERE parsed AND deleted_id IS NOT NULL)
+)
+SELECT id, reason, text, keywords, positive_score, negative_score, sentiment FROM posts WHERE reason IS NOT NULL"""
+
+BUS_ARCHIVE = """
+SELECT DISTINCT "timestamp"::DATE AS day, topic, "partition", "offset", "timestamp", key, value FROM bus_messages"""
+
+SCORE_JOIN_STREAM = _ANALYZER_SCORED + """,
+sides AS (SELECT *, time_bucket(INTERVAL 2 SECONDS, "timestamp", TIMESTAMP '1970-01-01') AS window_start FROM result)
+SELECT l.window_start, l.id, l.text, l.keywords, l.positive_score, r.negative_score
+FROM sides l JOIN sides r USING (window_start, id, text, keywords)"""
