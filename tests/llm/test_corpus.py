@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,38 @@ def test_nearest_equals_brute_force(spark, monkeypatch, cell):
         assert [got[q, k + 1] for k in range(7)] == [(i, int(scores[i])) for i in best]
 
 
+def split_groups(spark, texts, shards):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sharding.assign_shards(docs, shards).groupBy("text_crc32").agg(F.count_distinct("shard").alias("n"))
+    return got.where("n > 1").count()
+
+
+def test_pairs_share_a_shard(spark):
+    """Also when the shards hold nothing else, but for a few that find no partner."""
+    pairs = [f"text {i // 2}" for i in range(640)]
+    assert split_groups(spark, pairs + [f"alone {i}" for i in range(160)], 8) == 0
+    assert split_groups(spark, pairs, 8) <= 6
+
+
+def test_quality_is_the_sum_over_all_pairs(spark, monkeypatch):
+    """Repeated words count once, with their part, in texts of several cuts too."""
+    from tonality.llm import words
+
+    monkeypatch.setattr(words.blocks, "__defaults__", (64,))
+    rng = np.random.default_rng(2)
+    model = quality.Model(0.1, rng.normal(size=quality.FEATURES), rng.normal(size=(quality.FEATURES, quality.FACTORS)))
+    texts = ["a b a a c", "", None, "one two three two one " * 40]
+    got = quality.score_batch(model, pa.array(texts, pa.string()), pa.array([9, None, 0, 5], pa.int64()))
+    for i, text in enumerate(texts):
+        one = quality._merged(pa.array([text], pa.string()), np.array([[9, np.nan, 0, 5][i]], float))
+        assert len(one[0]) == len(set((text or "").split()))
+        x = [*zip(one[0], one[1], strict=True), *((b, 1.0) for b in one[2][0])]
+        total = model.bias + sum(p * model.weights[f] for f, p in x)
+        for j, (f, p) in enumerate(x):
+            total += sum(p * q * (model.factors[f] @ model.factors[g]) for g, q in x[:j])
+        assert got[i] == pytest.approx(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+
 def test_quality_separates_held_out_texts(spark, odd_docs):
     rng = random.Random(5)
     text = lambda good: " ".join(rng.choice("abcdefgh") + ("" if good else "###") for _ in range(40))

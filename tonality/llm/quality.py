@@ -33,6 +33,8 @@ FEATURES = WORDS + STATISTICS * BINS
 FACTORS = 8
 #: Labelled rows that a model learns from at most, chosen by a hash of the id.
 TRAINING_ROWS = 20_000
+#: Words of a batch that are looked up at once.
+PIECE = 200_000
 
 _CLASSES = np.zeros((5, 256), np.uint8)
 _CLASSES[0, ord("A") : ord("Z") + 1] = 1
@@ -91,25 +93,40 @@ def _recorded(column: pa.Array) -> np.ndarray:
     return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
 
 
+def _merged(text: pa.Array, recorded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, part, bins): each text's different words, in order, and its bins.
+
+    A key is the row times ``FEATURES`` plus the word's feature; its part is
+    the share of the text's words that have this feature."""
+    found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for features, row in _read(text, recorded):
+        if features is not None:
+            keys, count = np.unique(row * FEATURES + features, return_counts=True)
+            found.append(keys)
+            times.append(count)
+    words, bins = row
+    # A text may span several cuts, which may share words.
+    keys, place = np.unique(np.concatenate(found), return_inverse=True)
+    count = np.bincount(place, np.concatenate(times), len(keys))
+    return keys, count / words[keys // FEATURES], bins
+
+
 def score_batch(model: Model, text: pa.Array, recorded: pa.Array) -> np.ndarray:
     """The chance of good quality of each text.
 
-    With x = 1 / words for a word and 1 for a bin, the pairs' sum is
-    half of (sum of x v)^2 less the sum of (x v)^2, factor by factor."""
-    rows = len(text)
-    table = np.column_stack((model.weights, (model.factors**2).sum(1), model.factors))
-    sums = np.zeros((rows, table.shape[1]))
-    for features, row in _read(text, _recorded(recorded)):
-        if features is None:
-            words, bins = row
-        elif len(row):
-            starts = np.flatnonzero(np.diff(row, prepend=-1))
-            sums[row[starts]] += np.add.reduceat(table[features], starts, axis=0)
-    share = 1 / np.maximum(words, 1)
-    sums *= share[:, None]
-    sums[:, 1] *= share
-    sums += table[bins].sum(1)
-    linear = model.bias + sums[:, 0] + ((sums[:, 2:] ** 2).sum(1) - sums[:, 1]) / 2
+    With x the part of a word and 1 for a bin, the pairs' sum is half of
+    (sum of x v)^2 less the sum of (x v)^2, factor by factor."""
+    keys, parts, bins = _merged(text, _recorded(recorded))
+    table = np.column_stack((model.weights, model.factors))
+    squares = (model.factors**2).sum(1)
+    sums, own = table[bins].sum(1), squares[bins].sum(1)
+    for at in range(0, len(keys), PIECE):
+        row, feature = np.divmod(keys[at : at + PIECE], FEATURES)
+        part = parts[at : at + PIECE]
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        sums[row[starts]] += np.add.reduceat(table[feature] * part[:, None], starts, axis=0)
+        own[row[starts]] += np.add.reduceat(squares[feature] * part**2, starts)
+    linear = model.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - own) / 2
     return 1 / (1 + np.exp(-np.clip(linear, -30, 30)))
 
 
@@ -161,17 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, owner = [], []
-            for features, row in _read(batch.column(0), _recorded(batch.column(1))):
-                if features is not None:
-                    pairs, times = np.unique(row * FEATURES + features, return_counts=True)
-                    found.append(pairs)
-                    owner.append(times)
-            words, bins = row
-            keys = np.concatenate(found or [np.zeros(0, np.int64)])
-            times = np.concatenate(owner or [np.zeros(0, np.int64)])
-            order = np.argsort(keys, kind="stable")
-            keys, parts = keys[order], (times[order] / words[keys[order] // FEATURES]).astype(np.float32)
+            keys, parts, bins = _merged(batch.column(0), _recorded(batch.column(1)))
             cuts = np.searchsorted(keys // FEATURES, np.arange(batch.num_rows + 1))
             texts = [
                 (np.append(keys[a:b] % FEATURES, own).astype(np.int32).tobytes(), np.append(parts[a:b], np.ones(len(own))).astype(np.float32).tobytes())

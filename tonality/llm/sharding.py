@@ -3,10 +3,11 @@
 Documents are linked when they belong to the same group, by default when
 their texts are equal.  Balanced label propagation places them: every linked
 document starts in a shard chosen by a hash; in each round the groups count
-their members by shard, and each document moves to the shard where most of
-its groups' members are, as long as that shard has room.  The rounds end when
-no document wants to move.  Documents without links then fill the shards up,
-so that the shards' row counts differ by one at most.
+their members by shard, and each document wants to be where most of its
+groups' members are.  As many move as the shards have room for, and between
+full shards as many as come the other way.  The rounds end when nobody wants
+or is able to move.  Documents without links then fill the shards up, so that
+the shards' row counts differ by one at most.
 
 A group is never gathered in one task: rounds are grouped counts and joins of
 (document, group) with (group, shard, count), which has at most one row for
@@ -36,30 +37,47 @@ def _by_shard(values: list, shard: str = "shard"):
     return F.element_at(F.array(*(F.lit(v) for v in values)), F.col(shard) + 1)
 
 
+def _admitted(asked: dict[tuple[int, int], int], room: list[int]) -> list[int]:
+    """How many may move from each shard to each other: those who swap, and
+    then those who fit into the room left."""
+    moves = [0] * len(room) ** 2
+    for (a, b), n in sorted(asked.items()):
+        swapped = min(n, asked.get((b, a), 0))
+        fits = min(n - swapped, room[b])
+        room[b] -= fits
+        moves[a * len(room) + b] = swapped + fits
+    return moves
+
+
 def propagate(members: DataFrame, quotas: list[int], seed: int = 0, most_rounds: int = MOST_ROUNDS) -> DataFrame:
     """(node, shard) for every node of ``members`` (node, group).
 
     Nodes that share a group are linked; a node may be in several groups and
-    repeated rows count once.  ``quotas`` holds the room of each shard.  Loads
-    stay within it but for a few nodes, since moves into a shard are thinned
-    at random to fit; the caller levels the rest.  The result is whole after
-    any number of rounds: more rounds only cut fewer links.
+    repeated rows count once.  ``quotas`` holds the room of each shard, about
+    the same in all; together they hold all nodes.  The result is whole after
+    any number of rounds: more only cut fewer links.
     """
     ensure_checkpoint_dir(members.sparkSession)
     shards = len(quotas)
     members = members.distinct().checkpoint()
-    start = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(shards)).cast("int")
-    placed = members.select("node").distinct().withColumn("shard", start).checkpoint()
+    placed = members.select("node", F.lit(seed).alias("seed")).distinct().checkpoint()
+    nodes, idle = placed.count(), 0
+    # Dealt out one by one, so that no shard begins with too many.
+    placed = number_rows(placed, ["seed"], ["seed", "node"], "nth", nodes)
+    placed = placed.select("node", F.pmod("nth", F.lit(shards)).cast("int").alias("shard")).checkpoint()
     for turn in range(most_rounds):
         room = [max(0, q - n) for q, n in zip(quotas, _loads(placed, shards), strict=True)]
+        # Every second round looks only at shards with room, where a group can
+        # gather although its fullest shard takes no more.
+        open_to = [turn % 2 == 0 or r > 0 for r in room]
         # What each group offers: its members' count in every shard.
         seated = members.join(placed, "node").checkpoint()
         tally = seated.groupBy("group", "shard").agg(F.count("*").alias("votes"))
-        wish = F.struct("votes", F.xxhash64(F.lit(seed), "group", "shard").alias("tie"), F.col("shard").alias("to"))
-        # A document can stay or go to the best shard that has room.
+        # Other ties in each round turn the ways of those who found no partner.
+        wish = F.struct("votes", F.xxhash64(F.lit(seed), F.lit(turn), "group", "shard").alias("tie"), F.col("shard").alias("to"))
         offers = tally.select(
             "group", "shard", "votes", wish.alias("own"),
-            F.max(F.when(_by_shard(room) > 0, wish)).over(Window.partitionBy("group")).alias("best"),
+            F.max(F.when(_by_shard(open_to), wish)).over(Window.partitionBy("group")).alias("best"),
         ).checkpoint()
         wanted = (
             join_facts(seated, offers, ["group", "shard"], "votes", seated.count())
@@ -68,13 +86,16 @@ def propagate(members: DataFrame, quotas: list[int], seed: int = 0, most_rounds:
             .select("node", "shard", F.when(F.col("best") > F.col("own"), F.col("best.to")).alias("to"))
             .checkpoint()
         )
-        asked = {r[0]: r[1] for r in wanted.where("to is not null").groupBy("to").count().collect()}
-        if not asked:
+        movers = wanted.where("to is not null and to != shard")
+        asked = {(r[0], r[1]): r[2] for r in movers.groupBy("shard", "to").count().collect()}
+        moves = _admitted(asked, room)
+        idle = 0 if any(moves) else idle + 1
+        if idle == 2 or (not asked and turn % 2 == 0):
             break
-        admitted = [min(1.0, room[i] / asked[i]) if i in asked else 0.0 for i in range(shards)]
-        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), "node"), F.lit(1 << 32)) / float(1 << 32)
-        moves = F.coalesce(draw < _by_shard(admitted, "to"), F.lit(False))
-        placed = wanted.select("node", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard")).checkpoint()
+        flow = F.element_at(F.array(*(F.lit(m) for m in moves)), F.col("shard") * shards + F.col("to") + 1)
+        moved = number_rows(movers, ["shard", "to"], ["node"], "nth", nodes).where(F.col("nth") < flow)
+        placed = placed.join(moved.select("node", "to"), "node", "left")
+        placed = placed.select("node", F.coalesce("to", "shard").alias("shard")).checkpoint()
     return placed
 
 
