@@ -42,6 +42,10 @@ CASES = [
     ("<html>502</html>", False, None, None, None, "not_json"),
     ('{"id":1,"lang":"en","text":"a\tb"}', False, None, None, None, "not_json"),
     ('{"id":1,"lang":"en","text":"caf\\u00e9"}', True, 1, "en", "café", None),
+    ('{"id":1,"lang":"en","text":5.10}', True, 1, "en", "5.10", None),
+    ('{"id":1,"lang":"en","text" : 1e5}', True, 1, "en", "1e5", None),
+    ('{"text":1.0,"id":1,"lang":"en","a":{"text":5.100},"text":-5.10E0,"b":"\\"text\\":-5.1"}', True, 1, "en", "-5.10E0", None),
+    ('{"id":1,"lang":"en","text":123456789012345678901234567890.50}', True, 1, "en", "123456789012345678901234567890.50", None),
     ('{"id":01,"lang":"en","text":"x"}', False, None, None, None, "not_json"),
 ]
 

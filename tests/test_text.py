@@ -150,3 +150,15 @@ def test_score_join_multiplies_repeats(spark):
     df = spark.createDataFrame([(1, "good day")] * 3 + [(2, "bad")], "id bigint, text string")
     counts = {r["id"]: r["n"] for r in score_join(score(df, LEX)).groupBy("id").count().withColumnRenamed("count", "n").collect()}
     assert counts == {1: 9, 2: 1}
+
+
+@pytest.mark.parametrize("inline", [True, False])
+def test_stop_patterns_match_whole_words(spark, inline):
+    from tonality.operators.scoring import score
+    from tonality.sources.lexicon import Lexicons
+
+    texts = ["cow inch cool", "co\ncow\n", "a cob", "inc is  cow", ""]
+    table = None if inline else Lexicons.of(["x"], ["y"], ["is"]).frame(spark)
+    lex = Lexicons(frozenset(), frozenset(), frozenset(["is"] if inline else []), table, ("co[a-z]", "inc[a-z]|a", ".*\\s"))
+    rows = score(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), lex).select("id", "keywords").collect()
+    assert [k for _, k in sorted(rows)] == ["  cool", "co\n", " ", "inc   ", ""]

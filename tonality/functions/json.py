@@ -109,11 +109,20 @@ def json_string(v: Column) -> Column:
     return F.when(variant_type(v) == F.lit("STRING"), v.cast("string"))
 
 
-def json_text(v: Column) -> Column:
-    """A JSON string as is, or a JSON number as its literal; else null."""
+def json_text(v: Column, payload: Column, key: str) -> Column:
+    """A JSON string as is, or a JSON number as its literal; else null.
+
+    Parsing keeps a fraction's value but not how it was written (``5.10``), so
+    its literal is looked up in the payload: the last number of equal value
+    that follows ``key``.
+    """
     t = variant_type(v)
-    is_number = t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when((t == F.lit("STRING")) | is_number, v.cast("string"))
+    value = v.try_cast("double")
+    written = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    literal = F.element_at(F.filter(written, lambda w: w.try_cast("double") == value), -1)
+    return F.when(t.isin("STRING", *_INTEGER_TYPES), v.cast("string")).when(
+        t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.coalesce(literal, v.cast("string"))
+    )
 
 
 def path_integer(v: Column, path: str) -> Column:

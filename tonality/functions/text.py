@@ -59,9 +59,15 @@ def in_set(name: str, words: Collection[str]) -> Column:
     return F.expr(f"{_quoted(name)} IN ({_set_sql(words)})")
 
 
-def remove_stop_words(clean_text: str, stop: Collection[str]) -> Column:
+def whole_word(patterns: Collection[str]) -> str:
+    """A regular expression for lowercase words that one of ``patterns`` matches as a whole."""
+    return r"\A(?=[a-z]+\z)(?:" + "|".join(f"(?:{p})" for p in patterns) + r")\z"
+
+
+def remove_stop_words(clean_text: str, stop: Collection[str], patterns: Collection[str] = ()) -> Column:
     """Replace each maximal letter run of column ``clean_text`` that equals a
-    stop entry by ''.
+    stop entry, or that a regular expression of ``patterns`` matches as a
+    whole, by ''.
 
     Splitting on word boundaries gives letter runs and whitespace runs; only
     letter runs can equal an entry that is made of lowercase letters, and the
@@ -70,11 +76,14 @@ def remove_stop_words(clean_text: str, stop: Collection[str]) -> Column:
     """
     # Only entries made of lowercase letters can equal a letter run.
     stop = [w for w in set(stop) if _LOWER_WORD.fullmatch(w)]
-    if not stop:
+    tests = [f"w IN ({_set_sql(stop)})"] if stop else []
+    if patterns:
+        tests.append(f"w RLIKE {sql_string(whole_word(patterns))}")
+    if not tests:
         return F.col(clean_text)
     return F.expr(
         f"array_join(transform(split({_quoted(clean_text)}, '\\\\b', -1), "
-        f"w -> CASE WHEN w IN ({_set_sql(stop)}) THEN '' ELSE w END), '')"
+        f"w -> CASE WHEN {' OR '.join(tests)} THEN '' ELSE w END), '')"
     )
 
 

@@ -8,6 +8,8 @@ session's work folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,9 +142,11 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.normalize_text(P.accepted(_parsed(spark, tables_dir)))
 
 
-def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalized texts with stop-list words deleted in place."""
-    return S.remove_stop_words(_scored(spark, tables_dir))
+def remove_stop_words(spark: SparkSession, tables_dir: str, stop_patterns: tuple[str, ...] = ()) -> DataFrame:
+    """Normalized texts with stop-list words, and words that a pattern matches
+    as a whole, deleted in place."""
+    lex = replace(lexicons(spark, tables_dir), stop_patterns=tuple(stop_patterns))
+    return S.remove_stop_words(S.score(P.accepted(_parsed(spark, tables_dir)), lex))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def parse_messages(records: DataFrame, detail=False, keep=()) -> DataFrame:
         ok,
         when_ok(J.json_integer(j["id"])).alias("id"),
         when_ok(J.json_string(j["lang"])).alias("lang"),
-        when_ok(J.json_text(j["text"])).alias("text"),
+        when_ok(J.json_text(j["text"], F.col("payload"), "text")).alias("text"),
         when_ok(notice).alias("notice"),
         when_ok(F.array_compact(F.array(*[F.when(j[k].isNotNull(), F.lit(k)) for k in J.NOTICE_KINDS]))).alias(
             "notice_kinds"

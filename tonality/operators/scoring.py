@@ -28,13 +28,13 @@ def score(df: DataFrame, lex: Lexicons, text_col: str = "text") -> DataFrame:
     """Add clean_text, keywords, tokens, token_count, positive_hits,
     negative_hits, positive_score, negative_score and sentiment."""
     if not lex.inline:
-        return score_by_join(df, lex.table, text_col)
+        return score_by_join(df, lex.table, text_col, lex.stop_patterns)
     keep = [F.col(c) for c in df.columns]
     s1 = barrier(
         df.select(*keep, X.normalize(F.col(text_col)).alias("clean_text")),
         *keep,
         F.col("clean_text"),
-        X.remove_stop_words("clean_text", lex.stop).alias("keywords"),
+        X.remove_stop_words("clean_text", lex.stop, lex.stop_patterns).alias("keywords"),
     )
     keep = [F.col(c) for c in s1.columns]
     s2 = barrier(s1, *keep, X.tokens(F.col("keywords")).alias("tokens"))
@@ -68,7 +68,7 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def score_by_join(df: DataFrame, lists: DataFrame, text_col: str = "text") -> DataFrame:
+def score_by_join(df: DataFrame, lists: DataFrame, text_col: str = "text", stop_patterns=()) -> DataFrame:
     """``score`` for word lists too large to inline.
 
     Pieces and tokens are exploded with their positions and joined to the
@@ -87,8 +87,11 @@ def score_by_join(df: DataFrame, lists: DataFrame, text_col: str = "text") -> Da
         .distinct()
     )
     pieces = base.select("_rk", F.posexplode(F.split("clean_text", r"\b", -1)).alias("pos", "piece"))
+    is_stop = F.col("_stop")
+    if stop_patterns:
+        is_stop = F.coalesce(is_stop, F.col("piece").rlike(X.whole_word(stop_patterns)))
     kept = pieces.join(stop, "piece", "left").select(
-        "_rk", "pos", F.when(F.col("_stop"), F.lit("")).otherwise(F.col("piece")).alias("piece")
+        "_rk", "pos", F.when(is_stop, F.lit("")).otherwise(F.col("piece")).alias("piece")
     )
     keywords = kept.groupBy("_rk").agg(
         F.array_join(

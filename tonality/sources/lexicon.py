@@ -61,6 +61,8 @@ class Lexicons:
     negative: frozenset
     stop: frozenset
     table: DataFrame | None = None
+    #: Regular expressions; a word that one matches as a whole is a stop word too.
+    stop_patterns: tuple[str, ...] = ()
 
     @property
     def inline(self) -> bool:
