@@ -131,3 +131,20 @@ def test_landed_files_stream_into_numbered_lines(spark):
         ("b.jsonl", 1, '{"id":3,"text":"z"}\r'),
         ("b.jsonl", 2, "\r"),
     ]
+
+
+def test_many_terms_match_like_a_plain_search(spark):
+    # Made-up terms of one to three words, among them repeated and empty ones.
+    import random
+
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(40)] + ["é1", "the"]
+    listed = [(i, " ".join(pick.choices(words, k=pick.randrange(4)))) for i in range(300)]
+    texts = [(i, " ".join(pick.choices(words, k=pick.randrange(12))).upper()) for i in range(80)]
+    df = spark.createDataFrame(texts, "id long, text string")
+    want = {
+        i: [t for t, term in listed if term and set(term.split()) <= set(text.lower().split())] for i, text in texts
+    }
+    for most in (1000, 10):
+        terms = I.load_terms(spark.createDataFrame(listed, "term_id long, term string"), most)
+        assert {r["id"]: r["matched_terms"] for r in I.with_matches(df, terms).collect()} == want

@@ -260,7 +260,8 @@ def tracked_terms(spark: SparkSession, tables_dir: str):
 
 
 def _statuses(spark, tables_dir) -> DataFrame:
-    return I.status_filter(I.parse_feed(I.feed_source(_feed(spark, tables_dir))))
+    # Filtered first, so that only statuses are compared with each other.
+    return I.status_filter(I.parse_feed(_feed(spark, tables_dir))).dropDuplicates(list(I.LINE_KEY))
 
 
 def feed_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +277,8 @@ def status_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_track(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statuses whose text holds every word of some tracked term, with the term ids."""
     terms = tracked_terms(spark, tables_dir)
-    return I.keyword_track(_statuses(spark, tables_dir), terms)
+    # Only matching lines are compared with each other.
+    return I.keyword_track(I.status_filter(I.parse_feed(_feed(spark, tables_dir))), terms).dropDuplicates(list(I.LINE_KEY))
 
 
 def term_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

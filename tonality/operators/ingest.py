@@ -15,6 +15,8 @@ becomes a join on words.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,71 +71,64 @@ def status_filter(parsed_lines: DataFrame) -> DataFrame:
 
 
 def load_terms(terms: DataFrame, max_terms: int = MAX_TERMS):
-    """(term_id, distinct words) for every term, inlined after a size check.
+    """Each term's id, distinct words and rarest word: the one that fewest
+    terms have, of these the longest.  Terms without words match nothing.
 
-    A term list longer than ``max_terms`` is not collected: it comes back as
-    a table of (term_id, word, n_words), and matching joins against it.
+    They come as a list of (term_id, words, rarest) after a size check.  A list
+    longer than ``max_terms`` is not collected: it stays a table, and matching
+    joins against it.
     """
-    n = terms.count()
-    words = F.array_distinct(unicode_words(F.col("term")))
-    if n > max_terms:
-        return terms.select(
-            "term_id", F.explode(words).alias("word"), F.size(words).alias("n_words")
-        )
-    rows = terms.select("term_id", words.alias("w")).collect()
-    return sorted((r["term_id"], list(r["w"])) for r in rows)
-
-
-def matched_terms(text: Column, terms: list[tuple[int, list[str]]]) -> Column:
-    """Ascending ids of the terms whose words all occur in ``text``."""
-    words = F.array_distinct(unicode_words(text))
-    return _matched_terms_from_words(words, terms)
-
-
-def _matched_terms_from_words(words: Column, terms) -> Column:
-    hits = []
-    for tid, tw in terms:
-        if not tw:
-            continue
-        cond = None
-        for w in tw:
-            c = F.array_contains(words, F.lit(w))
-            cond = c if cond is None else (cond & c)
-        hits.append(F.when(cond, F.lit(tid).cast("bigint")))
-    if not hits:
+    words = terms.select("term_id", F.array_distinct(unicode_words(F.col("term"))).alias("words"))
+    each = words.select("term_id", "words", F.explode("words").alias("word"))
+    often = each.groupBy("word").agg(F.count("*").alias("often"))
+    order = F.struct("often", (-F.length("word")).alias("short"), "word")
+    found = each.join(often, "word").groupBy("term_id", "words").agg(F.min(order)["word"].alias("rarest"))
+    if terms.count() > max_terms:
+        return found
+    return sorted((r["term_id"], list(r["words"]), r["rarest"]) for r in found.collect())
+
+
+def _matched_terms(words: str, terms) -> Column:
+    """Ascending ids of the terms whose words all occur in array column ``words``.
+
+    An index leads from each term's rarest word to the term, so a text is only
+    compared with terms whose rarest word it holds, however many there are.
+    """
+    if not terms:
         return F.array().cast("array<bigint>")
-    return F.array_sort(F.array_compact(F.array(*hits)))
+    index: dict[str, list] = {}
+    for term_id, term_words, rarest in terms:
+        index.setdefault(rarest, []).append({"id": term_id, "words": term_words})
+    by_word = F.from_json(F.lit(json.dumps(index)), "map<string, array<struct<id: bigint, words: array<string>>>>")
+    near = F.flatten(F.transform(F.filter(words, lambda w: w.isin(list(index))), lambda w: F.try_element_at(by_word, w)))
+    whole = F.filter(near, lambda t: F.size(F.array_except(t["words"], F.col(words))) == 0)
+    return F.array_sort(F.transform(whole, lambda t: t["id"]))
 
 
 def with_matches(df: DataFrame, terms, text_col: str = "text") -> DataFrame:
     """Add ``matched_terms`` computed once per row behind a barrier."""
     if isinstance(terms, DataFrame):
         return _with_matches_joined(df, terms, text_col)
-    words = df.select(
-        *[F.col(c) for c in df.columns],
-        F.array_distinct(unicode_words(F.col(text_col))).alias("_words"),
-    )
-    return barrier(
-        words,
-        *[F.col(c) for c in df.columns],
-        _matched_terms_from_words(F.col("_words"), terms).alias("matched_terms"),
-    )
+    columns = [F.col(c) for c in df.columns]
+    words = barrier(df, *columns, F.array_distinct(unicode_words(F.col(text_col))).alias("_words"))
+    return barrier(words, *columns, _matched_terms("_words", terms).alias("matched_terms"))
 
 
-def _with_matches_joined(df: DataFrame, term_words: DataFrame, text_col: str) -> DataFrame:
+def _with_matches_joined(df: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
     """Matching against a term table too large to inline: each row's distinct
-    words join the term words, and a term matches when all of its words
-    were found.  Groups are per row and per (row, term), bounded by the
-    length of one text.  The rows are numbered and checkpointed first: numbers
+    words join the terms' rarest words, and the terms that meet are compared
+    with the whole row.  The rows are numbered and checkpointed first: numbers
     given anew in each branch could differ."""
     ensure_checkpoint_dir(df.sparkSession)
-    keyed = df.select("*", F.monotonically_increasing_id().alias("_rk")).checkpoint()
-    words = keyed.select("_rk", F.explode(F.array_distinct(unicode_words(F.col(text_col)))).alias("word"))
+    keyed = df.select(
+        "*", F.monotonically_increasing_id().alias("_rk"), F.array_distinct(unicode_words(F.col(text_col))).alias("_words")
+    ).checkpoint()
     found = (
-        words.join(term_words, "word")
-        .groupBy("_rk", "term_id", "n_words")
-        .agg(F.count(F.lit(1)).alias("found"))
-        .where(F.col("found") == F.col("n_words"))
+        keyed.select("_rk", F.explode("_words").alias("rarest"))
+        .join(terms, "rarest")
+        .select("_rk", "term_id", "words")
+        .join(keyed.select("_rk", "_words"), "_rk")
+        .where(F.size(F.array_except("words", "_words")) == 0)
         .groupBy("_rk")
         .agg(F.array_sort(F.collect_set("term_id")).alias("matched_terms"))
     )
@@ -187,7 +182,7 @@ def publish_records(passing: DataFrame, topic: str = "stream.posts") -> DataFram
 def term_match_counts(statuses: DataFrame, terms_df: DataFrame, terms) -> DataFrame:
     """Per tracked term: matching lines and distinct status ids (zeros kept)."""
     counts = (
-        with_matches(statuses, terms)
+        with_matches(statuses.select("id", "text"), terms)
         .select("id", F.explode("matched_terms").alias("term_id"))
         .groupBy("term_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("id").alias("distinct_ids"))

@@ -26,6 +26,8 @@ The cluster id is the smallest post id of the component.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def _size_class(n: Column) -> Column:
+    """Classes of sizes, each up to a tenth larger than the one before."""
+    return F.floor(F.log(n.cast("double")) / math.log(1.1) + 1e-9).cast("int")
+
+
 def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     """(a, b): all pairs of ``sets`` (rep, s) that may reach the threshold and
     have different labels in ``labels`` (node, label)."""
@@ -64,18 +71,38 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, threshold: float) ->
     n = F.size("g")
     # Rounding must not shorten what is compared.
     first = n - F.ceil(n * threshold - 1e-9).cast("int") + 1
+    # Shingles that no other set has leave less to share, which limits the size
+    # of a similar set.  Posts of one template, each with words of its own, thus
+    # meet only where they can be similar.
+    shared = F.size(F.filter("g", lambda x: x["often"] > 1))
+    least = F.ceil(n * threshold - 1e-9)
+    most = F.floor(F.least(n / threshold, shared * ((1 + threshold) / threshold) - n) + 1e-9)
     rare = (
-        ordered.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-        .select("rep", F.coalesce("label", "rep").alias("label"), n.alias("n"), F.posexplode(F.slice("g", 1, first)).alias("at", "g"))
-        .select("rep", "label", "n", (F.col("n") - F.col("at")).alias("left"), F.col("g.g").alias("g"))
+        ordered.where(most >= least)
+        .join(labels.withColumnRenamed("node", "rep"), "rep", "left")
+        .select(
+            "rep",
+            F.coalesce("label", "rep").alias("label"),
+            n.alias("n"),
+            F.sequence(_size_class(least), _size_class(most)).alias("others"),
+            F.posexplode(F.slice("g", 1, first)).alias("at", "g"),
+        )
+        .select("rep", "label", "n", "others", (F.col("n") - F.col("at")).alias("left"), F.col("g.g").alias("g"))
         .checkpoint()
     )
+    # A shingle whose sets are all in one component has nothing to add.
+    apart = rare.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    rare = rare.join(apart.select("g"), "g", "left_semi").select(
+        "rep", "label", "n", "left", "g", _size_class(F.col("n")).alias("size"), F.explode("others").alias("other")
+    ).checkpoint()
     x, y = rare.alias("x"), rare.alias("y")
     needed = (F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-9
     return (
         x.join(
             y,
             (F.col("x.g") == F.col("y.g"))
+            & (F.col("x.size") == F.col("y.other"))
+            & (F.col("x.other") == F.col("y.size"))
             & (F.col("x.rep") < F.col("y.rep"))
             & (F.col("x.label") != F.col("y.label"))
             & (F.least("x.left", "y.left") >= needed),
