@@ -36,6 +36,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert not kept & set(range(500, 530))
     sizes = [sum(r.shard == s for r in out) for s in range(16)]
     assert sum(sizes) == len(out) and max(sizes) - min(sizes) <= 1
+    assert all(r.text == texts.get(r.doc_id, r.text) and r.source in ("s0", "s1", "s2", None) for r in out)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.llm.frames import join_facts
+from tonality.llm.frames import free_names, join_facts
 from tonality.llm.numbering import number_rows
 from tonality.session import ensure_checkpoint_dir
 
@@ -99,7 +99,7 @@ def propagate(members: DataFrame, quotas: list[int], seed: int = 0, most_rounds:
     return placed
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) of every row.
 
     Shards are numbered from 0 and hold equal numbers of rows, or one more in
@@ -109,16 +109,22 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     UTF-8 bytes plus one and ``text_crc32`` its checksum, both of an empty
     text where the text is null.  Repeated rows are placed one by one.
     ``law`` is always ``rows``: rows move when the table grows, so
-    ``grown_shard``, the shard under one shard more, is null.
+    ``grown_shard``, the shard under one shard more, is null.  ``keep`` names
+    columns of ``docs`` to add, other than those above.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    (node,) = free_names(docs, "node")
+    docs = docs.withColumn(node, F.monotonically_increasing_id())
+    if keep:
+        # Numbers given anew for the last join could differ.
+        docs = docs.select("doc_id", "text", *(c for c in keep if c not in ("doc_id", "text")), node).checkpoint()
     rows = docs.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.unhex(F.md5(text)).alias("group"),
-        F.monotonically_increasing_id().alias("node"),
+        F.col(node).alias("node"),
     ).checkpoint()
     total = rows.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
@@ -141,7 +147,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
     filled = rest.select("node", "place", shard.alias("shard")).select(
         "node", "shard", (F.col("place") + _by_shard(starts)).alias("slot")
     )
-    return rows.join(ranked.select("node", "shard", "slot").unionByName(filled), "node").select(
+    placed = rows.join(ranked.select("node", "shard", "slot").unionByName(filled), "node")
+    if keep:
+        placed = placed.join(docs.select(F.col(node).alias("node"), *keep), "node")
+    return placed.select(
         "doc_id",
         "size",
         "text_crc32",
@@ -149,4 +158,5 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame
         F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
+        *keep,
     )
