@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_out(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shard and the place in it of every row."""
-    return sharding.assign_shards(docs)
+    """The corpus: every row's text with its shard and place."""
+    return sharding.assign_shards(docs, keep=("source", "lang", "text"))
 
 
 STAGES = [
