@@ -87,6 +87,21 @@ def test_changed_questions_are_found(spark, odd_docs):
     assert templates.without_leaks(odd_docs, items).count() == 8
 
 
+def test_renamed_questions_are_found(spark):
+    # Made-up questions: a name that begins a sentence, and one that gets longer.
+    apples = "Tom has 5 apples. Tom buys 3 more and eats 2 of them. How many apples are left for tomorrow?"
+    trains = "A train leaves Paris at noon and reaches the coast before dark, so how long does it travel"
+    docs = [
+        (1, apples.replace("Tom", "Ann")), (2, apples.replace("Tom", "Mary Ann").replace("5", "7")),
+        (3, "He asks. " + trains.replace("Paris", "New York")), (4, "Tom has a dog. Ann has 5 cats and 3 birds at home."),
+    ]
+    found = templates.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, apples), (2, trains)], "item_id long, text string"),
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 2)]
+
+
 def test_windows_with_unevenly_changed_values_do_not_count(spark):
     asked = "A pump fills 10 tanks in one hour while another pump fills 10 tanks in two hours"
     uneven = asked.replace("10", "11", 1).replace("10", "12")

@@ -1,9 +1,11 @@
 """Documents that hold benchmark questions, re-parameterised ones included.
 
 Texts are read as templates: numbers, names and units of measure become typed
-placeholders and all other words stay, in lower case.  Windows of template
-words are hashed and joined with those of the benchmark.  So a question is
-found even when its numbers or names were changed; what stood in the
+placeholders and all other words stay, in lower case.  A name is a run of
+capitalised words, so that one of two words can stand for one of a single word.
+The first word of a sentence counts as a name too, as it may be one.  Windows of
+template words are hashed and joined with those of the benchmark.  So a question
+is found even when its numbers or names were changed; what stood in the
 placeholders is then compared, and a window with changes counts only if each of
 its benchmark values became the same document value throughout.
 
@@ -22,12 +24,12 @@ from tonality.session import ensure_checkpoint_dir
 
 #: Letters of scripts written without spaces: each is a word of its own.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\u30FC\uFF70"
-#: A number with its separators, or letters; before it, what ends a sentence.
-WORD = (
-    r"(?:[.!?\n]\s*)?(?:\p{N}+(?:[.,:/]\p{N}+)*"
-    rf"|[\p{{L}}&&[^{UNSPACED}]][\p{{L}}\p{{M}}&&[^{UNSPACED}]]*|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*)"
-)
-SENTENCE_END = ".!? \t\r\n\v\f"
+LETTERS = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]*"
+#: A number with its separators, or letters.
+WORD = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[\p{{L}}&&[^{UNSPACED}]]{LETTERS}|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
+CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{LETTERS}"
+#: The same, but with neighbouring capitalised words as one.
+PHRASE = rf"{CAPITALISED}(?: {CAPITALISED})*|{WORD}"
 #: Units of measure, read as such after a number only.
 UNITS = (
     "mm cm dm m km in ft yd mi mg g kg t oz lb ml cl dl l s sec min h hr hrs ms d "
@@ -46,38 +48,33 @@ COVERED = 0.5
 VERBATIM = 20
 
 
-def _words(text: str = "text") -> Column:
-    """The words of a text as written, with what ends the sentence before."""
-    return F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(WORD), F.lit(0))
-
-
-def _literal(word: Column) -> Column:
-    return F.lower(F.ltrim(word, F.lit(SENTENCE_END)))
+def _split(pattern: str) -> Column:
+    """The words of a text as written."""
+    return F.regexp_extract_all(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(pattern), F.lit(0))
 
 
 def _is_number(word: Column) -> Column:
-    return word.rlike(r"^[.!?\s]*\p{N}")
+    return word.rlike(r"^\p{N}")
 
 
 def _typed(words: Column) -> Column:
-    """The template: placeholders, and all other words in lower case.  A name
-    is a capitalised word that does not begin a sentence."""
+    """The template: placeholders, and all other words in lower case."""
 
     def one(word: Column, at: Column) -> Column:
         return (
             F.when(_is_number(word), NUMBER)
-            .when((at > 0) & word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
+            .when(word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
             .when(F.lower(word).isin(UNITS) & (at > 0) & _is_number(F.get(words, at - 1)), UNIT)
-            .otherwise(_literal(word))
+            .otherwise(F.lower(word))
         )
 
     return F.transform(words, one)
 
 
-def _templates(texts: DataFrame, key: str) -> DataFrame:
+def _templates(texts: DataFrame, key: str, pattern: str = PHRASE) -> DataFrame:
     """(key, words, template) of every row.  Each column is behind a
     generator, so that no later expression reads the text a second time."""
-    words = barrier(texts, F.col(key), _words().alias("words"))
+    words = barrier(texts, F.col(key), _split(pattern).alias("words"))
     return barrier(words, F.col(key), F.col("words"), _typed(F.col("words")).alias("template"))
 
 
@@ -91,38 +88,39 @@ def _windows(templates: DataFrame, key: str, place: str, window: int) -> DataFra
     return templates.select(key, F.posexplode(hashes).alias(place, "hash"))
 
 
+def _placed(templates: DataFrame, window: int) -> DataFrame:
+    """Every window of ``templates``, or all of a shorter text, by its first
+    word, with how many of its words are no placeholders."""
+    size = F.least(F.size("words"), F.lit(window))
+    placed = templates.where(F.size("words") > 0).select(
+        "*", size.alias("size"), F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("item_place")
+    )
+    some = F.slice("template", F.col("item_place") + 1, window)
+    return placed.withColumn("plain", F.size(F.filter(some, lambda w: ~w.isin(NUMBER, NAME, UNIT))))
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, literals: int = LITERALS) -> DataFrame:
     """(item_id, item_place, size, hash) of every window.  ``size`` is 0 for
     templates, which have at least ``literals`` words that are no placeholders.
-    Other windows are of ``size`` literal words: ``window``, or all words of a
-    shorter text."""
-    read = _templates(benchmark, "item_id").where(F.size("words") > 0)
-    marked = barrier(
-        read,
-        F.col("item_id"),
-        F.col("template"),
-        F.transform("words", _literal).alias("literal"),
-        F.transform("template", lambda w: (~w.isin(NUMBER, NAME, UNIT)).cast("int")).alias("plain"),
-        F.least(F.size("words"), F.lit(window)).alias("size"),
-    )
-    placed = marked.select("*", F.explode(F.sequence(F.lit(0), F.size("literal") - F.col("size"))).alias("item_place"))
+    Windows of fewer, and those of texts too short for a template, are of
+    ``size`` literal words: ``window``, or all words of a shorter text."""
     at = F.col("item_place") + 1
-    plain = F.aggregate(F.slice("plain", at, window), F.lit(0), lambda a, b: a + b)
-    typed = (F.col("size") == window) & (plain >= literals)
-    return placed.select(
-        "item_id",
-        "item_place",
-        F.when(typed, 0).otherwise(F.col("size")).alias("size"),
-        F.when(typed, F.xxhash64(F.slice("template", at, window)))
-        .otherwise(F.xxhash64("size", F.slice("literal", at, F.col("size"))))
-        .alias("hash"),
-    ).distinct()
+    typed = _placed(_templates(benchmark, "item_id"), window).where((F.col("size") == window) & (F.col("plain") >= literals))
+    typed = typed.select("item_id", "item_place", F.lit(0).alias("size"), F.xxhash64(F.slice("template", at, window)).alias("hash"))
+    # A name of several words counts as several here.
+    words = _placed(_templates(benchmark, "item_id", WORD), window)
+    rest = words.where(F.col("plain") < literals).unionByName(
+        words.where(F.col("plain") >= literals).join(typed.select("item_id").distinct(), "item_id", "left_anti")
+    )
+    literal = F.transform(F.slice("words", at, F.col("size")), F.lower)
+    rest = rest.select("item_id", "item_place", "size", F.xxhash64("size", literal).alias("hash"))
+    return typed.unionByName(rest).distinct()
 
 
 def _literal_windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """(doc_id, place, hash) for every run of literal words of the given sizes."""
-    words = barrier(docs, F.col("doc_id"), _words().alias("words"))
-    literal = barrier(words, F.col("doc_id"), F.transform("words", _literal).alias("literal"))
+    words = barrier(docs, F.col("doc_id"), _split(WORD).alias("words"))
+    literal = barrier(words, F.col("doc_id"), F.transform("words", F.lower).alias("literal"))
     # Runs cut short by the end of a text are hashed with the full size, which
     # no benchmark window has with so few words.
     hashes = F.transform(
@@ -140,7 +138,7 @@ def _changes(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, window: int
     found has a placeholder."""
     items = _templates(benchmark, "item_id").select("item_id", F.posexplode("template").alias("slot", "type"), "words")
     slots = items.where(F.col("type").isin(NUMBER, NAME, UNIT)).select(
-        "item_id", "slot", _literal(F.get("words", F.col("slot"))).alias("value")
+        "item_id", "slot", F.lower(F.get("words", F.col("slot"))).alias("value")
     )
     filled = (
         hits.join(slots, "item_id")
@@ -152,8 +150,8 @@ def _changes(hits: DataFrame, docs: DataFrame, benchmark: DataFrame, window: int
     if filled.isEmpty():
         return None
     some = broadcast_if_small(filled.select("doc_id").distinct().checkpoint())
-    words = barrier(docs.join(some, "doc_id", "left_semi"), F.col("doc_id"), _words().alias("words"))
-    now = _literal(F.get("words", F.col("slot") + F.col("shift")))
+    words = barrier(docs.join(some, "doc_id", "left_semi"), F.col("doc_id"), _split(PHRASE).alias("words"))
+    now = F.lower(F.get("words", F.col("slot") + F.col("shift")))
     slots = F.collect_list("slot")
     return (
         filled.join(words, "doc_id")
