@@ -93,7 +93,7 @@ def test_renamed_questions_are_found(spark):
     trains = "A train leaves Paris at noon and reaches the coast before dark, so how long does it travel"
     docs = [
         (1, apples.replace("Tom", "Ann")), (2, apples.replace("Tom", "Mary Ann").replace("5", "7")),
-        (3, "He asks. " + trains.replace("Paris", "New York")), (4, "Tom has a dog. Ann has 5 cats and 3 birds at home."),
+        (3, "He asks. If " + trains.replace("Paris", "New York")), (4, "Tom has a dog. Ann has 5 cats and 3 birds at home."),
     ]
     found = templates.find_leaks(
         spark.createDataFrame(docs, "doc_id long, text string"),

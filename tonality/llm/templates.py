@@ -3,8 +3,8 @@
 Texts are read as templates: numbers, names and units of measure become typed
 placeholders and all other words stay, in lower case.  A name is a run of
 capitalised words, so that one of two words can stand for one of a single word.
-The first word of a sentence counts as a name too, as it may be one.  Windows of
-template words are hashed and joined with those of the benchmark.  So a question
+The first word of a sentence counts as a name too, unless it is a common English
+word that begins many.  Windows of template words are hashed and joined with those of the benchmark.  So a question
 is found even when its numbers or names were changed; what stood in the
 placeholders is then compared, and a window with changes counts only if each of
 its benchmark values became the same document value throughout.
@@ -27,7 +27,15 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 LETTERS = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]*"
 #: A number with its separators, or letters.
 WORD = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[\p{{L}}&&[^{UNSPACED}]]{LETTERS}|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
-CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{LETTERS}"
+#: Common English words that are no names, though they begin sentences.
+OPENERS = (
+    "the this that these those there he she it they we you his her its their our your my "
+    "an and but or nor so if as at by for from in into of on to with without after before during since until "
+    "when while where who whose what which why how is are was were be been do does did has have had "
+    "can could may might must shall should will would not no all any both each every few many more most some such then"
+).split()
+NO_OPENER = rf"(?!(?:{'|'.join(w.capitalize() for w in OPENERS)})(?![\p{{L}}\p{{M}}]))"
+CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}}){NO_OPENER}{LETTERS}"
 #: The same, but with neighbouring capitalised words as one.
 PHRASE = rf"{CAPITALISED}(?: {CAPITALISED})*|{WORD}"
 #: Units of measure, read as such after a number only.
@@ -63,7 +71,7 @@ def _typed(words: Column) -> Column:
     def one(word: Column, at: Column) -> Column:
         return (
             F.when(_is_number(word), NUMBER)
-            .when(word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
+            .when(word.rlike(r"^\p{Lu}\p{Ll}") & word.rlike(f"^{NO_OPENER}"), NAME)
             .when(F.lower(word).isin(UNITS) & (at > 0) & _is_number(F.get(words, at - 1)), UNIT)
             .otherwise(F.lower(word))
         )
