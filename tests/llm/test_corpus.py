@@ -102,6 +102,16 @@ def test_renamed_questions_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_long_runs_of_names_and_numbers_are_read(spark):
+    # Made-up texts: a list of names and one of numbers, far longer than a task's stack.
+    question = "how many of the red marbles does the girl keep after lunch"
+    docs = [(1, "Anna Berta " * 20_000 + question), (2, "1" + ",2" * 40_000 + " " + question), (3, "Anna Berta " * 20_000)]
+    found = templates.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, question)], "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
+
+
 def test_windows_with_unevenly_changed_values_do_not_count(spark):
     asked = "A pump fills 10 tanks in one hour while another pump fills 10 tanks in two hours"
     uneven = asked.replace("10", "11", 1).replace("10", "12")

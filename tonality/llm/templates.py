@@ -25,8 +25,10 @@ from tonality.session import ensure_checkpoint_dir
 #: Letters of scripts written without spaces: each is a word of its own.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\u30FC\uFF70"
 LETTERS = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]*"
-#: A number with its separators, or letters.
-WORD = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*|[\p{{L}}&&[^{UNSPACED}]]{LETTERS}|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
+#: A number with its separators, or letters.  Repeated groups are possessive
+#: (``*+``): Java matches other ones by recursion, and a text with thousands of
+#: names or numbers in a row would overflow the stack, which ends an executor.
+WORD = rf"\p{{N}}+(?:[.,:/]\p{{N}}+)*+|[\p{{L}}&&[^{UNSPACED}]]{LETTERS}|[\p{{L}}&&[{UNSPACED}]]\p{{M}}*"
 #: Common English words that are no names, though they begin sentences.
 OPENERS = (
     "the this that these those there he she it they we you his her its their our your my "
@@ -37,7 +39,7 @@ OPENERS = (
 NO_OPENER = rf"(?!(?:{'|'.join(w.capitalize() for w in OPENERS)})(?![\p{{L}}\p{{M}}]))"
 CAPITALISED = rf"(?=\p{{Lu}}\p{{Ll}}){NO_OPENER}{LETTERS}"
 #: The same, but with neighbouring capitalised words as one.
-PHRASE = rf"{CAPITALISED}(?: {CAPITALISED})*|{WORD}"
+PHRASE = rf"{CAPITALISED}(?: {CAPITALISED})*+|{WORD}"
 #: Units of measure, read as such after a number only.
 UNITS = (
     "mm cm dm m km in ft yd mi mg g kg t oz lb ml cl dl l s sec min h hr hrs ms d "
