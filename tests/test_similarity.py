@@ -5,7 +5,9 @@ import itertools
 import random
 import re
 
-from tonality.operators.similarity import near_duplicates
+from pyspark.sql import functions as F
+
+from tonality.operators.similarity import minhash_buckets, near_duplicates, shingle_set, words_of
 
 BASE = [
     "deal alert network now forty percent off wow deals",
@@ -90,3 +92,21 @@ def test_every_pair_among_posts_of_one_template_is_found(spark):
     df = spark.createDataFrame(posts, "id bigint, clean_text string")
     got = {r["id"]: r["cluster_id"] for r in near_duplicates(df).collect()}
     assert got == {post: min(post, 1000 - post) for post, _ in posts}
+
+
+def test_similar_sets_share_a_bucket(spark):
+    # Made-up posts in pairs that share 18 of 20 shingles.
+    rows = []
+    for i in range(200):
+        words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(21)]
+        rows += [(i, " ".join(words)), (1000 + i, ", ".join(["other", *words[1:]]))]
+    words = spark.createDataFrame(rows, "rep long, text string").select("rep", words_of(F.col("text")).alias("words"))
+    sets = words.select("rep", shingle_set(F.col("words")).alias("s"))
+    assert {r["rep"]: r["s"] for r in sets.collect()} == {i: sorted(_shingles(t)) for i, t in rows}
+    buckets = minhash_buckets(sets, bands=20, rows=5, finer=3)
+    # The signatures are made in one pass, without a lambda for each of their values.
+    assert buckets._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+    together = buckets.groupBy("bucket").agg(F.sort_array(F.collect_set("rep")).alias("reps")).where(F.size("reps") > 1)
+    found = {tuple(r["reps"]) for r in together.select("reps").distinct().collect()}
+    assert found <= {(i, 1000 + i) for i in range(200)}
+    assert len(found) >= 195

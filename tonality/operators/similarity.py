@@ -8,8 +8,8 @@ words).  Every pair that reaches the threshold ends up in one cluster:
    set and linked to the group's smallest id (a star), through a grouped
    minimum and a join, so a bot that posts the same text many times costs
    linear work and only digests are shuffled.
-2. Each distinct set gets a MinHash signature of ``bands * rows`` values
-   (``xxhash64`` with the function index as a second argument).  Sets that
+2. Each distinct set gets a MinHash signature of ``bands * rows`` values, each
+   from its own mix of the shingles' ``xxhash64`` values.  Sets that
    agree on all rows of some band share a bucket, and those that also agree
    on one of the ``finer`` bands after it share a finer bucket.  Every
    member of a bucket is compared with its smallest and largest member only,
@@ -27,9 +27,13 @@ The cluster id is the smallest post id of the component.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonality.operators.components import connected_components
 from tonality.operators.parse import barrier
@@ -40,16 +44,15 @@ def words_of(clean_text: Column) -> Column:
     return F.regexp_extract_all(clean_text, F.lit("[a-zA-Z]+"), 0)
 
 
+#: Three words in a row, found at each word.
+TRIPLE = "(?=([a-zA-Z]++ [a-zA-Z]++ [a-zA-Z]++))[a-zA-Z]++ "
+
+
 def shingle_set(words: Column) -> Column:
-    """Sorted distinct word triples of a words column, or the words when
-    there are fewer than three.  ``words`` must be a column reference: the
-    lambda reads it once per triple."""
-    n = F.size(words)
-    triples = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))),
-        lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1), F.element_at(words, i + 2)),
-    )
-    return F.array_sort(F.array_distinct(F.when(n >= 3, triples).otherwise(words)))
+    """Sorted distinct word triples of a column of ``words_of``, or the words
+    when there are fewer than three."""
+    triples = F.regexp_extract_all(F.array_join(words, " "), F.lit(TRIPLE), F.lit(1))
+    return F.sort_array(F.array_distinct(F.when(F.size(words) >= 3, triples).otherwise(words)))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -112,6 +115,41 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, threshold: float) ->
     )
 
 
+def _mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """A 64-bit hash of two values."""
+    out = (a ^ (b * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
+
+
+def minhash_buckets(sets: DataFrame, bands: int, rows: int, finer: int) -> DataFrame:
+    """(rep, bucket): the buckets of each non-empty set of ``sets`` (rep, s)."""
+    rng = np.random.default_rng(11)
+    flips, factors = rng.integers(0, 1 << 64, (2, bands * rows), np.uint64)
+    factors |= np.uint64(1)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            hashes = batch.column(1)
+            *starts, end = hashes.offsets.to_numpy()
+            values = hashes.values.to_numpy()[:end].view(np.uint64)
+            by_band = []
+            for band in range(bands):
+                key = np.zeros(batch.num_rows, np.uint64)
+                for i in range(band * rows, (band + 1) * rows):
+                    key = _mixed(key, np.minimum.reduceat((values ^ flips[i]) * factors[i], starts))
+                by_band.append(key)
+            for band, key in enumerate(by_band):
+                for more in range(finer + 1):
+                    both = _mixed(key, by_band[(band + more) % bands]) if more else key
+                    bucket = _mixed(both, np.full(len(key), band * (finer + 1) + more, np.uint64))
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bucket.view(np.int64))], ["rep", "bucket"])
+
+    hashed = sets.select("rep", F.transform("s", lambda x: F.xxhash64(x)).alias("hashes"))
+    return hashed.mapInArrow(scan, T.StructType([sets.schema["rep"], T.StructField("bucket", T.LongType())]))
+
+
 def near_duplicates(
     keyed: DataFrame,
     threshold: float = 0.8,
@@ -122,10 +160,10 @@ def near_duplicates(
     """(id, cluster_id) for every post in a cluster of two or more."""
     spark = keyed.sparkSession
     ensure_checkpoint_dir(spark)
-    words = barrier(keyed, F.col("id"), words_of(F.col("clean_text")).alias("words"))
-    posts = words.select("id", shingle_set(F.col("words")).alias("s")).where(F.size("s") > 0)
+    words = barrier(keyed, F.col("id"), words_of(F.col("clean_text")).alias("words")).where(F.size("words") > 0)
+    posts = barrier(words, F.col("id"), shingle_set(F.col("words")).alias("s"))
     # A 256-bit digest of the sorted set stands for the set in the shuffle.
-    posts = posts.select("id", "s", F.sha2(F.array_join("s", "\u0001"), 256).alias("digest"))
+    posts = posts.select("id", "s", F.sha2(F.array_join("s", "\u0001"), 256).alias("digest")).checkpoint()
 
     # 1. identical sets: star to the smallest id of each set
     firsts = posts.groupBy("digest").agg(F.min("id").alias("rep"))
@@ -135,34 +173,12 @@ def near_duplicates(
     ).checkpoint()
 
     # 2. MinHash bands over distinct sets
-    k = bands * rows
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform(F.col("s"), lambda x: F.xxhash64(x, i))),
-    )
-    signed = barrier(reps, F.col("rep"), F.col("s"), sig.alias("sig"))
-    ways = finer + 1
-
-    def bucket(i: Column) -> Column:
-        band, more = F.floor(i / ways).cast("int"), i % ways
-        second = F.slice(F.col("sig"), (band + more) % bands * rows + 1, rows)
-        return F.xxhash64(i, F.slice(F.col("sig"), band * rows + 1, rows), F.when(more > 0, second))
-
-    keys = F.transform(F.sequence(F.lit(0), F.lit(bands * ways - 1)), bucket)
-    banded = signed.select("rep", F.explode(keys).alias("bucket"))
-    buckets = (
-        banded.groupBy("bucket")
-        .agg(F.min("rep").alias("lo"), F.max("rep").alias("hi"), F.count("*").alias("n"))
-        .where(F.col("n") >= 2)
-    )
-    ends = banded.join(buckets, "bucket")
-    cand = (
-        ends.select(F.col("rep").alias("x"), F.col("lo").alias("y"))
-        .unionByName(ends.select(F.col("rep").alias("x"), F.col("hi").alias("y")))
-        .where(F.col("x") != F.col("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
+    bucket = Window.partitionBy("bucket")
+    ends = minhash_buckets(reps, bands, rows, finer).select(
+        "rep", F.min("rep").over(bucket).alias("lo"), F.max("rep").over(bucket).alias("hi")
     )
+    pairs = F.array(F.struct(F.col("lo").alias("a"), F.col("rep").alias("b")), F.struct(F.col("rep").alias("a"), F.col("hi").alias("b")))
+    cand = ends.where("lo != hi").select(F.inline(pairs)).where("a != b").distinct()
 
     # 3. exact verification, and components over representatives
     def verified(pairs: DataFrame) -> DataFrame:
