@@ -11,8 +11,8 @@ from tonality.llm import language_model
 START, END = "<start>", "<end>"
 
 
-def plain_scores(texts, held_out, sweeps=300):
-    """Scores by seating one customer at a time, with the parent seated once."""
+def plain_scores(texts, held_out, rounds=(100, 100, 100, 100, 300)):
+    """Scores by seating one customer at a time, with the parent seated anew after each round."""
     rng = random.Random(5)
     tokens = [[*t.split(), END] for t in texts]
     pairs = [list(zip([START, *t], t)) for t in tokens]
@@ -33,28 +33,29 @@ def plain_scores(texts, held_out, sweeps=300):
         new = 1 + top * len(follows)
         return (tables[w] - top if tables[w] else new) / (1 + sum(tables.values()))
 
-    chance = {w: parent(w, follows) for w in follows}
-    seats, mean = {p: [n] for p, n in seen.items()}, defaultdict(float)
+    seats, of_word = {p: [n] for p, n in seen.items()}, follows
     at = Counter(u for u, _ in seats)
-    for sweep in range(sweeps):
-        for (u, w), tables in seats.items():
-            for _ in range(seen[u, w]):
-                i = rng.choices(range(len(tables)), tables)[0]
-                tables[i] -= 1
-                if not tables[i]:
-                    tables.pop(i)
-                    at[u] -= 1
-                i = rng.choices(range(len(tables) + 1), [*(n - d for n in tables), (1 + d * at[u]) * chance[w]])[0]
-                if i == len(tables):
-                    tables.append(0)
-                    at[u] += 1
-                tables[i] += 1
-            if sweep >= sweeps // 3:
-                mean[u, w] += len(tables) / (sweeps - sweeps // 3)
-    of_word, of_context = Counter(), Counter()
-    for (u, w), t in mean.items():
-        of_word[w] += t
-        of_context[u] += t
+    for sweeps in rounds:
+        chance, mean = {w: parent(w, of_word) for w in follows}, defaultdict(float)
+        for sweep in range(sweeps):
+            for (u, w), tables in seats.items():
+                for _ in range(seen[u, w]):
+                    i = rng.choices(range(len(tables)), tables)[0]
+                    tables[i] -= 1
+                    if not tables[i]:
+                        tables.pop(i)
+                        at[u] -= 1
+                    i = rng.choices(range(len(tables) + 1), [*(n - d for n in tables), (1 + d * at[u]) * chance[w]])[0]
+                    if i == len(tables):
+                        tables.append(0)
+                        at[u] += 1
+                    tables[i] += 1
+                if sweep >= sweeps // 3:
+                    mean[u, w] += len(tables) / (sweeps - sweeps // 3)
+        of_word, of_context = Counter(), Counter()
+        for (u, w), t in mean.items():
+            of_word[w] += t
+            of_context[u] += t
 
     def score(u, w):
         own = seen[u, w] - d * mean.get((u, w), 0)
@@ -83,3 +84,13 @@ def test_scores_equal_a_plain_sampler(spark):
 
 def test_no_texts(spark):
     assert language_model.score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0
+
+
+def test_seatings_are_sampled_until_they_settle(spark):
+    # Made-up texts of a few words, so that many pairs repeat and their tables move.
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 300}" for _ in range(200)) for _ in range(300)]
+    rows = spark.createDataFrame(list(zip(range(300), texts)), "doc_id long, text string").selectExpr("*", "false AS held_out")
+    assert language_model.score_texts(rows).count() == 300
+    with pytest.raises(RuntimeError, match="did not settle"):
+        language_model.score_texts(rows, sweeps=1)

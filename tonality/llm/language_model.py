@@ -46,9 +46,13 @@ COUNTED_FROM = 8
 START, END = np.uint64(0x51ED270B9F3C5A17), np.uint64(0xA24BAED4963EE407)
 SPREAD = np.uint64(0x9FB21C651E98DF25)
 CONCENTRATION = 1.0
-#: Seatings of all contexts before the parent is seated anew, and how often that
-#: happens; the seatings after the first BURN_IN are averaged.
-BURN_IN, SAMPLES, SWEEPS = 2, 4, 1
+#: Seatings of all contexts before the parent is seated anew; those after the
+#: first BURN_IN are averaged.
+BURN_IN, SAMPLES = 2, 4
+#: The parent is seated anew until its number of tables moves by this share at
+#: most, or by no more than chance moves it.  Each sweep moves it by about a third
+#: of the one before, so so many are never needed.
+SETTLED, SWEEPS = 0.002, 100
 #: Counts up to this are drawn from a table of exact weights.  Above it the
 #: number of tables is drawn from the normal law that it comes close to.
 EXACT = 128
@@ -382,9 +386,17 @@ def _count(bucket: Bucket, number: int, parts: int) -> pa.Table:
     return _ask(number, parts, keys, values, totals)
 
 
-def _known(bucket: Bucket, number: int, told: list[tuple[int, int, bytes]], totals: Totals, seed: int) -> tuple[Sums, np.ndarray]:
-    """The sums after the last sweep told of, and the pairs' tables in it."""
-    answers = [[_unpack(x, np.int64, np.int64) for s, _, x in sorted(told) if s == sweep] for sweep in range(len(totals.tables))]
+def _known(
+    bucket: Bucket, number: int, told: list[tuple[int, int, bytes]], totals: Totals, seed: int, seated: bool = True
+) -> tuple[Sums, np.ndarray]:
+    """The sums after the last sweep told of, and the pairs' tables in it.
+    Unless ``seated``, the tables of contexts that no other bucket shares are
+    left out, which another seating does not need."""
+    last = len(totals.tables) - 1
+    answers = {sweep: [] for sweep in (0, last - 1, last)}
+    for sweep, _, data in sorted(told):
+        if sweep in answers:
+            answers[sweep].append(_unpack(data, np.int64, np.int64))
     _, order = _keys(bucket)
     both = np.empty((2, len(order)))
     for i in (0, 1):
@@ -397,15 +409,16 @@ def _known(bucket: Bucket, number: int, told: list[tuple[int, int, bytes]], tota
         contexts[:, bucket.shared] = both[:, n:]
         return Sums(both[0, :n], both[1, :n], *contexts)
 
-    for sweep in range(1, len(totals.tables)):
-        tables = _seat(bucket, sums(), totals, sweep - 1, [seed, sweep, number]) / SAMPLES
+    for sweep in range(max(1, last - 1), last + 1):
+        if sweep == last and seated:
+            tables = _seat(bucket, sums(), totals, sweep - 1, [seed, sweep, number]) / SAMPLES
         both[1, moving] = np.concatenate([a[0] for a in answers[sweep]]) / SAMPLES
     return sums(), tables
 
 
 def _sweep(bucket: Bucket, number: int, told: list, totals: Totals, seed: int, parts: int) -> pa.Table:
     """Seats all pairs and asks for the tables of what can have changed."""
-    sums, _ = _known(bucket, number, told, totals, seed)
+    sums, _ = _known(bucket, number, told, totals, seed, seated=False)
     words, contexts = _own(bucket, _seat(bucket, sums, totals, len(totals.tables) - 1, [seed, len(totals.tables), number]))
     first, _ = _known(bucket, number, told, Totals(**{**vars(totals), "tables": totals.tables[:1]}), seed)
     moves = np.concatenate((first.words != first.word_tables, (first.contexts != first.context_tables)[bucket.shared]))
@@ -520,7 +533,8 @@ def score_texts(docs: DataFrame, seed: int = 1, tokens_in_bucket: int = TOKENS_I
 
     The model learns from the rows that are not held out.  Scores are log10
     probabilities of a text's words and its end; a word that the training
-    texts lack counts as the one event of an unknown word.  ``base_score`` is
+    texts lack counts as the one event of an unknown word.  Seatings are sampled
+    until they settle; if ``sweeps`` are too few for that, it is an error.  ``base_score`` is
     that of single words, each counted half a time more.  A null text is
     empty; a null ``held_out`` counts as false.  Repeated rows are scored,
     and learned from, one by one.  Without training texts every token is
@@ -531,6 +545,8 @@ def score_texts(docs: DataFrame, seed: int = 1, tokens_in_bucket: int = TOKENS_I
     # tokens anew for every sweep.
     session = docs.sparkSession.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    # Once a checkpoint is written, what was shuffled for it is not read again.
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     texts = _in_session(docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
@@ -545,7 +561,8 @@ def score_texts(docs: DataFrame, seed: int = 1, tokens_in_bucket: int = TOKENS_I
     def count(table: pa.Table) -> pa.Table:
         return _count(_load(table["payload"].to_pylist(), common), table["bucket"][0].as_py(), parts)
 
-    told, found = _tell(dealt.groupBy("bucket").applyInArrow(count, ASKED), parts, 0)
+    first, found = _tell(dealt.groupBy("bucket").applyInArrow(count, ASKED), parts, 0)
+    told, latest = first, None
 
     def discount(one: int, two: int) -> float:
         return float(np.clip((one + 1) / (one + 2 * two + 2), 0.05, 0.95))
@@ -566,8 +583,14 @@ def score_texts(docs: DataFrame, seed: int = 1, tokens_in_bucket: int = TOKENS_I
         now = Totals(**{**vars(totals), "tables": list(totals.tables)})
         asked = with_answers(lambda bucket, number, rows, now=now: _sweep(bucket, number, rows, now, seed, parts), ASKED)
         more, found = _tell(asked, parts, sweep)
-        told = told.unionByName(more)
+        told = first.unionByName(more) if latest is None else first.unionByName(latest).unionByName(more)
+        latest = more
         totals.tables.append(totals.fixed + found[TOKENS] / SAMPLES)
+        before, after = totals.tables[-2:]
+        if abs(after - before) <= max(SETTLED * after, after**0.5):
+            break
+    else:
+        raise RuntimeError(f"the seatings did not settle within {sweeps} sweeps; allow more")
 
     def score(bucket: Bucket, number: int, rows: list) -> pa.Table:
         sums, tables = _known(bucket, number, rows, totals, seed)
